@@ -593,3 +593,101 @@ def approx_distinct_patients_by_week(spark, tables_dir):
 
 def approx_duration_quantiles(spark, tables_dir):
     return approx.approx_duration_quantiles(_t(spark, tables_dir).warehouse_target)
+
+
+# ---- whole syncs -----------------------------------------------------------------------------------------------------
+
+
+def _sync(spark, tables_dir, **kwargs) -> sync.SyncResult:
+    t = _t(spark, tables_dir)
+    return sync.sync_run(
+        spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, _lookups(t), **kwargs
+    )
+
+
+def sync_run(spark, tables_dir):
+    """One scheduled sync of the latest run; returns the new warehouse table."""
+    return spark.read.parquet(_sync(spark, tables_dir).warehouse_path)
+
+
+def run_metrics(spark, tables_dir):
+    """Row counts of one sync run as (metric, value) rows."""
+    return _sync(spark, tables_dir).metrics
+
+
+def publish_warehouse(spark, tables_dir):
+    """The ledger's latest row per key, published as a delta: recent rows typed,
+    staged and merged into the warehouse target.  Returns the merged target."""
+    t = _t(spark, tables_dir)
+    run = _run(t)
+    source = merge.latest_source_rows(ledger_source.scan_ledger(t.appointment_ledger)).drop("_ord")
+    location = shared_dir(spark, "publish")
+    namespace = "publish_" + location.rsplit("-", 1)[-1]
+    sinks.create_namespace(spark, namespace, location)
+    merged = sync.publish_warehouse(source, t.warehouse_target, run, f"{namespace}.staging", preset.RECENT_DAYS)
+    merged.write.mode("errorifexists").parquet(f"{location}/target")
+    return spark.read.parquet(f"{location}/target")
+
+
+def initial_load(spark, tables_dir):
+    """First load from the first succeeded extract with no stored ledger; returns
+    the new ledger."""
+    t = _t(spark, tables_dir)
+    result = sync.initial_load(spark, t.appointment_extract, t.extract_runs, _lookups(t))
+    return spark.read.parquet(result.ledger_path)
+
+
+def resume_after_stop(spark, tables_dir):
+    """A sync stopped after the warehouse merge, then rerun from the merged
+    warehouse and the unchanged ledger; returns the rerun's new ledger."""
+    t = _t(spark, tables_dir)
+    lk = _lookups(t)
+    stopped = sync.sync_run(
+        spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, stop_after_merge=True
+    )
+    rerun = sync.sync_run(
+        spark,
+        t.appointment_extract,
+        t.extract_runs,
+        spark.read.parquet(stopped.ledger_path),
+        spark.read.parquet(stopped.warehouse_path),
+        lk,
+    )
+    return spark.read.parquet(rerun.ledger_path)
+
+
+def sync_stream(spark, tables_dir):
+    """Continuous sync over the landed extract; returns the final warehouse."""
+    from tablesync.sources.tables import table_path
+    from tablesync.streaming.sync_stream import StreamSync
+
+    t = _t(spark, tables_dir)
+    job = StreamSync(
+        spark,
+        table_path(tables_dir, "appointment_extract"),
+        t.extract_runs,
+        t.appointment_ledger,
+        t.warehouse_target,
+        _lookups(t),
+        shared_dir(spark, "sync-stream"),
+    )
+    _, warehouse = job.run()
+    return warehouse
+
+
+def status_stream_counts(spark, tables_dir):
+    """Running rows per run and normalized status over the landed stream."""
+    from tablesync.sources.tables import table_path
+    from tablesync.streaming import monitors
+
+    _t(spark, tables_dir)
+    return monitors.status_stream_counts(spark, table_path(tables_dir, "appointment_extract"), shared_dir(spark, "status-stream"))
+
+
+def extract_quality_stream(spark, tables_dir):
+    """Running per-run quality counts over the landed stream."""
+    from tablesync.sources.tables import table_path
+    from tablesync.streaming import monitors
+
+    _t(spark, tables_dir)
+    return monitors.extract_quality_stream(spark, table_path(tables_dir, "appointment_extract"), shared_dir(spark, "quality-stream"))
