@@ -691,3 +691,11 @@ def extract_quality_stream(spark, tables_dir):
 
     _t(spark, tables_dir)
     return monitors.extract_quality_stream(spark, table_path(tables_dir, "appointment_extract"), shared_dir(spark, "quality-stream"))
+
+
+def job(name: str):
+    """The job function registered under ``name``."""
+    fn = globals().get(f"{name}_job") or globals().get(name)
+    if fn is None or not callable(fn):
+        raise KeyError(name)
+    return fn

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from tablesync import preset
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
-from tablesync.schema import EXPORT_COLUMNS, KEY, NON_KEY_COLUMNS
+from tablesync.schema import EXPORT_COLUMNS, KEY
 
 MERGE_COMPARE_COLUMNS = [c for c in EXPORT_COLUMNS if c not in preset.FINGERPRINT_EXCLUDED]
 
@@ -55,12 +55,17 @@ def merge_changed(
     _require(source, KEY, "merge source")
     _require(target, KEY, "merge target")
     types = {f.name: f.dataType for f in target.schema.fields}
-    s = source.select(KEY, F.lit(True).alias("_s"), *[F.col(c).cast(types[c]).alias(f"_s_{c}") for c in NON_KEY_COLUMNS])
-    t = target.select(KEY, F.lit(True).alias("_t"), *[F.col(c).alias(f"_t_{c}") for c in NON_KEY_COLUMNS])
+    cols = [c for c in target.columns if c != KEY]
+    s = source.select(
+        KEY,
+        F.lit(True).alias("_s"),
+        *[(F.col(c) if c in source.columns else F.lit(None)).cast(types[c]).alias(f"_s_{c}") for c in cols],
+    )
+    t = target.select(KEY, F.lit(True).alias("_t"), *[F.col(c).alias(f"_t_{c}") for c in cols])
     j = s.join(t, KEY, "full")
     differs = F.lit(False)
     for c in compare:
-        if c == KEY:
+        if c == KEY or c not in types:
             continue
         differs = differs | ~_same(F.col(f"_s_{c}"), F.col(f"_t_{c}"), isinstance(types[c], StringType))
     take_source = F.col("_s").isNotNull() & (F.col("_t").isNull() | differs)
@@ -72,7 +77,7 @@ def merge_changed(
     extra = [action.alias("_action")] if with_action else []
     return j.select(
         KEY,
-        *[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in NON_KEY_COLUMNS],
+        *[F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols],
         *extra,
     )
 
