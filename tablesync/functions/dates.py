@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from tablesync import preset
 from tablesync.functions.text import ColumnOrName, _col, trim
 
-# Month-first text forms tried after ISO, in order.
-US_TIMESTAMP_FORMATS = ["M/d/yyyy h:mm:ss a", "M/d/yyyy H:mm:ss", "M/d/yyyy"]
+# Month-first text forms tried after ISO, in order, each with the text shape it
+# accepts.  Only text of the right shape reaches the parser: a failed parse is an
+# exception inside Spark, which costs far more than the shape test.
+US_TIMESTAMP_FORMATS = {
+    "M/d/yyyy h:mm:ss a": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} ?[AaPp][Mm]$",
+    "M/d/yyyy H:mm:ss": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$",
+    "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+}
 _ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]|$)"
 
 
-def parse_timestamp(c: ColumnOrName, formats: list[str] | None = None) -> Column:
+def parse_timestamp(c: ColumnOrName, formats: dict[str, str] | None = None) -> Column:
     """Parse text month first into ``timestamp_ntz``; null when no form matches.
 
     Tried in order: ISO date-time with ``T`` or a space (seconds optional) or an ISO
@@ -30,15 +36,17 @@ def parse_timestamp(c: ColumnOrName, formats: list[str] | None = None) -> Column
     text = trim(c)
     iso = F.when(text.rlike(_ISO_SHAPE), text.try_cast("timestamp_ntz"))
     tried = [iso] + [
-        F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
-        for fmt in (formats or US_TIMESTAMP_FORMATS)
+        F.when(text.rlike(shape), F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz"))
+        for fmt, shape in (formats or US_TIMESTAMP_FORMATS).items()
     ]
     return F.coalesce(*tried)
 
 
 def parse_us_date(c: ColumnOrName) -> Column:
     """Parse ``M/D/YYYY`` text into a date; anything else gives null."""
-    return F.to_date(F.try_to_timestamp(trim(c), F.lit("M/d/yyyy")).cast("timestamp_ntz"))
+    text = trim(c)
+    shape = US_TIMESTAMP_FORMATS["M/d/yyyy"]
+    return F.when(text.rlike(shape), F.to_date(F.try_to_timestamp(text, F.lit("M/d/yyyy")).cast("timestamp_ntz")))
 
 
 def week_start(d: ColumnOrName, start_day: int = preset.WEEK_START_DAY) -> Column:

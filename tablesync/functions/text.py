@@ -32,13 +32,15 @@ def blank_to_null(c: ColumnOrName) -> Column:
 
 def title_case(c: ColumnOrName) -> Column:
     """Python-style title case: each run of letters (any script) starts upper case and
-    continues lower case; any non-letter ends a run.  Unlike ``initcap`` it gives
-    ``Check-Out`` and ``O'Neil``."""
-    pieces = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(
-        pieces, lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.lower(F.substring(x, 2, 1 << 30)))
-    )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    continues lower case; any non-letter ends a run.  Unlike plain ``initcap`` it
+    gives ``Check-Out``, ``O'Neil`` and ``3Rd``.
+
+    ``initcap`` only starts a word after a space, so a space is first appended to
+    every non-letter, ``initcap`` runs, and each non-letter then drops the space
+    that follows it.  Every step is a code-generated built-in.
+    """
+    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def normalize_status(c: ColumnOrName) -> Column:

@@ -22,10 +22,10 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_patients_by_week(extract: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct numeric patient references per business week of start."""
-    start = parse_timestamp("StartDate")
-    rows = extract.select(
-        week_range_label(start).alias("WeekDate"), coerce_number("PatientID").alias("_p")
-    ).where(F.col("WeekDate").isNotNull() & F.col("_p").isNotNull())
+    parsed = extract.select(parse_timestamp("StartDate").alias("_start"), coerce_number("PatientID").alias("_p"))
+    rows = parsed.where(F.col("_start").isNotNull() & F.col("_p").isNotNull()).select(
+        week_range_label("_start").alias("WeekDate"), "_p"
+    )
     return rows.groupBy("WeekDate").agg(F.approx_count_distinct("_p", rsd).cast("double").alias("patients_est"))
 
 

@@ -36,12 +36,34 @@ def latest_by_ord(df: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     )
 
 
-def bounded(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+class Checked:
+    """A dimension whose size has been checked, with the outcome."""
+
+    def __init__(self, df: DataFrame, small: bool):
+        self.df = df
+        self.small = small
+
+    def hinted(self) -> DataFrame:
+        return F.broadcast(self.df) if self.small else self.df
+
+
+def check_size(dim: DataFrame | Checked, max_rows: int = BROADCAST_MAX_ROWS) -> Checked:
+    """Check once whether ``dim`` holds at most ``max_rows`` rows; the check reads
+    at most ``max_rows + 1`` rows."""
+    if isinstance(dim, Checked):
+        return dim
+    return Checked(dim, dim.limit(max_rows + 1).count() <= max_rows)
+
+
+def bounded(dim: DataFrame | Checked, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast-hint ``dim`` if it holds at most ``max_rows`` rows, else leave the
-    join strategy to the planner.  The check reads at most ``max_rows + 1`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    join strategy to the planner (a shuffle join, which adaptive execution may
+    still turn into a broadcast once the real size is known)."""
+    return check_size(dim, max_rows).hinted()
+
+
+def frame(dim: DataFrame | Checked) -> DataFrame:
+    return dim.df if isinstance(dim, Checked) else dim
 
 
 def load_service_lookup(master: DataFrame) -> DataFrame:
@@ -95,17 +117,17 @@ def load_insurers(insurers: DataFrame) -> DataFrame:
     return latest_by_ord(cleaned, "CaseName", ["InsuranceID"])
 
 
-def lookup_service(df: DataFrame, services: DataFrame, reason: str = "AppointmentReason1") -> DataFrame:
+def lookup_service(df: DataFrame, services: "DataFrame | Checked", reason: str = "AppointmentReason1") -> DataFrame:
     """Map the reason to its service; a miss keeps the existing ``Service``."""
-    dim = bounded(services.select(F.col("AppointmentReason1").alias("_reason"), F.col("Service").alias("_service")))
+    dim = bounded(services).select(F.col("AppointmentReason1").alias("_reason"), F.col("Service").alias("_service"))
     joined = df.join(dim, F.col(reason) == F.col("_reason"), "left")
     existing = F.col("Service") if "Service" in df.columns else F.lit(None).cast("string")
     return joined.withColumn("Service", F.coalesce(F.col("_service"), existing)).drop("_reason", "_service")
 
 
-def lookup_done(df: DataFrame, catalog: DataFrame, status: str = "ConfirmationStatus") -> DataFrame:
+def lookup_done(df: DataFrame, catalog: "DataFrame | Checked", status: str = "ConfirmationStatus") -> DataFrame:
     """Map the status to the done flag by exact match; unknown or null gives 0."""
-    dim = bounded(catalog.select(F.col("ConfirmationStatus").alias("_status"), F.col("Done").alias("_done")))
+    dim = bounded(catalog).select(F.col("ConfirmationStatus").alias("_status"), F.col("Done").alias("_done"))
     joined = df.join(dim, F.col(status) == F.col("_status"), "left")
     return joined.withColumn("Done", F.coalesce(F.col("_done"), F.lit(0)).cast("int")).drop("_status", "_done")
 
@@ -151,9 +173,9 @@ def fill_case_name(df: DataFrame, patients: DataFrame | None) -> DataFrame:
     return joined.withColumn("PatientCaseName", named).drop("_pid", "_insurer")
 
 
-def lookup_case_id(df: DataFrame, insurers: DataFrame) -> DataFrame:
+def lookup_case_id(df: DataFrame, insurers: "DataFrame | Checked") -> DataFrame:
     """Map the case name to its insurer id (exact match, normalized as an
     identifier); a miss or a null name gives null, overwriting any earlier value."""
-    dim = bounded(insurers.select(F.col("CaseName").alias("_case"), F.col("InsuranceID").alias("_iid")))
+    dim = bounded(insurers).select(F.col("CaseName").alias("_case"), F.col("InsuranceID").alias("_iid"))
     joined = df.join(dim, F.col("PatientCaseName") == F.col("_case"), "left")
     return joined.withColumn("CaseNameID", normalize_id("_iid")).drop("_case", "_iid")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tablesync.functions.dates import completed_hours
 from tablesync.functions.text import normalize_id
 from tablesync.operators.lookups import (
+    Checked,
+    check_size,
     fill_case_name,
     load_done_catalog,
     load_insurers,
@@ -39,18 +41,20 @@ from tablesync.sources.runs import Run
 class Lookups:
     """The four loaded lookups of one run."""
 
-    services: DataFrame
-    catalog: DataFrame
+    services: Checked
+    catalog: Checked
     patients: DataFrame
-    insurers: DataFrame
+    insurers: Checked
 
     @classmethod
     def load(cls, master: DataFrame, patients: DataFrame, insurers: DataFrame) -> "Lookups":
+        """Load the lookups; the three small ones are size-checked here, once, and
+        broadcast only if the check passes."""
         return cls(
-            services=load_service_lookup(master),
-            catalog=load_done_catalog(master),
+            services=check_size(load_service_lookup(master)),
+            catalog=check_size(load_done_catalog(master)),
             patients=load_patients(patients),
-            insurers=load_insurers(insurers),
+            insurers=check_size(load_insurers(insurers)),
         )
 
 

@@ -155,10 +155,10 @@ def sync_run(
     metrics = reduce(
         DataFrame.unionByName,
         [
-            _metric(lookups.services, "services_loaded"),
-            _metric(lookups.catalog, "statuses_loaded"),
+            _metric(lookups.services.df, "services_loaded"),
+            _metric(lookups.catalog.df, "statuses_loaded"),
             _metric(lookups.patients, "patients_loaded"),
-            _metric(lookups.insurers, "insurers_loaded"),
+            _metric(lookups.insurers.df, "insurers_loaded"),
             _metric(rows, "rows_extracted"),
             _metric(delta, "delta_rows"),
             _metric(delta, "delta_new", F.col("change") == "new"),

@@ -16,6 +16,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry per-row parsing and text work.
+FACT_TABLES = {"appointment_extract", "appointment_ledger", "warehouse_target"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a scan that has fewer splits than the cluster has
+    cores, so per-row work before the first shuffle uses every core.
+
+    A table stored as one small file with one row group scans as one task.  A large
+    table already scans as many splits, and is returned unchanged, so no extra
+    shuffle is added at scale.  Counting the splits plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the sync from ``tables_dir`` with its declared schema."""
     prepare_session(spark)
@@ -23,7 +41,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
