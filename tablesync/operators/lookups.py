@@ -156,21 +156,45 @@ def case_name_rules(name, insurer, scenario):
     )
 
 
-def fill_case_name(df: DataFrame, patients: DataFrame | None) -> DataFrame:
+def join_key(key, spread, buckets: int = 1 << 16):
+    """Two join-key columns ``(_kf, _kv)`` for a left join that some rows must skip.
+
+    Rows with a key get ``(false, key)``.  Rows without one get ``(true, bucket)``,
+    which matches no dimension row (those are all ``false``) and is spread over
+    ``buckets`` values by ``spread``, so skipped rows never gather in one shuffle
+    partition and no second pass over the input is needed.
+    """
+    bucket = F.pmod(F.xxhash64(spread), F.lit(buckets)).cast("string")
+    return key.isNull().alias("_kf"), F.coalesce(key.cast("string"), bucket).alias("_kv")
+
+
+def fill_case_name(df: DataFrame, patients: DataFrame | None, only_missing: bool = False) -> DataFrame:
     """Fill a null or empty case name with the patient's insurer, then apply the
     self-pay rules.
 
     ``patients`` is :func:`load_patients` output, one row per ID, so the left join
-    never multiplies rows; null references match nothing.  With ``patients=None``
-    only the rules apply (no insurer to fill from).
+    never multiplies rows.  Only rows that can use an insurer (a numeric patient
+    reference, and with ``only_missing`` a missing case name) take part in the
+    join key; the rest are spread out and match nothing.  With ``patients=None``
+    only the rules apply.
     """
     scenario = F.col("PatientCasePayerScenario")
+    name = F.col("PatientCaseName")
     if patients is None:
-        return df.withColumn("PatientCaseName", case_name_rules(F.col("PatientCaseName"), F.lit(None).cast("string"), scenario))
-    dim = patients.select(F.col("ID").alias("_pid"), F.col("PrimaryInsurancePolicyCompanyName").alias("_insurer"))
-    joined = df.join(dim, patient_number("PatientID") == F.col("_pid"), "left")
-    named = case_name_rules(F.col("PatientCaseName"), F.col("_insurer"), scenario)
-    return joined.withColumn("PatientCaseName", named).drop("_pid", "_insurer")
+        return df.withColumn("PatientCaseName", case_name_rules(name, F.lit(None).cast("string"), scenario))
+    ref = patient_number("PatientID")
+    if only_missing:
+        ref = F.when(name.isNull() | (name == ""), ref)
+    kf, kv = join_key(ref, F.struct(*[F.col(c) for c in df.columns]))
+    facts = df.select("*", kf, kv)
+    dim = patients.select(
+        F.lit(False).alias("_kf"),
+        F.col("ID").cast("string").alias("_kv"),
+        F.col("PrimaryInsurancePolicyCompanyName").alias("_insurer"),
+    )
+    joined = facts.join(dim, ["_kf", "_kv"], "left")
+    named = case_name_rules(name, F.col("_insurer"), scenario)
+    return joined.withColumn("PatientCaseName", named).drop("_kf", "_kv", "_insurer")
 
 
 def lookup_case_id(df: DataFrame, insurers: "DataFrame | Checked") -> DataFrame:

@@ -4,7 +4,8 @@ planning and column updates.
 Plain Parquet has no ``MERGE INTO``, and overwriting a path that the plan reads
 destroys it, so each operator returns the new table state and the caller writes
 it to a new location.  Rows whose key is null take no part in a keyed join: they
-are split off and passed through, so they never gather in one shuffle partition.
+carry spread-out join keys that match nothing, so they never gather in one shuffle
+partition and the input is read once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StringType
 from tablesync import preset
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
+from tablesync.operators.lookups import join_key
 from tablesync.schema import EXPORT_COLUMNS, KEY
 
 MERGE_COMPARE_COLUMNS = [c for c in EXPORT_COLUMNS if c not in preset.FINGERPRINT_EXCLUDED]
@@ -82,8 +84,17 @@ def merge_changed(
     )
 
 
-def _split_null_keys(df: DataFrame, key_col: str = "_key") -> tuple[DataFrame, DataFrame]:
-    return df.where(F.col(key_col).isNotNull()), df.where(F.col(key_col).isNull())
+def _keyed(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_key`` and the join-key pair ``(_kf, _kv)``; rows without a key get a
+    spread-out pair that matches nothing."""
+    with_key = df.withColumn("_key", match_key(key))
+    kf, kv = join_key(F.col("_key"), F.struct(*[F.col(c) for c in df.columns]))
+    return with_key.select("*", kf, kv)
+
+
+def _key_side(df: DataFrame) -> DataFrame:
+    """A one-row-per-key side for joining with :func:`_keyed` rows."""
+    return df.where(F.col("_key").isNotNull()).select(F.lit(False).alias("_kf"), F.col("_key").alias("_kv"), *[c for c in df.columns if c != "_key"])
 
 
 def split_upsert(source: DataFrame, stored: DataFrame, key: str = KEY) -> DataFrame:
@@ -99,9 +110,7 @@ def split_upsert(source: DataFrame, stored: DataFrame, key: str = KEY) -> DataFr
         .groupBy("_key")
         .agg(F.min("_ord").alias("target_ord"))
     )
-    src = source.withColumn("_key", match_key(key))
-    matched, blank = _split_null_keys(src)
-    planned = matched.join(first, "_key", "left").unionByName(blank.withColumn("target_ord", F.lit(None).cast("long")))
+    planned = _keyed(source, key).join(_key_side(first), ["_kf", "_kv"], "left")
     action = F.when(F.col("target_ord").isNotNull(), F.lit("update")).otherwise(F.lit("append"))
     return planned.select(key, action.alias("action"), "target_ord")
 
@@ -113,14 +122,10 @@ def upsert_rows(stored: DataFrame, source: DataFrame, key: str = KEY, columns: l
     ``_ord``.  Columns are matched by name; an empty source changes nothing."""
     _require(source, key, "upsert source")
     _require(stored, key, "upsert target")
-    keyed = stored.withColumn("_key", match_key(key))
-    src_keys = source.select(match_key(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    with_key, blank = _split_null_keys(keyed)
-    kept = with_key.join(src_keys, "_key", "left_anti").unionByName(blank)
-    first = with_key.groupBy("_key").agg(F.min("_ord").alias("_ord"))
-    replaced = source.withColumn("_key", match_key(key))
-    r_key, r_blank = _split_null_keys(replaced)
-    incoming = r_key.join(first, "_key", "left").unionByName(r_blank.withColumn("_ord", F.lit(None).cast("long")))
+    src_keys = source.select(match_key(key).alias("_key")).distinct()
+    kept = _keyed(stored, key).join(_key_side(src_keys), ["_kf", "_kv"], "left_anti")
+    first = stored.select(match_key(key).alias("_key"), "_ord").groupBy("_key").agg(F.min("_ord").alias("_ord"))
+    incoming = _keyed(source, key).join(_key_side(first), ["_kf", "_kv"], "left")
 
     def shape(df: DataFrame) -> DataFrame:
         return df.select("_ord", *[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in columns])
@@ -148,10 +153,7 @@ def update_columns(
     src = keep_greatest(source.withColumn("_key", match_key(key)), "_key", [F.lit(0)], chosen).select(
         "_key", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_n_{c}") for c in chosen]
     )
-    keyed = stored.withColumn("_key", match_key(key))
-    with_key, blank = _split_null_keys(keyed)
-    joined = with_key.join(src, "_key", "left")
-    updated = joined.withColumns(
+    joined = _keyed(stored, key).join(_key_side(src), ["_kf", "_kv"], "left")
+    return joined.withColumns(
         {c: F.when(F.col("_hit").isNotNull(), F.col(f"_n_{c}")).otherwise(F.col(c)) for c in chosen}
     ).select(*stored.columns)
-    return updated.unionByName(blank.select(*stored.columns))

@@ -4,9 +4,9 @@ The plan has one shuffle on ``ID`` for both sides: each side is reduced to one r
 per key with a map-side-combining ``max(struct)``, and the full outer join reuses
 that partitioning.  The stored row travels with the joined row, so the delta needs
 no second join with the ledger.  The patient lookup, the one join on a dimension
-that grows with the data, only receives rows that need a case name and have a
-numeric patient reference; the rest bypass it, so null references never pile up
-in one shuffle partition.
+that grows with the data, keys only rows that need a case name and have a numeric
+patient reference; the rest carry spread-out keys that match nothing, so they never
+pile up in one shuffle partition.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from tablesync.operators.lookups import (
     load_service_lookup,
     lookup_case_id,
     lookup_done,
-    patient_number,
 )
 from tablesync.operators.reconcile import coalesce_sides, mark_deleted
 from tablesync.plans.transform import transform_all
@@ -98,15 +97,6 @@ def coalesced_rows(extract_run_rows: DataFrame, ledger: DataFrame, run: Run, loo
     return joined
 
 
-def _fill_case_names(df: DataFrame, patients: DataFrame) -> DataFrame:
-    """Case-name filling with the patient lookup applied only where it can match."""
-    name = F.col("PatientCaseName")
-    needs = (name.isNull() | (name == "")) & patient_number("PatientID").isNotNull()
-    looked_up = fill_case_name(df.where(needs), patients)
-    bypass = fill_case_name(df.where(~needs), None)
-    return looked_up.unionByName(bypass)
-
-
 def finalize_export(coalesced: DataFrame, lookups: Lookups) -> DataFrame:
     """Finish coalesced rows: recompute done and hours, mark tombstones (keys only
     in the ledger), fill case names and case ids, normalize identifiers.
@@ -118,7 +108,7 @@ def finalize_export(coalesced: DataFrame, lookups: Lookups) -> DataFrame:
     df = df.withColumn("Time", completed_hours("StartDate", "EndDate", "Done"))
     df = df.withColumn("_tomb", F.col("in_ledger") & ~F.col("in_extract"))
     df = mark_deleted(df, "_tomb").drop("_tomb")
-    df = _fill_case_names(df, lookups.patients)
+    df = fill_case_name(df, lookups.patients, only_missing=True)
     df = lookup_case_id(df, lookups.insurers)
     df = df.withColumns({c: normalize_id(c) for c in ID_COLUMNS})
     extra = [c for c in df.columns if c not in EXPORT_COLUMNS]
