@@ -37,7 +37,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _run(t: Tables) -> run_source.Run:
-    return run_source.resolve_run(t.extract_runs, t.appointment_extract)
+    return run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"))
 
 
 def _run_rows(t: Tables, run: run_source.Run) -> DataFrame:
@@ -451,8 +451,8 @@ def date_slices(spark, tables_dir):
 def extract_sliced(spark, tables_dir):
     """The run's extract read slice by slice; a failed run fails the read."""
     t = _t(spark, tables_dir)
-    run = run_source.resolve_run(t.extract_runs, t.appointment_extract)
-    return sync.read_run_by_slices(t.appointment_extract, t.extract_runs, run)
+    run = run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"))
+    return sync.read_run_by_slices(t.raw("appointment_extract"), t.extract_runs, run)
 
 
 def flatten_response(spark, tables_dir):

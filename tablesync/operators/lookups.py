@@ -55,6 +55,19 @@ def check_size(dim: DataFrame | Checked, max_rows: int = BROADCAST_MAX_ROWS) ->
     return Checked(dim, dim.limit(max_rows + 1).count() <= max_rows)
 
 
+def check_sizes(dims: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[Checked]:
+    """Check several dimensions in one job: each contributes at most ``max_rows +
+    1`` rows to a single union that is counted per dimension."""
+    if not dims:
+        return []
+    parts = [d.limit(max_rows + 1).select(F.lit(i).alias("_d")) for i, d in enumerate(dims)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r._d: r.n for r in union.groupBy("_d").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [Checked(d, counts.get(i, 0) <= max_rows) for i, d in enumerate(dims)]
+
+
 def bounded(dim: DataFrame | Checked, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast-hint ``dim`` if it holds at most ``max_rows`` rows, else leave the
     join strategy to the planner (a shuffle join, which adaptive execution may

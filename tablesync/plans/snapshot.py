@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.dates import completed_hours
 from tablesync.functions.text import normalize_id
+from tablesync import preset
 from tablesync.operators.lookups import (
+    BROADCAST_MAX_ROWS,
     Checked,
-    check_size,
+    check_sizes,
     fill_case_name,
     load_done_catalog,
     load_insurers,
@@ -47,13 +49,16 @@ class Lookups:
 
     @classmethod
     def load(cls, master: DataFrame, patients: DataFrame, insurers: DataFrame) -> "Lookups":
-        """Load the lookups; the three small ones are size-checked here, once, and
-        broadcast only if the check passes."""
+        """Load the lookups.  The raw master and insurer sheets are size-checked
+        here, once, in one job; a lookup built from a sheet has at most as many
+        rows as the sheet (plus the built-in statuses), so it is broadcast only if
+        its sheet passed."""
+        raw_master, raw_insurers = check_sizes([master, insurers], BROADCAST_MAX_ROWS - len(preset.BUILTIN_DONE))
         return cls(
-            services=check_size(load_service_lookup(master)),
-            catalog=check_size(load_done_catalog(master)),
+            services=Checked(load_service_lookup(master), raw_master.small),
+            catalog=Checked(load_done_catalog(master), raw_master.small),
             patients=load_patients(patients),
-            insurers=check_size(load_insurers(insurers)),
+            insurers=Checked(load_insurers(insurers), raw_insurers.small),
         )
 
 

@@ -41,21 +41,34 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(tables_dir, name))
-    return spread(df) if name in FACT_TABLES else df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 class Tables:
-    """Lazy accessors for the tables in one folder."""
+    """Accessors for the tables in one folder.  Attribute access gives the table
+    ready for per-row work (fact tables spread over the cores, see :func:`spread`);
+    :meth:`raw` gives the plain scan, for metadata-like questions such as which
+    runs have landed."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = prepare_session(spark)
         self.dir = tables_dir
+        self._scans: dict[str, DataFrame] = {}
+        self._spread: dict[str, DataFrame] = {}
+
+    def raw(self, name: str) -> DataFrame:
+        if name not in self._scans:
+            self._scans[name] = read_table(self.spark, self.dir, name)
+        return self._scans[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        if name not in FACT_TABLES:
+            return self.raw(name)
+        if name not in self._spread:
+            self._spread[name] = spread(self.raw(name))
+        return self._spread[name]
 
     def extract(self) -> DataFrame:
         return self.appointment_extract
