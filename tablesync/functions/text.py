@@ -20,9 +20,20 @@ def strip_chars(c: ColumnOrName, chars: str = preset.STRIP_CHARACTERS) -> Column
     return F.translate(_col(c), chars, "")
 
 
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim(c: ColumnOrName) -> Column:
-    """Remove surrounding Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    """Remove surrounding Unicode white space (``trim`` only removes spaces).
+    ``btrim`` over a literal character set needs no regular expression."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: ColumnOrName) -> Column:

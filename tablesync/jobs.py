@@ -451,7 +451,7 @@ def date_slices(spark, tables_dir):
 def extract_sliced(spark, tables_dir):
     """The run's extract read slice by slice; a failed run fails the read."""
     t = _t(spark, tables_dir)
-    run = run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"))
+    run = run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"), latest_by="extract_id")
     return sync.read_run_by_slices(t.raw("appointment_extract"), t.extract_runs, run)
 
 
@@ -472,7 +472,8 @@ def ingest_extract(spark, tables_dir):
     typed, quarantine = ingest.ingest_extract(t.appointment_extract, t.extract_runs)
     out = shared_dir(spark, "ingest")
     ingest.write_landed(typed, quarantine, f"{out}/typed", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/typed").select(*ingest.TYPED_EXTRACT_COLUMNS)
+    back = spark.read.parquet(f"{out}/typed").withColumn("extract_id", F.col("extract_id").cast("long"))
+    return back.select(*ingest.TYPED_EXTRACT_COLUMNS)
 
 
 # ---- sinks ----------------------------------------------------------------------------------------------------
@@ -498,13 +499,17 @@ def export_table(spark, tables_dir):
 
 
 def upsert_rows(spark, tables_dir):
-    """Exported warehouse rows upserted into the ledger by key; the new ledger is
-    written to a new location and read back."""
+    """Exported warehouse rows upserted into the ledger by key.  The ledger is a
+    catalog table; the upserted state is written to a new folder and the table is
+    pointed at it, so the new ledger takes the old one's place."""
     t = _t(spark, tables_dir)
-    new_ledger = merge.upsert_rows(t.appointment_ledger, _export_rows(t))
-    out = shared_dir(spark, "ledger")
-    new_ledger.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    location = shared_dir(spark, "ledger")
+    namespace = "ledger_" + location.rsplit("-", 1)[-1]
+    sinks.create_namespace(spark, namespace, location)
+    table = f"{namespace}.appointment_ledger"
+    sinks.write_table(t.raw("appointment_ledger"), table, mode="fail")
+    new_ledger = merge.upsert_rows(spark.table(table), _export_rows(t))
+    return sinks.replace_table_data(new_ledger, table, f"{location}/v2").select("_ord", *EXPORT_COLUMNS)
 
 
 def merge_changed(spark, tables_dir):

@@ -50,6 +50,21 @@ def write_table(df: DataFrame, table: str, mode: str = "replace") -> DataFrame:
     return spark.table(table)
 
 
+def replace_table_data(df: DataFrame, table: str, new_location: str) -> DataFrame:
+    """Replace a catalog table's data with ``df``, even when ``df`` reads the table.
+
+    ``df`` is written to ``new_location`` first; only then is the table pointed at
+    it, so a failure before the switch leaves the old data in place.  Returns the
+    table as read back.
+    """
+    spark = df.sparkSession
+    check_destination(spark, table)
+    df.write.mode("errorifexists").parquet(new_location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def export_text_files(df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None) -> None:
     """Write every row as header-first CSV text, replacing whatever ``path`` held."""
     writer = df.write.mode("overwrite").options(**{**CSV_OPTIONS, "header": str(header).lower()})

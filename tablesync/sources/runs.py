@@ -73,11 +73,14 @@ class Run:
         return ts.between(F.lit(self.window_start), F.lit(self.window_end))
 
 
-def resolve_run(runs: DataFrame, extract: DataFrame | None = None, extract_id: int | None = None) -> Run:
+def resolve_run(
+    runs: DataFrame, extract: DataFrame | None = None, extract_id: int | None = None, latest_by: str = "as_of"
+) -> Run:
     """Pick a run and return its parameters.
 
     With ``extract_id`` that run is returned, whatever its status.  Otherwise the
-    succeeded run with the greatest ``as_of`` that has rows in ``extract``.  Only
+    succeeded run with the greatest ``latest_by`` (``as_of`` or ``extract_id``)
+    that has rows in ``extract``.  Only
     the chosen run's row reaches the driver; the extract contributes its distinct
     run ids, which a run-partitioned table answers from its folder listing.
     """
@@ -89,7 +92,7 @@ def resolve_run(runs: DataFrame, extract: DataFrame | None = None, extract_id: i
         if extract is not None:
             landed = extract.select("extract_id").distinct()
             chosen = chosen.join(landed, "extract_id", "left_semi")
-        chosen = chosen.orderBy(F.col("as_of").desc(), F.col("extract_id").desc())
+        chosen = chosen.orderBy(F.col(latest_by).desc(), F.col("extract_id").desc())
     rows = chosen.select(
         "extract_id", "as_of", "months_back", "months_forward", "slice_days", "status", "window_start", "window_end"
     ).take(1)

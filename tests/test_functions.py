@@ -1,4 +1,4 @@
-"""Column expressions on the reference job's own examples."""
+"""Column expressions on worked business examples."""
 
 import datetime as dt
 

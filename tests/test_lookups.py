@@ -1,4 +1,4 @@
-"""Lookups and case-name rules on the reference job's examples."""
+"""Lookups and case-name rules on worked examples."""
 
 from rows import insurers_df, master_df, patients_df
 

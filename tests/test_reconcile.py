@@ -1,4 +1,4 @@
-"""Reconciliation scenarios from the reference job's tests, and the delta."""
+"""Reconciliation scenarios (tombstones, window bounds, revival, dirty keys) and the delta."""
 
 from pyspark.sql import functions as F
 from rows import extract_df, insurers_df, ledger_df, master_df, patients_df, window_run
