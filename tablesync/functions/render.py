@@ -96,3 +96,15 @@ def fingerprint(columns: list[tuple[str, DataType]]) -> Column:
     """MD5 (32 lower-case hex digits) of the values' :func:`plain_text` forms joined
     with no separator, so ``'ab' + 'c'`` equals ``'a' + 'bc'``."""
     return F.md5(F.concat(*[plain_text(name, dtype) for name, dtype in columns]))
+
+
+def row_hash(columns: list[tuple[str, DataType]]) -> Column:
+    """64-bit hash of the values' :func:`plain_text` forms, null equal to empty
+    text.  Each value is prefixed with its length, so ``('ab', 'c')`` and ``('a',
+    'bc')`` differ.  Comparing hashes instead of values shrinks a wide comparison
+    to one long per row."""
+    parts = []
+    for name, dtype in columns:
+        text = plain_text(name, dtype)
+        parts += [F.length(text), text]
+    return F.xxhash64(*parts)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.dates import completed_hours
+from tablesync.functions.render import row_hash
 from tablesync.functions.text import normalize_id
 from tablesync import preset
 from tablesync.operators.lookups import (
@@ -135,11 +136,22 @@ def differs(columns: list[str]):
     return cond
 
 
-def detect_delta(snapshot: DataFrame) -> DataFrame:
+def hash_differs(columns: list[str]):
+    """True when the 64-bit hash of the columns differs from the stored row's."""
+    types = {c: export_type(c) for c in columns}
+    new = row_hash([(c, types[c]) for c in columns])
+    old = row_hash([(f"_stored.{c}", types[c]) for c in columns])
+    return new != old
+
+
+def detect_delta(snapshot: DataFrame, by_hash: bool = False) -> DataFrame:
     """One row per key that is new or differs from its stored row, with
     ``change`` = ``new``, ``changed`` or ``deleted``.  Comparison is on typed
-    values, so a reformatted date or ``1`` against ``1.0`` is not a change."""
-    changed = ~F.col("in_ledger") | differs(NON_KEY_COLUMNS)
+    values, so a reformatted date or ``1`` against ``1.0`` is not a change.
+    ``by_hash`` compares one 64-bit hash per side instead, for very wide rows
+    (a hash collision would hide a change)."""
+    compare = hash_differs(NON_KEY_COLUMNS) if by_hash else differs(NON_KEY_COLUMNS)
+    changed = ~F.col("in_ledger") | compare
     kind = (
         F.when(~F.col("in_ledger"), F.lit("new"))
         .when(~F.col("in_extract"), F.lit("deleted"))

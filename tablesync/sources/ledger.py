@@ -48,3 +48,23 @@ def scan_ledger(ledger: DataFrame) -> DataFrame:
 def ledger_keys(ledger: DataFrame) -> DataFrame:
     """``_ord`` and normalized ``ID`` of every ledger row, null keys included."""
     return ledger.select("_ord", normalize_id("ID").alias("ID"))
+
+
+def scan_records(spark, path: str, columns: list[str], first_row: int = 2, header: bool = True) -> DataFrame:
+    """Read a header-first text table as all-text rows numbered in file order.
+
+    Row numbers start at ``first_row`` (2 for a sheet whose row 1 is the header)
+    and become ``_ord``.  They are assigned with ``zipWithIndex``, which counts each
+    partition once and then numbers rows without moving them, so no single task
+    sees the whole table.
+    """
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tablesync.sinks.tables import read_text_files
+
+    rows = read_text_files(spark, path, columns) if header else spark.read.schema(
+        ", ".join(f"`{c}` string" for c in columns)
+    ).csv(path)
+    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("_ord", LongType())])
+    numbered = rows.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + first_row))
+    return spark.createDataFrame(numbered, schema)

@@ -110,3 +110,16 @@ def test_text_export_round_trip(spark):
     assert got == [("1", ' say "hi"\nthen ', "José ´"), ("2", "", "")]
     first_line = spark.read.text(out).where(F.col("value").startswith("ID")).count()
     assert first_line >= 1
+
+
+def test_scan_records_numbers_rows_from_two(spark):
+    from tablesync.sources.ledger import scan_records
+
+    # Made-up sheet rows.
+    df = spark.createDataFrame([(str(i), f"v{i}") for i in range(50)], "ID string, v string").coalesce(1)
+    out = shared_dir(spark, "test-records")
+    sinks.export_text_files(df, out)
+    back = scan_records(spark, out, ["ID", "v"])
+    got = sorted((r._ord, r.ID) for r in back.collect())
+    assert [o for o, _ in got] == list(range(2, 52))
+    assert [int(i) for _, i in got] == list(range(50))
