@@ -37,20 +37,19 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local session with no setting a fresh private folder is created and
-    registered, so tests and single-machine runs work; a cluster session without
-    the setting is an error, because a machine-local folder is not shared.
+    The setting is read from the session (it cannot change at run time).  Without
+    it, a checkpoint folder already registered on the context is used.  A local
+    session with neither gets a fresh private folder registered on its context, so
+    tests and single-machine runs work; a cluster session with neither is an
+    error, because a machine-local folder is not shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tablesync-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not _is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablesync-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:

@@ -605,6 +605,7 @@ def approx_duration_quantiles(spark, tables_dir):
 
 def _sync(spark, tables_dir, **kwargs) -> sync.SyncResult:
     t = _t(spark, tables_dir)
+    kwargs.setdefault("run", _run(t))
     return sync.sync_run(
         spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, _lookups(t), **kwargs
     )
@@ -647,8 +648,9 @@ def resume_after_stop(spark, tables_dir):
     warehouse and the unchanged ledger; returns the rerun's new ledger."""
     t = _t(spark, tables_dir)
     lk = _lookups(t)
+    run = _run(t)
     stopped = sync.sync_run(
-        spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, stop_after_merge=True
+        spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, run=run, stop_after_merge=True
     )
     rerun = sync.sync_run(
         spark,
@@ -657,6 +659,7 @@ def resume_after_stop(spark, tables_dir):
         spark.read.parquet(stopped.ledger_path),
         spark.read.parquet(stopped.warehouse_path),
         lk,
+        run=run,
     )
     return spark.read.parquet(rerun.ledger_path)
 

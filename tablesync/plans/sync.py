@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync import preset
@@ -72,13 +72,15 @@ def to_ledger_text(df: DataFrame) -> DataFrame:
     return df.select(*[export_text(c, types[c]).alias(c) for c in EXPORT_COLUMNS])
 
 
-def assign_new_ords(ledger: DataFrame) -> DataFrame:
-    """Give appended rows (null ``_ord``) row numbers after the current greatest.
+def assign_new_ords(ledger: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Give appended rows (null ``_ord``) row numbers after the greatest stored one.
 
     The numbers are unique and increasing but not consecutive; only their order
-    matters.  One scalar, the greatest stored ``_ord``, reaches the driver.
+    matters.  The greatest ``_ord`` is read from ``stored`` (the ledger before the
+    upsert, whose row numbers are the only ones kept), a plain scan; that one
+    scalar reaches the driver.
     """
-    top = ledger.agg(F.max("_ord")).first()[0] or 0
+    top = (stored if stored is not None else ledger).agg(F.max("_ord")).first()[0] or 0
     fresh = F.lit(top + 1) + F.monotonically_increasing_id()
     return ledger.withColumn("_ord", F.coalesce(F.col("_ord"), fresh))
 
@@ -139,16 +141,20 @@ def sync_run(
     create_namespace(spark, namespace, f"{out}/catalog")
     merged = publish_warehouse(delta, warehouse, run, f"{namespace}.staging", days_back)
     warehouse_path = f"{out}/warehouse"
-    merged.write.mode("errorifexists").parquet(f"{out}/merge_actions")
-    actions = spark.read.parquet(f"{out}/merge_actions")
-    to_warehouse_types(actions).write.mode("errorifexists").parquet(warehouse_path)
+    merge_counts = Observation("merge")
+    observed = merged.observe(
+        merge_counts,
+        F.count_if(F.col("_action") == "update").alias("warehouse_updates"),
+        F.count_if(F.col("_action") == "insert").alias("warehouse_inserts"),
+    )
+    to_warehouse_types(observed).write.mode("errorifexists").parquet(warehouse_path)
 
     ledger_path = f"{out}/ledger"
     if stop_after_merge:
         ledger.write.mode("errorifexists").parquet(ledger_path)
     else:
         upserted = merge.upsert_rows(ledger, to_ledger_text(delta))
-        assign_new_ords(upserted).select(*[f.name for f in LEDGER_TEXT_SCHEMA.fields]).write.mode(
+        assign_new_ords(upserted, ledger).select(*[f.name for f in LEDGER_TEXT_SCHEMA.fields]).write.mode(
             "errorifexists"
         ).parquet(ledger_path)
 
@@ -165,8 +171,7 @@ def sync_run(
             _metric(delta, "delta_changed", F.col("change") == "changed"),
             _metric(delta, "delta_deleted", F.col("change") == "deleted"),
             _metric(reconcile.filter_recent(delta, run, days_back), "recent_rows"),
-            _metric(actions, "warehouse_updates", F.col("_action") == "update"),
-            _metric(actions, "warehouse_inserts", F.col("_action") == "insert"),
+            spark.createDataFrame(sorted(merge_counts.get.items()), "metric string, value long"),
         ],
     ).withColumn("extract_id", F.lit(run.extract_id))
     return SyncResult(run, ledger_path, f"{out}/warehouse", delta_path, metrics)

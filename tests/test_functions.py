@@ -113,3 +113,18 @@ def test_double_text_is_positional(spark):
     assert values(df, double_text("v")) == [
         "1.5", "0.0", "0.25", "10000000.0", "0.00025", "123456789.125", "-0.00001", "1.0",
     ]
+
+
+def test_converters_apply_types_and_functions_and_name_failures(spark):
+    import pytest
+    from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
+
+    from tablesync.operators.cleaning import convert_columns
+
+    df = spark.createDataFrame([("10.0", "1.50", "3/5/2026", " a ")], "Done string, Time string, StartDate string, Name string")
+    out = convert_columns(
+        df, {"Done": IntegerType(), "Time": DoubleType(), "StartDate": TimestampNTZType(), "Name": trim, "Absent": IntegerType()}
+    ).first()
+    assert (out.Done, out.Time, out.StartDate, out.Name) == (10, 1.5, dt.datetime(2026, 3, 5), "a")
+    with pytest.raises(ValueError, match="Name"):
+        convert_columns(df, {"Name": lambda c: F.col("no_such_column")})
