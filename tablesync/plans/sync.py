@@ -41,24 +41,22 @@ class RunFailed(RuntimeError):
 
 
 def read_run_by_slices(extract: DataFrame, runs: DataFrame, run: Run) -> DataFrame:
-    """The run's landed rows, read as one pushed-down scan per request slice.
+    """The run's landed rows, read for its request slices.
 
-    A failed run raises before anything is read.  Every slice's scan filters on the
-    run id and the slice start, so both predicates reach the Parquet reader.
+    A failed run raises before anything is read.  The run id and the list of slice
+    starts become one pushed-down filter, so the landed table is scanned once and
+    row groups or run folders outside the run are skipped.  The slice list is
+    bounded by the window length over the slice step.
     """
     if not run.succeeded:
         raise RunFailed(f"run {run.extract_id} has status {run.status}")
-    slices = (
-        date_slices(runs.where(F.col("extract_id") == F.lit(run.extract_id)))
+    slices = [
+        r.s
+        for r in date_slices(runs.where(F.col("extract_id") == F.lit(run.extract_id)))
         .select(F.date_format("slice_start", "MM/dd/yyyy").alias("s"))
-        .orderBy("s")
         .collect()
-    )
-    parts = [
-        extract.where((F.col("extract_id") == F.lit(run.extract_id)) & (F.col("slice_start") == F.lit(r.s)))
-        for r in slices
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return extract.where((F.col("extract_id") == F.lit(run.extract_id)) & F.col("slice_start").isin(slices))
 
 
 def to_warehouse_types(df: DataFrame) -> DataFrame:
