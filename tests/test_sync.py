@@ -115,3 +115,18 @@ def test_stream_equals_batch_runs(spark, small, t, lk):
     # A restart with nothing new applies nothing and keeps the state.
     again_ledger, _ = job.run()
     assert rows(again_ledger, EXPORT_COLUMNS) == rows(ledger, EXPORT_COLUMNS)
+
+
+def test_delta_does_not_depend_on_partitioning(spark, t, lk):
+    run = resolve_run(t.extract_runs, t.raw("appointment_extract"))
+    rows_of_run = t.appointment_extract.where(F.col("extract_id") == run.extract_id)
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            delta = snapshot.detect_delta(snapshot.reconcile_snapshot(rows_of_run.repartition(int(n)), t.appointment_ledger, run, lk))
+            results.append(rows(delta, delta.columns))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
