@@ -490,10 +490,13 @@ def write_table(spark, tables_dir):
 
 
 def export_table(spark, tables_dir):
-    """Warehouse exported as header-first text files, read back as text."""
+    """Warehouse exported as header-first text files, read back as text.  The
+    export first lands the stored ledger's text in the destination, then replaces
+    it with the warehouse rows, as a scheduled export replaces its previous file."""
     t = _t(spark, tables_dir)
     out = shared_dir(spark, "export")
-    sinks.export_text_files(_export_rows(t), out)
+    sinks.export_text_files(t.raw("appointment_ledger").select(*EXPORT_COLUMNS), out)
+    sinks.export_text_files(_export_rows(t), out, replace=True)
     back = sinks.read_text_files(spark, out, EXPORT_COLUMNS)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS])
 

@@ -65,12 +65,25 @@ def replace_table_data(df: DataFrame, table: str, new_location: str) -> DataFram
     return spark.table(table)
 
 
-def export_text_files(df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None) -> None:
-    """Write every row as header-first CSV text, replacing whatever ``path`` held."""
-    writer = df.write.mode("overwrite").options(**{**CSV_OPTIONS, "header": str(header).lower()})
+# Export folders written by this process; only these may be replaced.
+_EXPORTED: set[str] = set()
+
+
+def export_text_files(
+    df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None, replace: bool = False
+) -> None:
+    """Write every row as header-first CSV text to ``path``.
+
+    A new ``path`` is created.  With ``replace`` a folder this process exported
+    earlier is replaced whole; an existing folder of any other origin is never
+    removed, and the write fails instead.
+    """
+    mode = "overwrite" if replace and path in _EXPORTED else "errorifexists"
+    writer = df.write.mode(mode).options(**{**CSV_OPTIONS, "header": str(header).lower()})
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.csv(path)
+    _EXPORTED.add(path)
 
 
 def read_text_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -9,6 +9,7 @@ key is the row's ``extract_id``, not the time it landed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,9 @@ def run_to_table(
     available_now: bool = True,
 ) -> str:
     """Run a streaming aggregate in complete mode, replacing ``result_path`` with
-    the full result after every micro-batch; returns ``result_path``."""
+    the full result after every micro-batch; returns ``result_path``.  The caller
+    passes a folder this run owns (see :func:`stream_aggregate`), since each batch
+    replaces the previous batch's result there."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
@@ -71,9 +74,11 @@ def stream_aggregate(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream ``landed_path`` through ``build`` and return the final result."""
+    # The checkpoint carries the state across restarts; the result folder is new
+    # for every run, because a restart re-emits the complete aggregate.
     result = run_to_table(
         build(landed_stream(spark, landed_path, max_files_per_trigger)),
-        f"{out_dir}/result",
+        f"{out_dir}/result-{uuid.uuid4().hex[:12]}",
         f"{out_dir}/checkpoint",
     )
     return spark.read.parquet(result)

@@ -123,3 +123,16 @@ def test_scan_records_numbers_rows_from_two(spark):
     got = sorted((r._ord, r.ID) for r in back.collect())
     assert [o for o, _ in got] == list(range(2, 52))
     assert [int(i) for _, i in got] == list(range(50))
+
+
+def test_export_never_removes_a_folder_it_did_not_write(spark):
+    df = spark.createDataFrame([("1", "a")], "ID string, v string")
+    other = shared_dir(spark, "test-foreign")
+    df.write.parquet(other)
+    with pytest.raises(Exception):
+        sinks.export_text_files(df, other, replace=True)
+    assert spark.read.parquet(other).count() == 1
+    mine = shared_dir(spark, "test-mine")
+    sinks.export_text_files(df, mine)
+    sinks.export_text_files(df.union(df), mine, replace=True)
+    assert sinks.read_text_files(spark, mine, df.columns).count() == 2
