@@ -710,3 +710,45 @@ def job(name: str):
     if fn is None or not callable(fn):
         raise KeyError(name)
     return fn
+
+
+# ---- operational reports ---------------------------------------------------------------------------------------------
+
+
+def quarantine_summary(spark, tables_dir):
+    """Rows of succeeded runs held back from the typed landing, per run and
+    reason (missing key, unparseable start)."""
+    t = _t(spark, tables_dir)
+    _, quarantine = ingest.ingest_extract(t.appointment_extract, t.extract_runs)
+    return quarantine.groupBy("extract_id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def unmapped_reasons(spark, tables_dir):
+    """Cleaned appointment reasons that the service lookup does not know, with
+    their row counts: the appointments that get no service."""
+    t = _t(spark, tables_dir)
+    key = title_case(trim(F.translate("AppointmentReason1", preset.STRIP_CHARACTERS, "")))
+    counts = (
+        t.appointment_extract.select(F.nullif(key, F.lit("")).alias("AppointmentReason1"))
+        .where(F.col("AppointmentReason1").isNotNull())
+        .groupBy("AppointmentReason1")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    services = lookups.bounded(lookups.load_service_lookup(t.service_master)).select("AppointmentReason1")
+    return counts.join(services, "AppointmentReason1", "left_anti")
+
+
+def unmatched_case_names(spark, tables_dir):
+    """Cleaned case names (marks stripped, trimmed, title-cased) that match no
+    insurer name exactly, with their row counts: the rows whose case id will be
+    null."""
+    t = _t(spark, tables_dir)
+    key = title_case(trim(F.translate("PatientCaseName", preset.STRIP_CHARACTERS, "")))
+    counts = (
+        t.appointment_extract.select(F.nullif(key, F.lit("")).alias("PatientCaseName"))
+        .where(F.col("PatientCaseName").isNotNull())
+        .groupBy("PatientCaseName")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    names = lookups.bounded(lookups.load_insurers(t.insurers)).select(F.col("CaseName").alias("PatientCaseName"))
+    return counts.join(names, "PatientCaseName", "left_anti")
