@@ -10,11 +10,9 @@ rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, TimestampNTZType
 
 from tablesync import preset
 from tablesync.config import prepare_session, shared_dir
@@ -25,7 +23,7 @@ from tablesync.functions.text import normalize_id, normalize_status, title_case,
 from tablesync.operators import approx, cleaning, dedupe, history, lookups, merge, quality, reconcile, reports
 from tablesync.plans import snapshot, sync
 from tablesync.plans.transform import transform_all as transform_extract
-from tablesync.schema import EXPORT_COLUMNS, EXTRACT_COLUMNS, MERGE_FINGERPRINT_COLUMNS, SOURCE_FIELDS
+from tablesync.schema import EXPORT_COLUMNS, MERGE_FINGERPRINT_COLUMNS, SOURCE_FIELDS
 from tablesync.sinks import tables as sinks
 from tablesync.sources import api, ingest, ledger as ledger_source, runs as run_source
 from tablesync.sources.tables import Tables

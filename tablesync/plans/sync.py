@@ -21,7 +21,7 @@ from tablesync.config import shared_dir
 from tablesync.functions.render import export_text
 from tablesync.operators import merge, reconcile
 from tablesync.plans import snapshot
-from tablesync.schema import EXPORT_COLUMNS, EXPORT_SCHEMA, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
+from tablesync.schema import EXPORT_COLUMNS, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
 from tablesync.sources.runs import Run, date_slices, resolve_run
 
 
