@@ -2,11 +2,12 @@
 
 Landed rows arrive as a stream, but deletion is detected by absence, so a run may
 only be applied whole.  Each micro-batch therefore only tells which runs have
-landed.  Every succeeded run not yet applied is synced, in clock order, from the
-full landed table filtered to that run, never from the batch's part of it.
-Progress (the runs applied and where their ledger and warehouse were written) is
-appended to a small progress table after each run.  A restarted batch skips the
-runs already recorded, so a restart neither loses nor repeats a run.
+landed rows.  Every succeeded run not yet applied is synced, in clock order, from
+the full landed table filtered to that run, never from the batch's part of it.
+Rows that land late for a run already applied make the sync replay from that run.
+Progress (the chain of applied runs and where their ledger and warehouse were
+written) is kept in a small progress table, so a restart neither loses nor
+repeats a run.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tablesync.streaming.monitors import landed_stream
 
 PROGRESS_SCHEMA = StructType(
     [
+        StructField("generation", LongType()),
         StructField("seq", LongType()),
         StructField("extract_id", LongType()),
         StructField("ledger_path", StringType()),
@@ -33,7 +35,17 @@ PROGRESS_SCHEMA = StructType(
 
 
 class StreamSync:
-    """State of one continuous sync: its folders and its current tables."""
+    """State of one continuous sync: its folders and its chain of applied runs.
+
+    The chain lists the applied runs in clock order, each with the folders of the
+    ledger and warehouse it produced.  It is stored as generations in a small
+    progress table; the latest generation is the current chain.  When rows arrive
+    for a run already in the chain (late rows), the chain is cut back to just
+    before that run and the runs from there on are applied again, so the final
+    state equals one sync per succeeded run over all of its rows, whatever the
+    arrival order.  Every state stays in its own folder, so cutting back only
+    rewrites the progress table.
+    """
 
     def __init__(
         self,
@@ -44,6 +56,7 @@ class StreamSync:
         warehouse: DataFrame,
         lookups: snapshot.Lookups,
         out_dir: str,
+        max_files_per_trigger: int | None = None,
     ):
         self.spark = spark
         self.landed_path = landed_path
@@ -52,37 +65,66 @@ class StreamSync:
         self.warehouse0 = warehouse
         self.lookups = lookups
         self.out = out_dir
+        self.max_files = max_files_per_trigger
         self.progress_path = f"{out_dir}/progress"
 
-    def progress(self) -> list:
+    def chain(self) -> list:
+        """The current chain of applied runs, in order."""
         try:
-            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).orderBy("seq").collect()
+            rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
+        if not rows:
+            return []
+        latest = max(r.generation for r in rows)
+        return sorted((r for r in rows if r.generation == latest and r.extract_id is not None), key=lambda r: r.seq)
+
+    def _save(self, chain: list, generation: int) -> None:
+        data = [(generation, i + 1, r[0], r[1], r[2]) for i, r in enumerate(chain)] or [(generation, 0, None, None, None)]
+        self.spark.createDataFrame(data, PROGRESS_SCHEMA).write.mode("append").parquet(self.progress_path)
 
     def current(self) -> tuple[DataFrame, DataFrame]:
-        done = self.progress()
+        done = self.chain()
         if not done:
             return self.ledger0, self.warehouse0
         last = done[-1]
         return self.spark.read.parquet(last.ledger_path), self.spark.read.parquet(last.warehouse_path)
 
+    def _generation(self) -> int:
+        try:
+            top = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).agg(F.max("generation")).first()[0]
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return 0
+            raise
+        return (top or 0) + 1
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed_ids = {r.extract_id for r in batch.select("extract_id").distinct().collect()}
-        applied = {r.extract_id for r in self.progress()}
-        pending = (
-            self.runs.where(F.col("status") == preset.SUCCEEDED)
-            .where(F.col("extract_id").isin(sorted(landed_ids - applied)))
-            .orderBy("as_of", "extract_id")
-            .select("extract_id")
-            .collect()
-        ) if landed_ids - applied else []
+        arrived = {r.extract_id for r in batch.select("extract_id").distinct().collect()}
+        ok = self.runs.where(F.col("status") == preset.SUCCEEDED)
         landed = self.spark.read.schema(EXTRACT_SCHEMA).parquet(self.landed_path)
-        for row in pending:
-            ledger, warehouse = self.current()
-            run = resolve_run(self.runs, extract_id=row.extract_id)
+        landed_ids = {r.extract_id for r in landed.select("extract_id").distinct().collect()}
+        order = [r.extract_id for r in ok.where(F.col("extract_id").isin(sorted(landed_ids))).orderBy("as_of", "extract_id").collect()]
+        chain = [(r.extract_id, r.ledger_path, r.warehouse_path) for r in self.chain()]
+        applied = [c[0] for c in chain]
+        # Keep the longest prefix of the chain that is still right: in clock order,
+        # and with no new rows for any of its runs.
+        keep = 0
+        while keep < len(chain) and keep < len(order) and applied[keep] == order[keep] and applied[keep] not in arrived:
+            keep += 1
+        if keep == len(chain) and len(chain) == len(order):
+            return
+        chain = chain[:keep]
+        generation = self._generation()
+        for extract_id in order[keep:]:
+            if chain:
+                ledger = self.spark.read.parquet(chain[-1][1])
+                warehouse = self.spark.read.parquet(chain[-1][2])
+            else:
+                ledger, warehouse = self.ledger0, self.warehouse0
+            run = resolve_run(self.runs, extract_id=extract_id)
             result = sync_run(
                 self.spark,
                 landed,
@@ -91,17 +133,15 @@ class StreamSync:
                 warehouse,
                 self.lookups,
                 run=run,
-                out_dir=f"{self.out}/run-{run.extract_id}-{batch_id}",
+                out_dir=f"{self.out}/run-{run.extract_id}-g{generation}",
             )
-            seq = len(self.progress()) + 1
-            self.spark.createDataFrame(
-                [(seq, run.extract_id, result.ledger_path, result.warehouse_path)], PROGRESS_SCHEMA
-            ).write.mode("append").parquet(self.progress_path)
+            chain.append((run.extract_id, result.ledger_path, result.warehouse_path))
+        self._save(chain, generation)
 
     def run(self, available_now: bool = True) -> tuple[DataFrame, DataFrame]:
         """Process what has landed (or keep running) and return the final
         ``(ledger, warehouse)``."""
-        stream = landed_stream(self.spark, self.landed_path).select("extract_id")
+        stream = landed_stream(self.spark, self.landed_path, self.max_files).select("extract_id")
         writer = stream.writeStream.option("checkpointLocation", f"{self.out}/checkpoint").foreachBatch(self.apply_batch)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 minutes")
         writer.start().awaitTermination()

@@ -130,3 +130,38 @@ def test_delta_does_not_depend_on_partitioning(spark, t, lk):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and results[0]
+
+
+def test_late_rows_replay_to_the_batch_result(spark, t, lk):
+    from tablesync.operators.history import next_runs
+
+    nxt = next_runs(t.extract_runs)
+    flagged = t.raw("appointment_extract").join(F.broadcast(nxt), "extract_id", "left").withColumn(
+        "_late", F.coalesce(F.col("landed_at") >= F.col("next_as_of"), F.lit(False))
+    )
+    assert flagged.where("_late").count() > 0
+    landed = shared_dir(spark, "test-landed")
+    cols = t.raw("appointment_extract").columns
+    flagged.where("not _late").select(*cols).coalesce(1).write.parquet(landed, mode="append")
+    flagged.where("_late").select(*cols).coalesce(1).write.parquet(landed, mode="append")
+
+    ok = (
+        t.extract_runs.where("status = 'succeeded'")
+        .join(t.raw("appointment_extract").select("extract_id").distinct(), "extract_id", "left_semi")
+        .orderBy("as_of")
+        .collect()
+    )
+    ledger, warehouse = t.appointment_ledger, t.warehouse_target
+    for r in ok:
+        res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, ledger, warehouse, lk, run=resolve_run(t.extract_runs, extract_id=r.extract_id))
+        ledger, warehouse = spark.read.parquet(res.ledger_path), spark.read.parquet(res.warehouse_path)
+
+    job = StreamSync(
+        spark, landed, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, "test-late"), max_files_per_trigger=1
+    )
+    s_ledger, s_warehouse = job.run()
+    assert len(job.chain()) == len(ok)
+    # The late file arrived in a second batch and made the chain replay.
+    assert spark.read.parquet(job.progress_path).select("generation").distinct().count() >= 2
+    assert rows(s_warehouse, EXPORT_COLUMNS) == rows(warehouse, EXPORT_COLUMNS)
+    assert rows(s_ledger, EXPORT_COLUMNS) == rows(ledger, EXPORT_COLUMNS)
