@@ -2,7 +2,8 @@
 
 Per run and key the extract is reduced to one row (newest modification, then
 latest landing, then greatest raw status).  The runs table is tiny (a few runs a
-day), so run order numbers are computed on it and broadcast.  Each key then holds
+day), so run order numbers are computed on it and broadcast once a bounded row
+count confirms it is small.  Each key then holds
 at most one row per run, so the per-key windows below stay small even for a key
 that recurs in every run.
 """
@@ -16,6 +17,15 @@ from tablesync import preset
 from tablesync.functions.dates import parse_timestamp
 from tablesync.functions.text import normalize_id, normalize_status
 from tablesync.operators.dedupe import keep_greatest
+from tablesync.operators.lookups import check_size
+
+
+def _hint(small_table: DataFrame):
+    """Broadcast hint for tables derived from ``small_table`` when a bounded row
+    count proves it small; otherwise leave the join to the planner."""
+    if check_size(small_table).small:
+        return F.broadcast
+    return lambda df: df
 
 
 def run_sequence(runs: DataFrame, extract: DataFrame) -> DataFrame:
@@ -30,10 +40,10 @@ def run_sequence(runs: DataFrame, extract: DataFrame) -> DataFrame:
     return ok.select("extract_id", "as_of", F.row_number().over(order).alias("seq"))
 
 
-def per_run_states(extract: DataFrame, seq: DataFrame) -> DataFrame:
+def per_run_states(extract: DataFrame, seq: DataFrame, hint=None) -> DataFrame:
     """One row per run and normalized key: ``ID, extract_id, seq, as_of, state,
     modified``, where ``state`` is the normalized status."""
-    keyed = extract.join(F.broadcast(seq), "extract_id", "inner").withColumn("ID", normalize_id("ID"))
+    keyed = extract.join((hint or _hint(seq))(seq), "extract_id", "inner").withColumn("ID", normalize_id("ID"))
     best = keep_greatest(
         keyed,
         ["ID", "extract_id"],
@@ -58,7 +68,8 @@ def change_history(extract: DataFrame, runs: DataFrame) -> DataFrame:
     the next run in which the key is absent or changed, null at the last run.
     """
     seq = run_sequence(runs, extract)
-    states = per_run_states(extract, seq)
+    hint = _hint(seq)
+    states = per_run_states(extract, seq, hint)
     w = Window.partitionBy("ID").orderBy("seq")
     prev_seq = F.lag("seq").over(w)
     prev_state = F.lag("state").over(w)
@@ -68,7 +79,7 @@ def change_history(extract: DataFrame, runs: DataFrame) -> DataFrame:
         F.min(F.struct("seq", "as_of", "state")).alias("_first"), F.max("seq").alias("_last")
     )
     ends = seq.select((F.col("seq") - 1).alias("_last"), F.col("as_of").alias("valid_to"))
-    return versions.join(F.broadcast(ends), "_last", "left").select(
+    return versions.join(hint(ends), "_last", "left").select(
         "ID",
         F.col("_first.as_of").alias("valid_from"),
         "valid_to",
@@ -76,9 +87,10 @@ def change_history(extract: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(extract: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _neighbours(extract: DataFrame, runs: DataFrame):
     seq = run_sequence(runs, extract)
-    states = per_run_states(extract, seq)
+    hint = _hint(seq)
+    states = per_run_states(extract, seq, hint)
     w = Window.partitionBy("ID").orderBy("seq")
     with_next = states.withColumns(
         {
@@ -88,13 +100,13 @@ def _neighbours(extract: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFra
             "_prev_seq": F.lag("seq").over(w),
         }
     )
-    return seq, with_next
+    return seq, with_next, hint
 
 
 def run_changes(extract: DataFrame, runs: DataFrame) -> DataFrame:
     """Per pair of consecutive succeeded runs and key: ``new``, ``gone`` or
     ``changed`` (status or modification time differs); unchanged keys give no row."""
-    seq, rows = _neighbours(extract, runs)
+    seq, rows, hint = _neighbours(extract, runs)
     ids = seq.select("seq", "extract_id")
     consecutive = F.col("_next_seq") == F.col("seq") + 1
     changed = consecutive & (
@@ -112,22 +124,22 @@ def run_changes(extract: DataFrame, runs: DataFrame) -> DataFrame:
     new = new & (F.col("_prev_seq").isNull() | (F.col("_prev_seq") < F.col("seq") - 1))
     later = rows.where(new).select("ID", (F.col("seq") - 1).alias("_p"), F.lit("new").alias("kind"))
     pairs = earlier.unionByName(later)
-    prev_ids = F.broadcast(ids.select(F.col("seq").alias("_p"), F.col("extract_id").alias("prev_run")))
-    next_ids = F.broadcast(ids.select((F.col("seq") - 1).alias("_p"), F.col("extract_id").alias("next_run")))
+    prev_ids = hint(ids.select(F.col("seq").alias("_p"), F.col("extract_id").alias("prev_run")))
+    next_ids = hint(ids.select((F.col("seq") - 1).alias("_p"), F.col("extract_id").alias("next_run")))
     return pairs.join(prev_ids, "_p").join(next_ids, "_p").select("prev_run", "next_run", "ID", "kind")
 
 
 def status_transitions(extract: DataFrame, runs: DataFrame) -> DataFrame:
     """Per pair of consecutive succeeded runs and (from, to) status: the number of
     keys present in both runs.  Same-status pairs are included."""
-    seq, rows = _neighbours(extract, runs)
+    seq, rows, hint = _neighbours(extract, runs)
     both = rows.where(F.col("_next_seq") == F.col("seq") + 1)
     counts = both.groupBy(F.col("seq").alias("_p"), F.col("state").alias("from_status"), F.col("_next_state").alias("to_status")).agg(
         F.count(F.lit(1)).alias("appointments")
     )
     ids = seq.select("seq", "extract_id")
-    prev_ids = F.broadcast(ids.select(F.col("seq").alias("_p"), F.col("extract_id").alias("prev_run")))
-    next_ids = F.broadcast(ids.select((F.col("seq") - 1).alias("_p"), F.col("extract_id").alias("next_run")))
+    prev_ids = hint(ids.select(F.col("seq").alias("_p"), F.col("extract_id").alias("prev_run")))
+    next_ids = hint(ids.select((F.col("seq") - 1).alias("_p"), F.col("extract_id").alias("next_run")))
     return counts.join(prev_ids, "_p").join(next_ids, "_p").select(
         "prev_run", "next_run", "from_status", "to_status", "appointments"
     )
@@ -146,7 +158,7 @@ def next_runs(runs: DataFrame) -> DataFrame:
 
 def late_arrivals(extract: DataFrame, runs: DataFrame) -> DataFrame:
     """Extract rows that landed at or after the next run's clock."""
-    nxt = F.broadcast(next_runs(runs).where(F.col("next_run").isNotNull()))
+    nxt = _hint(runs)(next_runs(runs).where(F.col("next_run").isNotNull()))
     return (
         extract.join(nxt, "extract_id", "inner")
         .where(F.col("landed_at") >= F.col("next_as_of"))
@@ -156,7 +168,7 @@ def late_arrivals(extract: DataFrame, runs: DataFrame) -> DataFrame:
 
 def failed_run_rows(extract: DataFrame, runs: DataFrame) -> DataFrame:
     """Rows of failed runs, counted per run and slice: the quarantine report."""
-    bad = F.broadcast(runs.where(F.col("status") == preset.FAILED).select("extract_id"))
+    bad = _hint(runs)(runs.where(F.col("status") == preset.FAILED).select("extract_id"))
     return extract.join(bad, "extract_id", "left_semi").groupBy("extract_id", "slice_start").agg(
         F.count(F.lit(1)).alias("rows")
     )
