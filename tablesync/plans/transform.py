@@ -21,6 +21,9 @@ from tablesync.operators.cleaning import present
 from tablesync.operators.lookups import lookup_done, lookup_service
 from tablesync.schema import SOURCE_FIELDS
 
+# Columns describing how a row landed rather than the record itself.
+LANDING_COLUMNS = ["slice_start", "landed_at"]
+
 
 def clean_text(df: DataFrame) -> DataFrame:
     """Strip marks, trim, normalize the status, title-case and parse the dates, in
@@ -64,13 +67,15 @@ def transform_all(
 ) -> DataFrame:
     """Clean and derive extract rows.  ``services`` and ``catalog`` are the loaded
     lookups (plain or size-checked).  With ``distinct`` exact repeats after cleaning
-    collapse; afterwards empty text becomes null, and rows without a key drop."""
+    collapse; the landing metadata (``slice_start``, ``landed_at``) is dropped first,
+    since it differs for every landed copy of a record.  Afterwards empty text
+    becomes null, and rows without a key drop."""
     df = clean_text(extract)
     df = lookup_service(df, services)
     df = lookup_done(df, catalog)
     df = derive_calendar(df)
     if distinct:
-        df = df.distinct()
+        df = df.drop(*LANDING_COLUMNS).distinct()
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     exprs = {c: blank_to_null(c) for c in text}
     exprs["ID"] = normalize_id("ID")
