@@ -128,3 +128,17 @@ def test_converters_apply_types_and_functions_and_name_failures(spark):
     assert (out.Done, out.Time, out.StartDate, out.Name) == (10, 1.5, dt.datetime(2026, 3, 5), "a")
     with pytest.raises(ValueError, match="Name"):
         convert_columns(df, {"Name": lambda c: F.col("no_such_column")})
+
+
+def test_converters_accept_a_pandas_udf(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    from tablesync.operators.cleaning import convert_columns
+
+    @pandas_udf("string")
+    def shout(s: pd.Series) -> pd.Series:
+        return s.str.upper()
+
+    df = spark.createDataFrame([("a",), (None,)], "Name string")
+    assert [r.Name for r in convert_columns(df, {"Name": shout}).collect()] == ["A", None]
