@@ -165,3 +165,15 @@ def test_late_rows_replay_to_the_batch_result(spark, t, lk):
     assert spark.read.parquet(job.progress_path).select("generation").distinct().count() >= 2
     assert rows(s_warehouse, EXPORT_COLUMNS) == rows(warehouse, EXPORT_COLUMNS)
     assert rows(s_ledger, EXPORT_COLUMNS) == rows(ledger, EXPORT_COLUMNS)
+
+
+def test_initial_load_marks_every_key_new_and_then_settles(spark, t, lk):
+    result = sync.initial_load(spark, t.raw("appointment_extract"), t.extract_runs, lk)
+    delta = spark.read.parquet(result.delta_path)
+    assert {r.change for r in delta.select("change").distinct().collect()} == {"new"}
+    ledger = spark.read.parquet(result.ledger_path)
+    assert ledger.count() == ledger.select("ID").distinct().count() == delta.count()
+    assert spark.read.parquet(result.warehouse_path).count() == delta.count()
+    rows_of_run = t.appointment_extract.where(F.col("extract_id") == result.run.extract_id)
+    again = snapshot.detect_delta(snapshot.reconcile_snapshot(rows_of_run, ledger, result.run, lk))
+    assert again.count() == 0
