@@ -79,6 +79,14 @@ def frame(dim: DataFrame | Checked) -> DataFrame:
     return dim.df if isinstance(dim, Checked) else dim
 
 
+def _replace(joined: DataFrame, columns: list[str], new: dict) -> DataFrame:
+    """The original ``columns`` of a joined frame, some replaced, new ones appended,
+    in one projection."""
+    out = [new[c].alias(c) if c in new else F.col(c) for c in columns]
+    out += [v.alias(k) for k, v in new.items() if k not in columns]
+    return joined.select(*out)
+
+
 def load_service_lookup(master: DataFrame) -> DataFrame:
     """Reason to service: empty text as null, null reasons dropped, whole-row
     repeats counted once, the greatest ``_ord`` winning per exact reason."""
@@ -135,14 +143,14 @@ def lookup_service(df: DataFrame, services: "DataFrame | Checked", reason: str =
     dim = bounded(services).select(F.col("AppointmentReason1").alias("_reason"), F.col("Service").alias("_service"))
     joined = df.join(dim, F.col(reason) == F.col("_reason"), "left")
     existing = F.col("Service") if "Service" in df.columns else F.lit(None).cast("string")
-    return joined.withColumn("Service", F.coalesce(F.col("_service"), existing)).drop("_reason", "_service")
+    return _replace(joined, df.columns, {"Service": F.coalesce(F.col("_service"), existing)})
 
 
 def lookup_done(df: DataFrame, catalog: "DataFrame | Checked", status: str = "ConfirmationStatus") -> DataFrame:
     """Map the status to the done flag by exact match; unknown or null gives 0."""
     dim = bounded(catalog).select(F.col("ConfirmationStatus").alias("_status"), F.col("Done").alias("_done"))
     joined = df.join(dim, F.col(status) == F.col("_status"), "left")
-    return joined.withColumn("Done", F.coalesce(F.col("_done"), F.lit(0)).cast("int")).drop("_status", "_done")
+    return _replace(joined, df.columns, {"Done": F.coalesce(F.col("_done"), F.lit(0)).cast("int")})
 
 
 def patient_number(c: str = "PatientID", whole_only: bool = True):
@@ -206,8 +214,7 @@ def fill_case_name(df: DataFrame, patients: DataFrame | None, only_missing: bool
         F.col("PrimaryInsurancePolicyCompanyName").alias("_insurer"),
     )
     joined = facts.join(dim, ["_kf", "_kv"], "left")
-    named = case_name_rules(name, F.col("_insurer"), scenario)
-    return joined.withColumn("PatientCaseName", named).drop("_kf", "_kv", "_insurer")
+    return _replace(joined, df.columns, {"PatientCaseName": case_name_rules(name, F.col("_insurer"), scenario)})
 
 
 def lookup_case_id(df: DataFrame, insurers: "DataFrame | Checked") -> DataFrame:
@@ -215,4 +222,4 @@ def lookup_case_id(df: DataFrame, insurers: "DataFrame | Checked") -> DataFrame:
     identifier); a miss or a null name gives null, overwriting any earlier value."""
     dim = bounded(insurers).select(F.col("CaseName").alias("_case"), F.col("InsuranceID").alias("_iid"))
     joined = df.join(dim, F.col("PatientCaseName") == F.col("_case"), "left")
-    return joined.withColumn("CaseNameID", normalize_id("_iid")).drop("_case", "_iid")
+    return _replace(joined, df.columns, {"CaseNameID": normalize_id("_iid")})
