@@ -10,6 +10,7 @@ to new folders, never over a table the plan is reading.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -112,13 +113,18 @@ def sync_run(
     allow_empty_extract: bool = False,
     stop_after_merge: bool = False,
     out_dir: str | None = None,
+    warehouse_table: str | None = None,
 ) -> SyncResult:
     """Reconcile the run's complete extract with the ledger, write the delta to
     staging, merge it into the warehouse, then upsert the ledger.
 
     ``ledger`` is the all-text ledger with ``_ord``; ``warehouse`` the typed target.
     Returns the new locations; with ``stop_after_merge`` the ledger is left as it
-    was, as after a crash between the two writes.
+    was, as after a crash between the two writes.  With ``warehouse_table`` (a
+    month-partitioned catalog table, see :func:`create_month_partitioned`) the
+    warehouse is merged in place, rewriting only the start months the delta
+    touches, instead of being written whole to a new folder; ``warehouse`` is
+    then ignored.
     """
     run = run or resolve_run(runs, extract)
     if not run.succeeded:
@@ -137,15 +143,23 @@ def sync_run(
 
     namespace = "sync_" + out.rsplit("-", 1)[-1]
     create_namespace(spark, namespace, f"{out}/catalog")
-    merged = publish_warehouse(delta, warehouse, run, f"{namespace}.staging", days_back)
-    warehouse_path = f"{out}/warehouse"
     merge_counts = Observation("merge")
-    observed = merged.observe(
-        merge_counts,
-        F.count_if(F.col("_action") == "update").alias("warehouse_updates"),
-        F.count_if(F.col("_action") == "insert").alias("warehouse_inserts"),
-    )
-    to_warehouse_types(observed).write.mode("errorifexists").parquet(warehouse_path)
+    if warehouse_table is not None:
+        from tablesync.sinks.tables import write_table
+
+        recent = reconcile.filter_recent(delta.select(*EXPORT_COLUMNS), run, days_back)
+        staged = write_table(to_warehouse_types(recent), f"{namespace}.staging", mode="replace")
+        merge_into_month_partitions(spark, staged, warehouse_table, f"{out}/merge_staging", merge_counts)
+        warehouse_path = spark.sql(f"DESCRIBE TABLE EXTENDED {warehouse_table}").where("col_name = 'Location'").first().data_type
+    else:
+        merged = publish_warehouse(delta, warehouse, run, f"{namespace}.staging", days_back)
+        warehouse_path = f"{out}/warehouse"
+        observed = merged.observe(
+            merge_counts,
+            F.count_if(F.col("_action") == "update").alias("warehouse_updates"),
+            F.count_if(F.col("_action") == "insert").alias("warehouse_inserts"),
+        )
+        to_warehouse_types(observed).write.mode("errorifexists").parquet(warehouse_path)
 
     ledger_path = f"{out}/ledger"
     if stop_after_merge:
@@ -172,7 +186,7 @@ def sync_run(
             spark.createDataFrame(sorted(merge_counts.get.items()), "metric string, value long"),
         ],
     ).withColumn("extract_id", F.lit(run.extract_id))
-    return SyncResult(run, ledger_path, f"{out}/warehouse", delta_path, metrics)
+    return SyncResult(run, ledger_path, warehouse_path, delta_path, metrics)
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
@@ -205,3 +219,77 @@ def initial_load(spark: SparkSession, extract: DataFrame, runs: DataFrame, looku
     return sync_run(
         spark, extract, runs, empty_ledger(spark), empty_warehouse(spark), lookups, run=run, days_back=None, out_dir=out_dir
     )
+
+
+# Partition column of a month-partitioned warehouse: the first day of the start
+# month.  Changes cluster in the run window, so a delta touches few months.
+MONTH_PARTITION = "start_month"
+
+
+def start_month(df: DataFrame) -> DataFrame:
+    """Add the month partition column derived from ``StartDate``."""
+    return df.withColumn(MONTH_PARTITION, F.trunc(F.to_date("StartDate"), "month"))
+
+
+def create_month_partitioned(spark: SparkSession, warehouse: DataFrame, table: str) -> DataFrame:
+    """Create catalog table ``table`` from typed warehouse rows, partitioned by
+    start month.  The namespace must exist."""
+    from tablesync.sinks.tables import check_destination
+
+    check_destination(spark, table)
+    start_month(warehouse).write.mode("errorifexists").format("parquet").partitionBy(MONTH_PARTITION).saveAsTable(table)
+    return spark.table(table)
+
+
+def merge_into_month_partitions(
+    spark: SparkSession, source: DataFrame, table: str, staging_path: str, observation: Observation | None = None
+) -> list:
+    """Merge one-row-per-ID ``source`` into the month-partitioned catalog ``table``,
+    rewriting only the months the merge can change.
+
+    A month is touched when a source row starts in it or when a target row with a
+    source key does (the row may move to another month).  The touched months are
+    few and bounded by the calendar, so their list reaches the driver and prunes
+    the target scan.  The merged rows of those months are written to
+    ``staging_path`` first, because a table cannot be overwritten from a plan that
+    reads it; then ``INSERT OVERWRITE`` with dynamic partitions replaces exactly
+    those months.  Returns the months rewritten.
+    """
+    target = spark.table(table)
+    keys = source.select("ID").distinct()
+    months = (
+        start_month(source)
+        .select(MONTH_PARTITION)
+        .unionByName(target.join(keys, "ID", "left_semi").select(MONTH_PARTITION))
+        .distinct()
+        .collect()
+    )
+    touched = [r[MONTH_PARTITION] for r in months]
+    if not touched:
+        return []
+    in_touched = F.col(MONTH_PARTITION).isin([m for m in touched if m is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(MONTH_PARTITION).isNull()
+    part = target.where(in_touched).drop(MONTH_PARTITION)
+    part = part.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
+    src = source.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
+    merged = merge.merge_changed(src, part, with_action=True)
+    if observation is not None:
+        merged = merged.observe(
+            observation,
+            F.count_if(F.col("_action") == "update").alias("warehouse_updates"),
+            F.count_if(F.col("_action") == "insert").alias("warehouse_inserts"),
+        )
+    start_month(to_warehouse_types(merged)).write.mode("errorifexists").parquet(staging_path)
+    staged = f"staged_{uuid.uuid4().hex[:12]}"
+    spark.read.parquet(staging_path).createOrReplaceTempView(staged)
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {cols} FROM {staged}")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.catalog.dropTempView(staged)
+    spark.catalog.refreshTable(table)
+    return touched

@@ -177,3 +177,20 @@ def test_initial_load_marks_every_key_new_and_then_settles(spark, t, lk):
     rows_of_run = t.appointment_extract.where(F.col("extract_id") == result.run.extract_id)
     again = snapshot.detect_delta(snapshot.reconcile_snapshot(rows_of_run, ledger, result.run, lk))
     assert again.count() == 0
+
+
+def test_sync_into_month_partitioned_warehouse_matches_folder_sync(spark, t, lk, first):
+    import uuid
+
+    from tablesync.sinks import tables as sinks
+
+    location = shared_dir(spark, "test-month-sync")
+    ns = "ms_" + uuid.uuid4().hex[:8]
+    sinks.create_namespace(spark, ns, location)
+    table = f"{ns}.warehouse"
+    sync.create_month_partitioned(spark, t.warehouse_target, table)
+    res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, None, lk, run=first.run, warehouse_table=table)
+    assert rows(spark.table(table), EXPORT_COLUMNS) == rows(spark.read.parquet(first.warehouse_path), EXPORT_COLUMNS)
+    m = {r.metric: r.value for r in res.metrics.collect()}
+    f = {r.metric: r.value for r in first.metrics.collect()}
+    assert (m["warehouse_updates"], m["warehouse_inserts"]) == (f["warehouse_updates"], f["warehouse_inserts"])

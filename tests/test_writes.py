@@ -136,3 +136,30 @@ def test_export_never_removes_a_folder_it_did_not_write(spark):
     sinks.export_text_files(df, mine)
     sinks.export_text_files(df.union(df), mine, replace=True)
     assert sinks.read_text_files(spark, mine, df.columns).count() == 2
+
+
+def test_month_partitioned_merge_equals_full_merge(spark, small):
+    from tablesync.plans import sync
+    from tablesync.schema import EXPORT_COLUMNS
+    from tablesync.sources.ledger import scan_ledger
+    from tablesync.sources.tables import Tables
+
+    t = Tables(spark, small)
+    source = merge.latest_source_rows(scan_ledger(t.appointment_ledger)).drop("_ord")
+    # Keep rows starting in the forward window, as a delta would: few months are touched.
+    source = source.where(F.col("StartDate") >= F.lit(dt.datetime(2026, 4, 1)))
+    target = t.warehouse_target
+    full = sync.to_warehouse_types(
+        merge.merge_changed(source, target.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ["CreatedDate", "LastModifiedDate", "StartDate", "EndDate"]}))
+    )
+    location = shared_dir(spark, "test-months")
+    ns = "m_" + uuid.uuid4().hex[:8]
+    sinks.create_namespace(spark, ns, location)
+    table = f"{ns}.warehouse"
+    sync.create_month_partitioned(spark, target, table)
+    all_months = spark.table(table).select("start_month").distinct().count()
+    touched = sync.merge_into_month_partitions(spark, source, table, f"{location}/staging")
+    assert 0 < len(touched) < all_months
+    got = sorted(map(tuple, spark.table(table).select(*EXPORT_COLUMNS).collect()), key=str)
+    want = sorted(map(tuple, full.select(*EXPORT_COLUMNS).collect()), key=str)
+    assert got == want
