@@ -21,8 +21,10 @@ from tablesync.operators.lookups import check_size
 
 
 def _hint(small_table: DataFrame):
-    """Broadcast hint for tables derived from ``small_table`` when a bounded row
-    count proves it small; otherwise leave the join to the planner."""
+    """Broadcast hint for tables derived from ``small_table`` (never larger than
+    it) when a bounded row count proves it small; otherwise leave the join to the
+    planner.  The runs table is checked, not the run sequence, because the
+    sequence also reads the extract to find landed runs."""
     if check_size(small_table).small:
         return F.broadcast
     return lambda df: df
@@ -43,12 +45,16 @@ def run_sequence(runs: DataFrame, extract: DataFrame) -> DataFrame:
 def per_run_states(extract: DataFrame, seq: DataFrame, hint=None) -> DataFrame:
     """One row per run and normalized key: ``ID, extract_id, seq, as_of, state,
     modified``, where ``state`` is the normalized status."""
-    keyed = extract.join((hint or _hint(seq))(seq), "extract_id", "inner").withColumn("ID", normalize_id("ID"))
+    keyed = (
+        extract.join((hint or _hint(seq))(seq), "extract_id", "inner")
+        .withColumn("ID", normalize_id("ID"))
+        .withColumn("modified", parse_timestamp("LastModifiedDate"))
+    )
     best = keep_greatest(
         keyed,
         ["ID", "extract_id"],
-        [parse_timestamp("LastModifiedDate"), F.col("landed_at"), F.col("ConfirmationStatus")],
-        ["seq", "as_of", "ConfirmationStatus", "LastModifiedDate"],
+        [F.col("modified"), F.col("landed_at"), F.col("ConfirmationStatus")],
+        ["seq", "as_of", "ConfirmationStatus", "modified"],
     )
     return best.select(
         "ID",
@@ -56,7 +62,7 @@ def per_run_states(extract: DataFrame, seq: DataFrame, hint=None) -> DataFrame:
         "seq",
         "as_of",
         normalize_status("ConfirmationStatus").alias("state"),
-        parse_timestamp("LastModifiedDate").alias("modified"),
+        "modified",
     )
 
 
@@ -68,7 +74,7 @@ def change_history(extract: DataFrame, runs: DataFrame) -> DataFrame:
     the next run in which the key is absent or changed, null at the last run.
     """
     seq = run_sequence(runs, extract)
-    hint = _hint(seq)
+    hint = _hint(runs)
     states = per_run_states(extract, seq, hint)
     w = Window.partitionBy("ID").orderBy("seq")
     prev_seq = F.lag("seq").over(w)
@@ -89,7 +95,7 @@ def change_history(extract: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _neighbours(extract: DataFrame, runs: DataFrame):
     seq = run_sequence(runs, extract)
-    hint = _hint(seq)
+    hint = _hint(runs)
     states = per_run_states(extract, seq, hint)
     w = Window.partitionBy("ID").orderBy("seq")
     with_next = states.withColumns(
