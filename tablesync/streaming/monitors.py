@@ -45,25 +45,32 @@ def status_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_to_table(
-    aggregate: DataFrame,
-    result_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> str:
-    """Run a streaming aggregate in complete mode, replacing ``result_path`` with
-    the full result after every micro-batch; returns ``result_path``.  The caller
-    passes a folder this run owns (see :func:`stream_aggregate`), since each batch
-    replaces the previous batch's result there."""
+INDEX_SCHEMA = "batch_id long, path string"
+
+
+def run_to_table(aggregate: DataFrame, out_dir: str, available_now: bool = True) -> str:
+    """Run a streaming aggregate in complete mode and return the folder holding the
+    latest complete result.
+
+    State lives in ``out_dir/checkpoint``.  Each micro-batch writes the complete
+    aggregate to a new folder and records it in a small index keyed by batch id;
+    batch ids continue across restarts, so the greatest id is the latest result,
+    also after a restart that finds nothing new.  No folder is ever overwritten.
+    """
+    spark = aggregate.sparkSession
+    index = f"{out_dir}/results-index"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        path = f"{out_dir}/result-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        batch.write.mode("errorifexists").parquet(path)
+        spark.createDataFrame([(batch_id, path)], INDEX_SCHEMA).write.mode("append").parquet(index)
 
-    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = writer.foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    query.awaitTermination()
-    return result_path
+    writer.start().awaitTermination()
+    latest = spark.read.schema(INDEX_SCHEMA).parquet(index).orderBy(F.col("batch_id").desc()).first()
+    return latest.path
 
 
 def stream_aggregate(
@@ -73,14 +80,9 @@ def stream_aggregate(
     build: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream ``landed_path`` through ``build`` and return the final result."""
-    # The checkpoint carries the state across restarts; the result folder is new
-    # for every run, because a restart re-emits the complete aggregate.
-    result = run_to_table(
-        build(landed_stream(spark, landed_path, max_files_per_trigger)),
-        f"{out_dir}/result-{uuid.uuid4().hex[:12]}",
-        f"{out_dir}/checkpoint",
-    )
+    """Stream ``landed_path`` through ``build`` and return the latest result.  A
+    rerun with the same ``out_dir`` resumes from its checkpoint."""
+    result = run_to_table(build(landed_stream(spark, landed_path, max_files_per_trigger)), out_dir)
     return spark.read.parquet(result)
 
 

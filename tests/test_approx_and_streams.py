@@ -53,3 +53,21 @@ def test_quality_stream_equals_batch(spark, sf001):
     streamed = sorted(tuple(r) for r in jobs.extract_quality_stream(spark, sf001).collect())
     batch = sorted(tuple(r) for r in extract_quality(Tables(spark, sf001).appointment_extract).collect())
     assert streamed == batch
+
+
+def test_stream_restart_neither_loses_nor_double_counts(spark, small):
+    from tablesync.config import shared_dir
+    from tablesync.streaming import monitors
+
+    ex = Tables(spark, small).raw("appointment_extract")
+    landed = shared_dir(spark, "test-restart-landed")
+    out = shared_dir(spark, "test-restart-state")
+    ex.where("extract_id <= 2").coalesce(1).write.parquet(landed, mode="append")
+    first = {(r.extract_id, r.ConfirmationStatus): r.rows for r in monitors.status_stream_counts(spark, landed, out).collect()}
+    assert {k[0] for k in first} <= {1, 2}
+    again = {(r.extract_id, r.ConfirmationStatus): r.rows for r in monitors.status_stream_counts(spark, landed, out).collect()}
+    assert again == first
+    ex.where("extract_id > 2").coalesce(1).write.parquet(landed, mode="append")
+    final = {(r.extract_id, r.ConfirmationStatus): r.rows for r in monitors.status_stream_counts(spark, landed, out).collect()}
+    batch = {(r.extract_id, r.ConfirmationStatus): r.rows for r in status_counts(ex).collect()}
+    assert final == batch
