@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import quality_rules, secret_scan, shards
+from tablesync.llm import near_duplicates, quality_rules, secret_scan, shards
 from tablesync.llm.bpe import Codec
 from tablesync.llm.tables import read
 
@@ -63,3 +63,8 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge(docs, read(spark, tables_dir, "labels"))
     counts = (f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     return judged.select("doc_id", *counts, quality_rules.base_failed(F.col("counts")).alias("base_failed"), "kept")
+
+
+def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, named by its smallest doc_id."""
+    return near_duplicates.find_classes(read(spark, tables_dir, "documents")).select("doc_id", "class_id")
