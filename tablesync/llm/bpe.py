@@ -194,17 +194,13 @@ class Vocabulary:
         total = np.concatenate([[0], *counts]).cumsum().astype(np.int32)
         return pa.ListArray.from_arrays(total, np.concatenate([np.zeros(0, np.int32), *ids]))
 
+    def decode_one(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        return self.bytes[ragged(self.ends[ids] - sizes, sizes)].tobytes()
+
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null stays null."""
-        out = []
-        for ids in lists:
-            if not ids.is_valid:
-                out.append(None)
-                continue
-            ids = ids.values.to_numpy()
-            sizes = self.sizes[ids]
-            out.append(self.bytes[ragged(self.ends[ids] - sizes, sizes)].tobytes())
-        return pa.array(out, pa.binary())
+        return pa.array([self.decode_one(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.binary())
 
 
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -226,13 +222,18 @@ class Codec:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             ranks = spark.sparkContext.broadcast(file.read())
 
+        def vocabulary() -> Vocabulary:
+            return _vocabulary(ranks.value)
+
+        self.vocabulary = vocabulary  # for use in tasks
+
         @F.arrow_udf(ArrayType(IntegerType()))
         def encoded(texts: pa.Array) -> pa.Array:
-            return _vocabulary(ranks.value).encode(texts)
+            return vocabulary().encode(texts)
 
         @F.arrow_udf(BinaryType())
         def decoded(ids: pa.Array) -> pa.Array:
-            return _vocabulary(ranks.value).decode(ids)
+            return vocabulary().decode(ids)
 
         # Spark computes a nondeterministic column once, however often it is used.
         self._encode, self._decode = encoded.asNondeterministic(), decoded

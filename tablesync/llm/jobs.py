@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import near_duplicates, quality_rules, secret_scan, shards
+from tablesync.llm import chat_format, contamination, near_duplicates, quality_rules, secret_scan, shards, web_archives
 from tablesync.llm.bpe import Codec
 from tablesync.llm.tables import read
 
@@ -68,3 +68,32 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, named by its smallest doc_id."""
     return near_duplicates.find_classes(read(spark, tables_dir, "documents")).select("doc_id", "class_id")
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edits and place."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = contamination.find_leaks(docs, read(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), "leak.edits", "leak.start", "leak.end")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written archives describes it."""
+    records = web_archives.deduplicated(read(spark, tables_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training and read back, as counts and digests."""
+    codec = Codec(turns.sparkSession)
+    found = chat_format.read_conversations(chat_format.format_conversations(turns, codec), codec)
+    whole = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    learned = F.concat_ws("", "learned")
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(whole, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("string").cast("long").alias("formatted_chars"),
+    )
