@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import chat_format, contamination, near_duplicates, quality_rules, secret_scan, shards, web_archives
+from tablesync.llm import chat_format, contamination, near_duplicates, quality_rules, secret_scan, shards, token_files, web_archives
 from tablesync.llm.bpe import Codec
 from tablesync.llm.tables import read
 
@@ -97,3 +97,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.length("string").cast("long").alias("formatted_chars"),
     )
+
+
+def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read from newly written files."""
+    return token_files.read_files(token_files.write_files(read(spark, tables_dir, "documents")))
