@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import chat_format, contamination, near_duplicates, quality_rules, secret_scan, shards, token_files, web_archives
+from tablesync.llm import chat_format, contamination, main_text, near_duplicates, quality_rules, secret_scan, shards, token_files, web_archives
 from tablesync.llm.bpe import Codec
 from tablesync.llm.tables import read
 
@@ -102,3 +102,9 @@ def format_chats(turns: DataFrame) -> DataFrame:
 def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, read from newly written files."""
     return token_files.read_files(token_files.write_files(read(spark, tables_dir, "documents")))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extract_text(read(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
