@@ -6,6 +6,7 @@ record; the others become revisit records that name it and carry headers only.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ def _headers(**fields: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
-    """Write one record for each page, in files of at most 2,000 records.
+    """Write one record for each page, in gzip files of at most 2,000 records.
 
     The response of a payload is the page with the smallest key, null keys last.  Null html is
     an empty payload, a null url an empty one.  Line breaks in a url are percent-encoded.
@@ -64,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         Content_Length=F.octet_length(payload).cast("string"),
     )
     records = rows.select(F.concat(head, F.lit("\r\n\r\n"), payload).alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    records.write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def _records(content: bytes) -> Iterator[tuple]:
@@ -91,7 +92,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         types = [kinds[field.split()[1]] for field in RECORD.split(", ")]
         for batch in batches:
             for content in batch.column(0):
-                columns = list(zip(*_records(content.as_py()), strict=True)) or [()] * len(names)
+                columns = list(zip(*_records(gzip.decompress(content.as_py())), strict=True)) or [()] * len(names)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
