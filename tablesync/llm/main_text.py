@@ -173,7 +173,10 @@ def fit_classifier(pages: DataFrame, text: str = "html") -> BoostedTrees:
     """Fit on at most 400 pages of up to 20,000 characters that mark their article."""
     source = F.col(quoted(text))
     marked = pages.where(source.rlike(r"(?s)<(article|main)\b.*</(article|main)>") & (F.length(source) <= SAMPLE_CHARS))
-    sample = marked.select(source.alias("html")).orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect()
+    # Only hashes are ordered, so tasks don't all send pages to the driver.
+    order = F.xxhash64(source)
+    last = marked.select(order.alias("order")).orderBy("order").limit(SAMPLE_PAGES).agg(F.max("order")).first()[0]
+    sample = marked.where(order <= last).select(source.alias("html")).limit(SAMPLE_PAGES).collect()
     return BoostedTrees(*_examples([row["html"] for row in sample]))
 
 
