@@ -27,7 +27,7 @@ PATTERN = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 NONE = np.int32(2**31 - 1)
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 4_000_000
 LONG = 128  # pieces of more bytes are merged one by one with a heap
 
 
