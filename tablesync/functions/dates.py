@@ -22,7 +22,7 @@ US_TIMESTAMP_FORMATS = {
     "M/d/yyyy H:mm:ss": r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$",
     "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
 }
-_ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]|$)"
+_ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}([T ]\d{1,2}:\d{2}.*)?$"
 
 
 def parse_timestamp(c: ColumnOrName, formats: dict[str, str] | None = None) -> Column:

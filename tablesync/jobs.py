@@ -35,7 +35,7 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def _run(t: Tables) -> run_source.Run:
-    return run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"))
+    return run_source.resolve_run(t.extract_runs, t.appointment_extract)
 
 
 def _run_rows(t: Tables, run: run_source.Run) -> DataFrame:
@@ -353,9 +353,8 @@ def finalize_export(spark, tables_dir):
     done and hours recomputed, rows already Deleted zeroed, case names and ids
     filled, identifiers normalized."""
     t = _t(spark, tables_dir)
-    run = _run(t)
     lk = _lookups(t)
-    led = snapshot.ledger_side(t.appointment_ledger, run)
+    led = snapshot.ledger_side(t.appointment_ledger, None)
     rows = led.withColumns({"in_extract": F.lit(True), "in_ledger": F.lit(True)})
     return snapshot.finalize_export(rows, lk).select(*EXPORT_COLUMNS)
 
@@ -449,8 +448,8 @@ def date_slices(spark, tables_dir):
 def extract_sliced(spark, tables_dir):
     """The run's extract read slice by slice; a failed run fails the read."""
     t = _t(spark, tables_dir)
-    run = run_source.resolve_run(t.extract_runs, t.raw("appointment_extract"), latest_by="extract_id")
-    return sync.read_run_by_slices(t.raw("appointment_extract"), t.extract_runs, run)
+    run = run_source.resolve_run(t.extract_runs, t.appointment_extract, latest_by="extract_id")
+    return sync.read_run(t.appointment_extract, run)
 
 
 def flatten_response(spark, tables_dir):
@@ -493,7 +492,7 @@ def export_table(spark, tables_dir):
     it with the warehouse rows, as a scheduled export replaces its previous file."""
     t = _t(spark, tables_dir)
     out = shared_dir(spark, "export")
-    sinks.export_text_files(t.raw("appointment_ledger").select(*EXPORT_COLUMNS), out)
+    sinks.export_text_files(t.appointment_ledger.select(*EXPORT_COLUMNS), out)
     sinks.export_text_files(_export_rows(t), out, replace=True)
     back = sinks.read_text_files(spark, out, EXPORT_COLUMNS)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS])
@@ -508,7 +507,7 @@ def upsert_rows(spark, tables_dir):
     namespace = "ledger_" + location.rsplit("-", 1)[-1]
     sinks.create_namespace(spark, namespace, location)
     table = f"{namespace}.appointment_ledger"
-    sinks.write_table(t.raw("appointment_ledger"), table, mode="fail")
+    sinks.write_table(t.appointment_ledger, table, mode="fail")
     new_ledger = merge.upsert_rows(spark.table(table), _export_rows(t))
     return sinks.replace_table_data(new_ledger, table, f"{location}/v2").select("_ord", *EXPORT_COLUMNS)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.functions.dates import duration_hours, parse_timestamp, week_range_label
+from tablesync.functions.dates import parse_timestamp, week_range_label
 from tablesync.functions.numbers import coerce_number
 from tablesync.functions.text import trim
 
@@ -32,7 +32,7 @@ def approx_distinct_patients_by_week(extract: DataFrame, rsd: float = DISTINCT_R
 def approx_duration_quantiles(warehouse: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th percentile of scheduled minutes per trimmed location, with
     the exact row count."""
-    minutes = duration_hours("StartDate", "EndDate") * F.lit(60.0)
+    minutes = F.timestamp_diff("MICROSECOND", F.col("StartDate"), F.col("EndDate")) / F.lit(6e7)
     rows = warehouse.where(F.col("StartDate").isNotNull() & F.col("EndDate").isNotNull()).select(
         trim("ServiceLocationName").alias("location"), minutes.alias("_m")
     )

@@ -154,12 +154,9 @@ def status_transitions(extract: DataFrame, runs: DataFrame) -> DataFrame:
 def next_runs(runs: DataFrame) -> DataFrame:
     """Each run with the id and clock of the run that follows it (failed or not).
     A window over the runs table only."""
-    w = Window.orderBy("as_of", "extract_id")
-    return runs.select(
-        "extract_id",
-        F.lead("extract_id").over(w).alias("next_run"),
-        F.lead("as_of").over(w).alias("next_as_of"),
-    )
+    later = Window.orderBy(F.unix_micros(F.col("as_of").cast("timestamp"))).rangeBetween(1, Window.unboundedFollowing)
+    following = F.min(F.struct("as_of", "extract_id")).over(later)
+    return runs.select("extract_id", following["extract_id"].alias("next_run"), following["as_of"].alias("next_as_of"))
 
 
 def late_arrivals(extract: DataFrame, runs: DataFrame) -> DataFrame:

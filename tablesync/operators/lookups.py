@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablesync import preset
 from tablesync.functions.numbers import coerce_number, truncated_int
-from tablesync.functions.text import blank_to_null, normalize_id
+from tablesync.functions.text import blank_to_null, normalize_id, trim
 
 # Dimensions up to this many rows are broadcast.
 BROADCAST_MAX_ROWS = 200_000
@@ -153,15 +153,16 @@ def lookup_done(df: DataFrame, catalog: "DataFrame | Checked", status: str = "Co
     return _replace(joined, df.columns, {"Done": F.coalesce(F.col("_done"), F.lit(0)).cast("int")})
 
 
-def patient_number(c: str = "PatientID", whole_only: bool = True):
-    """A patient reference read as a number; text such as ``x`` gives null and
-    ``'100000007.0'`` reads as 100000007.  With ``whole_only`` a fractional value
-    gives null, otherwise it is rounded toward zero."""
-    n = coerce_number(c)
-    ok = F.abs(n) < F.lit(9.2e18)
-    if whole_only:
-        ok = ok & (n == F.floor(n))
-    return F.when(ok, n.cast("long"))
+def patient_value(c: str = "PatientID"):
+    """A patient reference as an exact decimal; text such as ``x`` gives null."""
+    return F.when(coerce_number(c).isNotNull(), trim(c).try_cast("decimal(38,9)"))
+
+
+def patient_number(c: str = "PatientID"):
+    """A patient reference read as a whole number: ``'100000007.0'`` reads as
+    100000007, and a fractional value gives null."""
+    n = patient_value(c)
+    return F.when(n == F.floor(n), n.try_cast("long"))
 
 
 def case_name_rules(name, insurer, scenario):

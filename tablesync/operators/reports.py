@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync import preset
 from tablesync.functions.text import normalize_id
-from tablesync.operators.lookups import patient_number
+from tablesync.operators.lookups import patient_value
 
 
 def weekly_service_hours(warehouse: DataFrame) -> DataFrame:
@@ -47,14 +47,10 @@ def payer_mix_by_month(warehouse: DataFrame) -> DataFrame:
 def orphan_patients(extract: DataFrame, patients: DataFrame) -> DataFrame:
     """Numeric patient references matching no patient record, with row counts.
     Non-whole references count under their value rounded toward zero."""
-    refs = (
-        extract.select(patient_number("PatientID", whole_only=False).alias("patient_id"))
-        .where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    known = patients.select(F.col("ID").alias("patient_id")).where(F.col("patient_id").isNotNull()).distinct()
-    return refs.join(known, "patient_id", "left_anti")
+    refs = extract.groupBy(patient_value("PatientID").alias("value")).agg(F.count(F.lit(1)).alias("rows")).where("value IS NOT NULL")
+    known = patients.select(F.col("ID").cast("decimal(38,9)").alias("value")).where("value IS NOT NULL").distinct()
+    orphans = refs.join(known, "value", "left_anti").select(F.col("value").try_cast("long").alias("patient_id"), "rows")
+    return orphans.where("patient_id IS NOT NULL").groupBy("patient_id").agg(F.sum("rows").alias("rows"))
 
 
 def ledger_duplicate_keys(ledger: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tablesync.functions.render import export_text
 from tablesync.operators import merge, reconcile
 from tablesync.plans import snapshot
 from tablesync.schema import EXPORT_COLUMNS, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
-from tablesync.sources.runs import Run, date_slices, resolve_run
+from tablesync.sources.runs import Run, resolve_run
 
 
 @dataclass
@@ -41,23 +41,13 @@ class RunFailed(RuntimeError):
     """The run did not succeed, so its rows must not reach the ledger."""
 
 
-def read_run_by_slices(extract: DataFrame, runs: DataFrame, run: Run) -> DataFrame:
-    """The run's landed rows, read for its request slices.
-
-    A failed run raises before anything is read.  The run id and the list of slice
-    starts become one pushed-down filter, so the landed table is scanned once and
-    row groups or run folders outside the run are skipped.  The slice list is
-    bounded by the window length over the slice step.
-    """
+def read_run(extract: DataFrame, run: Run) -> DataFrame:
+    """All landed rows of the run, whatever slice they name.  A failed run raises
+    before anything is read.  The run id is a pushed-down filter, so row groups or
+    run folders of other runs are skipped."""
     if not run.succeeded:
         raise RunFailed(f"run {run.extract_id} has status {run.status}")
-    slices = [
-        r.s
-        for r in date_slices(runs.where(F.col("extract_id") == F.lit(run.extract_id)))
-        .select(F.date_format("slice_start", "MM/dd/yyyy").alias("s"))
-        .collect()
-    ]
-    return extract.where((F.col("extract_id") == F.lit(run.extract_id)) & F.col("slice_start").isin(slices))
+    return extract.where(F.col("extract_id") == F.lit(run.extract_id))
 
 
 def to_warehouse_types(df: DataFrame) -> DataFrame:
@@ -141,7 +131,7 @@ def sync_run(
 
     from tablesync.sinks.tables import create_namespace
 
-    namespace = "sync_" + out.rsplit("-", 1)[-1]
+    namespace = f"sync_{uuid.uuid4().hex}"
     create_namespace(spark, namespace, f"{out}/catalog")
     merge_counts = Observation("merge")
     if warehouse_table is not None:

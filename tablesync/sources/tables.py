@@ -16,24 +16,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry per-row parsing and text work.
-FACT_TABLES = {"appointment_extract", "appointment_ledger", "warehouse_target"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition a scan that has fewer splits than the cluster has
-    cores, so per-row work before the first shuffle uses every core.
-
-    A table stored as one small file with one row group scans as one task.  A large
-    table already scans as many splits, and is returned unchanged, so no extra
-    shuffle is added at scale.  Counting the splits plans the scan but runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the sync from ``tables_dir`` with its declared schema."""
     prepare_session(spark)
@@ -45,30 +27,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Accessors for the tables in one folder.  Attribute access gives the table
-    ready for per-row work (fact tables spread over the cores, see :func:`spread`);
-    :meth:`raw` gives the plain scan, for metadata-like questions such as which
-    runs have landed."""
+    """The tables in one folder as attributes; each is scanned as it lies."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = prepare_session(spark)
         self.dir = tables_dir
-        self._scans: dict[str, DataFrame] = {}
-        self._spread: dict[str, DataFrame] = {}
-
-    def raw(self, name: str) -> DataFrame:
-        if name not in self._scans:
-            self._scans[name] = read_table(self.spark, self.dir, name)
-        return self._scans[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name not in FACT_TABLES:
-            return self.raw(name)
-        if name not in self._spread:
-            self._spread[name] = spread(self.raw(name))
-        return self._spread[name]
+        return read_table(self.spark, self.dir, name)
 
     def extract(self) -> DataFrame:
         return self.appointment_extract

@@ -12,6 +12,8 @@ repeats a run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -133,10 +135,15 @@ class StreamSync:
                 warehouse,
                 self.lookups,
                 run=run,
-                out_dir=f"{self.out}/run-{run.extract_id}-g{generation}",
+                out_dir=f"{self.out}/run-{run.extract_id}-{uuid.uuid4().hex}",
             )
+            # A stream stopped later than this goes on from here; what a stopped run has
+            # written lies in a folder of its own and is left unused.
             chain.append((run.extract_id, result.ledger_path, result.warehouse_path))
-        self._save(chain, generation)
+            self._save(chain, generation)
+            generation += 1
+        if not order[keep:]:
+            self._save(chain, generation)
 
     def run(self, available_now: bool = True) -> tuple[DataFrame, DataFrame]:
         """Process what has landed (or keep running) and return the final

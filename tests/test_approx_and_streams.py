@@ -59,7 +59,7 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, small):
     from tablesync.config import shared_dir
     from tablesync.streaming import monitors
 
-    ex = Tables(spark, small).raw("appointment_extract")
+    ex = Tables(spark, small).appointment_extract
     landed = shared_dir(spark, "test-restart-landed")
     out = shared_dir(spark, "test-restart-state")
     ex.where("extract_id <= 2").coalesce(1).write.parquet(landed, mode="append")

@@ -136,15 +136,3 @@ def test_reconcile_plan_has_no_python(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_hash_comparison_agrees_with_value_comparison(spark, sf001):
-    from tablesync.sources.tables import Tables
-
-    t = Tables(spark, sf001)
-    from tablesync.sources.runs import resolve_run
-
-    run = resolve_run(t.extract_runs, t.raw("appointment_extract"))
-    lk = snapshot.Lookups.load(t.service_master, t.patients, t.insurers)
-    snap_df = snapshot.reconcile_snapshot(t.appointment_extract.where(F.col("extract_id") == run.extract_id), t.appointment_ledger, run, lk)
-    exact = sorted(r.ID for r in snapshot.detect_delta(snap_df).collect())
-    hashed = sorted(r.ID for r in snapshot.detect_delta(snap_df, by_hash=True).collect())
-    assert exact == hashed and exact

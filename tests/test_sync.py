@@ -59,7 +59,7 @@ def test_failed_run_is_refused(spark, t, lk):
     with pytest.raises(sync.RunFailed):
         sync.sync_run(spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, run=failed)
     with pytest.raises(sync.RunFailed):
-        sync.read_run_by_slices(t.appointment_extract, t.extract_runs, failed)
+        sync.read_run(t.appointment_extract, failed)
 
 
 def test_empty_extract_is_refused(spark, t, lk):
@@ -69,7 +69,7 @@ def test_empty_extract_is_refused(spark, t, lk):
 
 def test_sliced_read_equals_filter(spark, t):
     run = resolve_run(t.extract_runs, t.appointment_extract)
-    sliced = sync.read_run_by_slices(t.appointment_extract, t.extract_runs, run)
+    sliced = sync.read_run(t.appointment_extract, run)
     plain = t.appointment_extract.where(F.col("extract_id") == run.extract_id)
     assert rows(sliced, sliced.columns) == rows(plain, plain.columns)
 
@@ -118,7 +118,7 @@ def test_stream_equals_batch_runs(spark, small, t, lk):
 
 
 def test_delta_does_not_depend_on_partitioning(spark, t, lk):
-    run = resolve_run(t.extract_runs, t.raw("appointment_extract"))
+    run = resolve_run(t.extract_runs, t.appointment_extract)
     rows_of_run = t.appointment_extract.where(F.col("extract_id") == run.extract_id)
     results = []
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -136,18 +136,18 @@ def test_late_rows_replay_to_the_batch_result(spark, t, lk):
     from tablesync.operators.history import next_runs
 
     nxt = next_runs(t.extract_runs)
-    flagged = t.raw("appointment_extract").join(F.broadcast(nxt), "extract_id", "left").withColumn(
+    flagged = t.appointment_extract.join(F.broadcast(nxt), "extract_id", "left").withColumn(
         "_late", F.coalesce(F.col("landed_at") >= F.col("next_as_of"), F.lit(False))
     )
     assert flagged.where("_late").count() > 0
     landed = shared_dir(spark, "test-landed")
-    cols = t.raw("appointment_extract").columns
+    cols = t.appointment_extract.columns
     flagged.where("not _late").select(*cols).coalesce(1).write.parquet(landed, mode="append")
     flagged.where("_late").select(*cols).coalesce(1).write.parquet(landed, mode="append")
 
     ok = (
         t.extract_runs.where("status = 'succeeded'")
-        .join(t.raw("appointment_extract").select("extract_id").distinct(), "extract_id", "left_semi")
+        .join(t.appointment_extract.select("extract_id").distinct(), "extract_id", "left_semi")
         .orderBy("as_of")
         .collect()
     )
@@ -168,7 +168,7 @@ def test_late_rows_replay_to_the_batch_result(spark, t, lk):
 
 
 def test_initial_load_marks_every_key_new_and_then_settles(spark, t, lk):
-    result = sync.initial_load(spark, t.raw("appointment_extract"), t.extract_runs, lk)
+    result = sync.initial_load(spark, t.appointment_extract, t.extract_runs, lk)
     delta = spark.read.parquet(result.delta_path)
     assert {r.change for r in delta.select("change").distinct().collect()} == {"new"}
     ledger = spark.read.parquet(result.ledger_path)
