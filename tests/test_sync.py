@@ -194,3 +194,29 @@ def test_sync_into_month_partitioned_warehouse_matches_folder_sync(spark, t, lk,
     m = {r.metric: r.value for r in res.metrics.collect()}
     f = {r.metric: r.value for r in first.metrics.collect()}
     assert (m["warehouse_updates"], m["warehouse_inserts"]) == (f["warehouse_updates"], f["warehouse_inserts"])
+
+
+def test_stream_goes_on_after_a_stop_in_mid_run(spark, small, t, lk, monkeypatch):
+    from tablesync.streaming import sync_stream
+
+    def stream(name):
+        return StreamSync(spark, table_path(small, "appointment_extract"), t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, name))
+
+    calls = []
+
+    def stops_once(*args, **kwargs):
+        result = sync.sync_run(*args, **kwargs)
+        calls.append(kwargs["run"].extract_id)
+        if len(calls) == 2:
+            raise RuntimeError("stopped after the writes, before they were recorded")
+        return result
+
+    monkeypatch.setattr(sync_stream, "sync_run", stops_once)
+    job = stream("test-stopped")
+    with pytest.raises(Exception, match="stopped after the writes"):
+        job.run()
+    assert [r.extract_id for r in job.chain()] == calls[:1]
+    stopped = job.run()
+    whole = stream("test-whole").run()
+    for found, expected in zip(stopped, whole, strict=True):
+        assert rows(found, EXPORT_COLUMNS) == rows(expected, EXPORT_COLUMNS)
