@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -26,7 +28,6 @@ BLOCK = 1024
 PERCENTILE = 97
 END_ID = 1
 FILE_ROWS = 2_000  # documents in a file at most
-RANGE_ROWS = 10_000  # documents that one task puts in order, about
 CACHED_WORDS = 400_000
 MARK = "\x01"
 
@@ -124,52 +125,47 @@ class WordEncoder:
         return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
 
 
+@lru_cache(maxsize=2)
+def _encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that known words stay known."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer)
+
+
 def write_files(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
     """Encode all texts and write them in ascending order of key, each followed by an end id.
 
     Returns the files: ``range`` and ``part`` give their order, ``keys`` and ``sizes`` their
-    documents, ``start`` the number of ids in all files before.  Null keys come first; equal
-    keys are in any order.  Null text counts as empty.  Ranges of keys come from approximate
-    quantiles; rows of a key that fills several ranges are spread over them.
+    documents, ``start`` the number of ids in all files before.  Null keys come first; rows of
+    equal keys are ordered by a hash of their texts, so any number of them can be spread over
+    ranges.  Null text counts as empty.  Spark deals the ranges, as many as the session has
+    shuffle partitions or fewer where they are small.
     """
     spark = docs.sparkSession
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
         held = spark.sparkContext.broadcast(file.read())
-    low = F.lit(-(2**63)).cast("long")
     docs = docs.select(F.col(quoted(key)).cast("long").alias("key"), F.coalesce(F.col(quoted(text)), F.lit("")).alias("text"))
-    ordered = F.coalesce("key", low)
-    ranges = max(1, docs.count() // RANGE_ROWS)
-    cuts = docs.agg(F.percentile_approx(ordered, [k / ranges for k in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
-    cuts = F.array(*(F.lit(c).cast("long") for c in sorted(cuts)[: ranges - 1])) if ranges > 1 else F.array().cast("array<bigint>")
-    below, upto = F.size(F.filter(cuts, lambda c: c < ordered)), F.size(F.filter(cuts, lambda c: c <= ordered))
-    docs = docs.withColumn("range", below + F.pmod(F.xxhash64("text"), upto - below + 1).cast("int"))
-    encoder: list[WordEncoder] = []
+    docs = docs.withColumn("tie", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if not encoder:
-            encoder.append(WordEncoder(held.value))
-        part = 0
+        part = before = 0
         for batch in batches:
-            ranges = batch.column("range").to_numpy()
-            cuts = np.union1d(np.flatnonzero(np.diff(ranges)) + 1, np.arange(0, len(ranges), FILE_ROWS))
-            for start, end in zip(cuts, np.append(cuts[1:], len(ranges)), strict=True):
-                some = batch.slice(start, end - start)
-                ids, sizes = encoder[0].encode(some.column("text").to_pylist())
-                row = {"range": int(ranges[start]), "part": part, "n": len(ids), "keys": some.column("key").to_pylist(), "sizes": sizes, "file": pack(ids)}
-                yield pa.RecordBatch.from_pylist([row], FILES)
-                part += 1
-
-    placed = docs.repartition(ranges, "range").sortWithinPartitions("range", "key")
-    files = staged(placed.mapInArrow(write, "range int, part long, n long, keys array<bigint>, sizes array<bigint>, file binary"), "token-files")
+            for start in range(0, len(batch), FILE_ROWS):
+                some = batch.slice(start, FILE_ROWS)
+                ids, sizes = _encoder(held.value).encode(some.column("text").to_pylist())
+                columns = [[TaskContext.get().partitionId()], [part], [before], [len(ids)], [some.column("key")], [sizes], [pack(ids)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FILES, strict=True)], schema=FILES)
+                part, before = part + 1, before + len(ids)
+
+    ordered = docs.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie").select("key", "text")
+    files = staged(ordered.mapInArrow(write, "range int, part long, within long, n long, keys array<bigint>, sizes array<bigint>, file binary"), "token-files")
     totals = files.groupBy("range").agg(F.sum("n").alias("total"))
     before = totals.select("range", (F.sum("total").over(W.orderBy("range")) - F.col("total")).alias("before"))
-    within = F.sum("n").over(W.partitionBy("range").orderBy("part")) - F.col("n")
-    starts = files.select("range", "part", within.alias("within"), "n").join(before, "range").select("range", "part", (F.col("before") + F.col("within")).alias("start"))
-    return files.join(starts, ["range", "part"])
+    # One row for each range, that is for each task.
+    return files.join(F.broadcast(before), "range").withColumn("start", F.col("before") + F.col("within")).drop("before", "within")
 
 
-FILES = pa.schema([("range", pa.int32()), ("part", pa.int64()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("file", pa.binary())])
+FILES = pa.schema([("range", pa.int32()), ("part", pa.int64()), ("within", pa.int64()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("file", pa.binary())])
 
 
 def read_files(files: DataFrame) -> DataFrame:
