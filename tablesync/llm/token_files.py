@@ -9,9 +9,11 @@ a Parquet table, so that Spark writes and reads them on any storage.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ PERCENTILE = 97
 END_ID = 1
 FILE_ROWS = 2_000  # documents in a file at most
 CACHED_WORDS = 400_000
-MARK = "\x01"
+SIGNS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of letters
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -79,49 +81,73 @@ def unpack(file: bytes) -> np.ndarray:
 class WordEncoder:
     """Encodes texts with a tokenizer that splits them at white space and keeps none of it.
 
-    Each distinct word is encoded once and remembered; new words go to the tokenizer together,
-    with a mark between them.
+    The tokenizer drops case, and takes letters and signs apart.  So most words are a piece of
+    letters and perhaps one of signs; each distinct piece is encoded once and remembered, as is
+    each word's pair of pieces.  Other words, such as those with digits, are one piece here.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
-        assert len(self.mark) == 1, "the mark must be one token"
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_piece[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.code: dict[bytes, int] = {}
-        self.ids, self.sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        self.words: dict[bytes, int] = {}  # codes of a word's two pieces, in 32 bits each
+        self.pieces: dict[str, int] = {"": 0}
+        self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for pieces that the tokenizer doesn't split; many go to it as one text."""
+        found = self._ids([" ".join(pieces[k : k + 500]) for k in range(0, len(pieces), 500)])
+        flat = np.concatenate([np.zeros(0, np.int32), *(np.array(ids, np.int32) for ids in found)])
+        sizes = np.diff(np.flatnonzero(self.ends_piece[flat]), prepend=-1)
+        return (flat, sizes) if len(sizes) == len(pieces) else self._ids_of_words(pieces)
+
+    def _ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._ids(words)
+        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if MARK.encode() not in w and b"<|" not in w]
-        odd = [w for w in words if MARK.encode() in w or b"<|" in w]
-        lines = [f" {MARK} ".join(w.decode() for w in plain[k : k + 500]) + f" {MARK}" for k in range(0, len(plain), 500)]
-        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-        flat = np.concatenate([np.zeros(0, np.int32), *found])
-        ends = np.flatnonzero(flat == self.mark[0])
-        self.sizes.append(np.diff(ends, prepend=-1) - 1)
-        self.ids.append(flat[flat != self.mark[0]])
-        for e in self.tokenizer.encode_batch_fast([w.decode() for w in odd], add_special_tokens=False):
-            self.ids.append(np.array(e.ids, np.int32))
-            self.sizes.append(np.array([len(e.ids)]))
-        for word in plain + odd:
-            self.code[word] = len(self.code)
-        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
+        pieces, whole, odd = self.pieces, [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(SIGNS)
+            signs = text[len(letters) :]
+            lower = letters if "Σ" in letters else letters.lower()  # its lower case depends on its place
+            if letters.isalpha() and lower.isalpha():
+                for piece in (lower, signs):
+                    if piece not in pieces:
+                        pieces[piece] = len(pieces)
+                        whole.append(piece)
+                self.words[word] = pieces[lower] << 32 | pieces[signs]
+            else:
+                if text not in pieces:
+                    pieces[text] = len(pieces)
+                    odd.append(text)
+                self.words[word] = pieces[text] << 32
+        ids, sizes = (np.concatenate(x) for x in zip(self._ids_of_pieces(whole), self._ids_of_words(odd), strict=True))
+        at = np.fromiter(map(pieces.__getitem__, whole + odd), np.int64, len(sizes))
+        self.starts, self.sizes = (np.concatenate([x, np.zeros(len(at), np.int64)]) for x in (self.starts, self.sizes))
+        self.starts[at], self.sizes[at] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, an end id after each text, and the number of ids of each text."""
-        if len(self.code) > CACHED_WORDS:
+        if len(self.words) > CACHED_WORDS:
             self.forget()
         words = [t.encode().split() for t in texts]
-        flat = [w for text in words for w in text]
-        new = list(dict.fromkeys(w for w in flat if w not in self.code))
-        if new:
-            self.learn(new)
-        used = np.fromiter(map(self.code.__getitem__, flat), np.int64, len(flat))
-        sizes, starts = self.sizes[0], np.cumsum(self.sizes[0]) - self.sizes[0]
-        ends = np.concatenate([[0], np.cumsum(sizes[used])])[np.cumsum([0, *map(len, words)])]
-        ids = self.ids[0][ragged(starts[used], sizes[used])]
+        flat = list(chain.from_iterable(words))
+        self.learn(list(set(flat).difference(self.words)))
+        used = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
+        used = np.stack([used >> 32, used & 0xFFFFFFFF], axis=1).ravel()
+        sizes = self.sizes[used]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[2 * np.cumsum([0, *map(len, words)])]
+        ids = self.ids[ragged(self.starts[used], sizes)]
         return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
 
 
