@@ -9,6 +9,7 @@ of many walks are candidates, and their edit distance is then computed exactly.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -41,17 +42,29 @@ class Group(NamedTuple):
     order: list[np.ndarray]
 
 
-def _walk(words: np.ndarray, start: np.ndarray, end: np.ndarray, size: int, walk: int) -> np.ndarray:
-    """The sampled steps of one walk from each start, as one key; ``end`` is where its text ends."""
+@lru_cache(maxsize=4096)
+def _steps(size: int, walk: int) -> list[tuple[bool, np.uint64]]:
+    """Whether each step of a walk is sampled, and the factor by which its word decides on moving."""
     random = np.random.default_rng([size, walk])
-    steps = max(2, int(1.5 * size))
-    sampled = set(random.choice(steps, SAMPLES, replace=False).tolist())
+    sampled = set(random.choice(max(2, int(1.5 * size)), SAMPLES, replace=False).tolist())
+    return [(step in sampled, np.uint64(random.integers(1 << 62) * 2 + 1)) for step in range(max(sampled) + 1)]
+
+
+def _with_ends(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Put a zero after each text, ``ends`` being where texts end.  A walk never leaves a zero."""
+    return np.insert(words, ends, np.uint64(0))
+
+
+def _walk(words: np.ndarray, start: np.ndarray, size: int, walk: int) -> np.ndarray:
+    """The sampled steps of one walk from each start, as one key; ``words`` has ends."""
     at, key = start.copy(), np.full(len(start), walk, np.uint64)
-    for step in range(max(sampled) + 1):
-        word = np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-        if step in sampled:
+    for sampled, factor in _steps(size, walk):
+        word = words[at]
+        if sampled:
             key = mixed(key * np.uint64(0xD6E8FEB86659FD93) + word)
-        at += ((word * np.uint64(random.integers(1 << 62) * 2 + 1)) >> np.uint64(63)).astype(np.int64)
+        word *= factor
+        word >>= np.uint64(63)
+        at += word.view(np.int64)
     return key
 
 
@@ -71,13 +84,14 @@ class Items:
             flags = np.zeros(1 << 20, bool)
             flags[(known >> np.uint64(44)).astype(np.int64)] = True
             self.runs[size] = known, flags
+        walked = _with_ends(self.words, self.starts + self.sizes)
         self.groups, rest = [], np.flatnonzero(self.sizes >= MIN_WORDS)
         while len(rest):
             least = int(self.sizes[rest].min())
             most = max(least, int(least * SIZE_STEP))
             items = rest[self.sizes[rest] <= most]
             rest = rest[self.sizes[rest] > most]
-            keys = [_walk(self.words, self.starts[items], self.starts[items] + self.sizes[items], least, w) for w in range(WALKS)]
+            keys = [_walk(walked, self.starts[items] + items, least, w) for w in range(WALKS)]
             order = [np.argsort(k) for k in keys]
             self.groups.append(Group(least, most, items, [k[o] for k, o in zip(keys, order, strict=True)], order))
 
@@ -116,6 +130,7 @@ class Items:
             return []
         known = {size: self.known_runs(words, size) for size in RUNS}
         text_end = np.searchsorted(words.text, np.arange(len(texts.bounds) - 1), "right")
+        walked = _with_ends(words.hash, text_end)
         found = []
         for group in self.groups:
             # An edit changes at most ``size`` runs; windows with too few known runs needn't walk.
@@ -126,7 +141,7 @@ class Items:
             start = np.flatnonzero(likely)
             end, pairs = text_end[words.text[start]], []
             for walk in range(WALKS if len(start) else 0):
-                key = _walk(words.hash, start, end, group.least, walk)
+                key = _walk(walked, start + words.text[start], group.least, walk)
                 low, high = (np.searchsorted(group.keys[walk], key, side) for side in ("left", "right"))
                 hit = np.flatnonzero(high > low)
                 count = high[hit] - low[hit]
@@ -179,18 +194,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", tex
     found = []
     for block in range(blocks):
         rows = sorted(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect(), key=lambda r: (r["id"], r["text"] or ""))
-        held = docs.sparkSession.sparkContext.broadcast(([r["id"] for r in rows], [r["text"] for r in rows]))
+        held = docs.sparkSession.sparkContext.broadcast((tuple(r["id"] for r in rows), tuple(r["text"] for r in rows)))
         found.append(_search(held)(F.col(quoted(text))))
     return replacing(docs, leaks=F.concat(*found) if found else F.array().cast(ArrayType(LEAK)))
 
 
+@lru_cache(maxsize=1)
+def _prepared(ids: tuple[int, ...], texts: tuple[str | None, ...]) -> Items:
+    """One set of items for all tasks of a Python worker."""
+    return Items(list(ids), list(texts))
+
+
 def _search(held):
     ready: list[Items] = []
 
     @F.arrow_udf(ArrayType(LEAK))
     def search(texts: pa.Array) -> pa.Array:
         if not ready:
-            ready.append(Items(*held.value))
+            ready.append(_prepared(*held.value))
         return _leaks(ready[0], texts)
 
     return search
