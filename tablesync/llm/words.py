@@ -56,8 +56,9 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     h = h ^ (h >> np.uint64(31))
-    h = h * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(29))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(29)
+    return h
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
