@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, TimestampNTZType
 
 from tablesync import preset
 from tablesync.config import prepare_session, shared_dir
 from tablesync.functions.dates import completed_hours, iso_week, month_label, parse_timestamp, week_range_label
 from tablesync.functions.numbers import coerce_number
-from tablesync.functions.render import export_text, fingerprint
+from tablesync.functions.render import export_text, fingerprint, row_hash as hash_of_row
 from tablesync.functions.text import normalize_id, normalize_status, title_case, trim
 from tablesync.operators import approx, cleaning, dedupe, history, lookups, merge, quality, reconcile, reports
 from tablesync.plans import snapshot, sync
 from tablesync.plans.transform import transform_all as transform_extract
-from tablesync.schema import EXPORT_COLUMNS, MERGE_FINGERPRINT_COLUMNS, SOURCE_FIELDS
+from tablesync.schema import EXPORT_COLUMNS, MERGE_FINGERPRINT_COLUMNS, NON_KEY_COLUMNS, SOURCE_FIELDS, TIMESTAMP_COLUMNS
 from tablesync.sinks import tables as sinks
 from tablesync.sources import api, ingest, ledger as ledger_source, runs as run_source
 from tablesync.sources.tables import Tables
@@ -97,13 +97,12 @@ def completed_hours_job(spark, tables_dir):
 
 def format_timestamps(spark, tables_dir):
     """Warehouse date columns in the ledger's text forms; null stays null."""
-    wh = _warehouse_ntz(_t(spark, tables_dir))
-    ts = ["CreatedDate", "LastModifiedDate", "StartDate", "EndDate"]
-    return wh.select(
-        "ID",
-        *[F.date_format(c, "MM/dd/yyyy HH:mm:ss").alias(c) for c in ts],
-        F.date_format("StartOnlyDate", "MM/dd/yyyy").alias("StartOnlyDate"),
-    )
+    return _dates_as_text(_warehouse_ntz(_t(spark, tables_dir)).select("ID", *TIMESTAMP_COLUMNS, "StartOnlyDate"))
+
+
+def _dates_as_text(df: DataFrame) -> DataFrame:
+    texts = {c: F.date_format(c, "MM/dd/yyyy HH:mm:ss") for c in TIMESTAMP_COLUMNS}
+    return df.withColumns(texts | {"StartOnlyDate": F.date_format("StartOnlyDate", "MM/dd/yyyy")})
 
 
 # ---- filters -----------------------------------------------------------------------------
@@ -349,14 +348,24 @@ def reconcile_snapshot(spark, tables_dir):
 
 
 def finalize_export(spark, tables_dir):
-    """Stored ledger rows finished for export with no deletions: one row per key,
-    done and hours recomputed, rows already Deleted zeroed, case names and ids
-    filled, identifiers normalized."""
+    """Stored ledger rows finished for export: one row per key, done and hours
+    recomputed, keys the run's extract lost marked Deleted, case names and ids filled,
+    identifiers normalized, dates in the ledger's text forms."""
     t = _t(spark, tables_dir)
-    lk = _lookups(t)
-    led = snapshot.ledger_side(t.appointment_ledger, None)
-    rows = led.withColumns({"in_extract": F.lit(True), "in_ledger": F.lit(True)})
-    return snapshot.finalize_export(rows, lk).select(*EXPORT_COLUMNS)
+    run = _run(t)
+    lost = reconcile.find_deleted(t.appointment_ledger, _run_rows(t, run), run).select("ID", F.lit(True).alias("lost"))
+    led = snapshot.ledger_side(t.appointment_ledger, None).join(lost, "ID", "left")
+    rows = led.withColumns({"in_extract": F.col("lost").isNull(), "in_ledger": F.lit(True)})
+    return _dates_as_text(snapshot.finalize_export(rows, _lookups(t)).select(*EXPORT_COLUMNS))
+
+
+def restate_history(spark, tables_dir):
+    """The whole warehouse restated with today's lookups, written to a new location
+    and read back."""
+    t = _t(spark, tables_dir)
+    out = shared_dir(spark, "restated")
+    snapshot.restate_history(_warehouse_ntz(t), _lookups(t)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def detect_delta(spark, tables_dir):
@@ -437,6 +446,41 @@ def merge_fingerprint(spark, tables_dir):
     return wh.select("ID", fingerprint([(c, types[c]) for c in MERGE_FINGERPRINT_COLUMNS]).alias("fingerprint"))
 
 
+def row_hash(spark, tables_dir):
+    """64-bit hash of each ledger row's columns other than its key."""
+    ledger = _t(spark, tables_dir).appointment_ledger
+    return ledger.select("_ord", hash_of_row([(c, StringType()) for c in NON_KEY_COLUMNS]).alias("row_hash"))
+
+
+def run_quality(spark, tables_dir):
+    """Quality counts of every succeeded run, one row per run and rule."""
+    t = _t(spark, tables_dir)
+    lk = _lookups(t)
+    return quality.run_quality(ingest.succeeded_rows(t.appointment_extract, t.extract_runs), lk.services, lk.catalog)
+
+
+# The ledger's typed columns; the others stay text.
+LEDGER_CONTRACT = """{"columns": [
+    {"name": "CreatedDate", "target_type": "datetime"},
+    {"name": "LastModifiedDate", "target_type": "datetime"},
+    {"name": "StartDate", "target_type": "datetime"},
+    {"name": "EndDate", "target_type": "datetime"},
+    {"name": "StartOnlyDate", "target_type": "date"},
+    {"name": "PatientID", "target_type": "integer_nullable"},
+    {"name": "PatientCaseID", "target_type": "integer_nullable"},
+    {"name": "Done", "target_type": "integer_nullable"},
+    {"name": "Month", "target_type": "integer_nullable"},
+    {"name": "Week", "target_type": "integer_nullable"},
+    {"name": "Time", "target_type": "float"}
+]}"""
+
+
+def cast_to_schema(spark, tables_dir):
+    """The text ledger typed by a JSON column contract."""
+    ledger = _t(spark, tables_dir).appointment_ledger
+    return cleaning.cast_to_schema(ledger, cleaning.contract_schema(LEDGER_CONTRACT)).select("_ord", *EXPORT_COLUMNS)
+
+
 # ---- sources ------------------------------------------------------------------------------------------------
 
 
@@ -591,6 +635,16 @@ def payer_mix_by_month(spark, tables_dir):
     return reports.payer_mix_by_month(_t(spark, tables_dir).warehouse_target)
 
 
+def provider_overbooking(spark, tables_dir):
+    return reports.provider_overbooking(_warehouse_ntz(_t(spark, tables_dir)))
+
+
+def patient_recall(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    clock = run_source.succeeded_runs(t.extract_runs).agg(F.max("as_of")).first()[0]
+    return reports.patient_recall(t.warehouse_target, clock)
+
+
 def approx_distinct_patients_by_week(spark, tables_dir):
     t = _t(spark, tables_dir)
     return approx.approx_distinct_patients_by_week(ingest.succeeded_rows(t.appointment_extract, t.extract_runs))
@@ -613,7 +667,19 @@ def _sync(spark, tables_dir, **kwargs) -> sync.SyncResult:
 
 def sync_run(spark, tables_dir):
     """One scheduled sync of the latest run; returns the new warehouse table."""
-    return spark.read.parquet(_sync(spark, tables_dir).warehouse_path)
+    return _sync(spark, tables_dir).warehouse
+
+
+def sync_from_responses(spark, tables_dir):
+    """The newest run synced from its API pages, refused if a planned slice has none;
+    returns the new ledger, in which appended rows have no row number yet."""
+    t = _t(spark, tables_dir)
+    run = run_source.resolve_run(t.extract_runs, t.api_responses)
+    extract = sync.land_responses(spark, t.api_responses, t.extract_runs, run)
+    result = sync.sync_run(
+        spark, extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, _lookups(t), run=run, number_appended=False
+    )
+    return result.ledger.select("_ord", *EXPORT_COLUMNS)
 
 
 def run_metrics(spark, tables_dir):
@@ -640,7 +706,7 @@ def initial_load(spark, tables_dir):
     the new ledger."""
     t = _t(spark, tables_dir)
     result = sync.initial_load(spark, t.appointment_extract, t.extract_runs, _lookups(t))
-    return spark.read.parquet(result.ledger_path)
+    return result.ledger
 
 
 def resume_after_stop(spark, tables_dir):
@@ -656,12 +722,12 @@ def resume_after_stop(spark, tables_dir):
         spark,
         t.appointment_extract,
         t.extract_runs,
-        spark.read.parquet(stopped.ledger_path),
-        spark.read.parquet(stopped.warehouse_path),
+        stopped.ledger,
+        stopped.warehouse,
         lk,
         run=run,
     )
-    return spark.read.parquet(rerun.ledger_path)
+    return rerun.ledger
 
 
 def sync_stream(spark, tables_dir):

@@ -6,6 +6,7 @@ are skipped, as the source tables do not always carry every column.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -102,7 +103,7 @@ def convert_to(c: Column, source: DataType, target: DataType) -> Column:
         if isinstance(target, DateType):
             return F.coalesce(parse_us_date(c), F.to_date(parse_timestamp(c)))
         if isinstance(target, (IntegerType, LongType, ShortType)):
-            n = coerce_number(c)
+            n = F.when(coerce_number(c).isNotNull(), trim(c).try_cast("decimal(38,18)"))
             return F.when(n == F.floor(n), n.try_cast(target))
         if isinstance(target, (DoubleType, FloatType)):
             return coerce_number(c).cast(target)
@@ -137,6 +138,22 @@ def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return convert_columns(df, {f.name: f.dataType for f in schema.fields})
 
 
+CONTRACT_TYPES = {"string": StringType(), "integer": LongType(), "float": DoubleType(), "datetime": TimestampNTZType(), "date": DateType()}
+
+
+def contract_schema(contract: str) -> StructType:
+    """Types from a JSON contract ``{"columns": [{"name": ..., "target_type": ...}]}``.
+    A type is one of ``CONTRACT_TYPES``, with or without the suffix ``_nullable``; any
+    other raises an error naming the column."""
+    schema = StructType()
+    for column in json.loads(contract)["columns"]:
+        target = CONTRACT_TYPES.get(column["target_type"].removesuffix("_nullable"))
+        if target is None:
+            raise ValueError(f"column {column['name']!r} has unknown type {column['target_type']!r}")
+        schema = schema.add(column["name"], target)
+    return schema
+
+
 def to_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every column as canonical text, null as empty text."""
     cols = columns or df.columns

@@ -3,13 +3,14 @@ fail a run.  Each is one aggregation, so a report costs one pass over its input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.dates import parse_timestamp
 from tablesync.functions.text import normalize_status, trim
 from tablesync.operators.lookups import bounded
-from tablesync.schema import TIMESTAMP_COLUMNS
+from tablesync.plans.transform import transform_all
+from tablesync.schema import SOURCE_FIELDS, TIMESTAMP_COLUMNS
 
 WEEKDATE_PATTERN = r"\A\d{2}/\d{2}-\d{2}/\d{2}/\d{2}\z"
 
@@ -19,9 +20,17 @@ def _unpivot(counts: DataFrame, names: list[str], label: str, value: str) -> Dat
     return counts.selectExpr(f"stack({len(names)}, {pairs}) as ({label}, {value})")
 
 
+OUTPUT_RULES = ["done_domain", "month_range", "time_negative", "weekdate_format", "month_matches_start"]
+
+
 def validate_rules(df: DataFrame) -> DataFrame:
     """Violations of the five output rules, one row per rule, skipped rules
-    (absent columns) reported as 0.
+    (absent columns) reported as 0."""
+    return _unpivot(df.agg(*count_violations(df)), OUTPUT_RULES, "rule", "violations")
+
+
+def count_violations(df: DataFrame) -> list[Column]:
+    """One count for each of the output rules.
 
     done_domain: Done neither 0 nor 1 (null violates); month_range: Month outside
     1..12; time_negative: Time below 0; weekdate_format: WeekDate not of the form
@@ -42,12 +51,10 @@ def validate_rules(df: DataFrame) -> DataFrame:
         rules["month_matches_start"] = F.col("StartDate").isNotNull() & ~F.coalesce(
             F.month("StartDate") == F.col("Month"), F.lit(False)
         )
-    names = ["done_domain", "month_range", "time_negative", "weekdate_format", "month_matches_start"]
-    aggs = [
-        (F.count_if(F.coalesce(rules[n], F.lit(False))) if n in rules else F.lit(0).cast("long")).alias(n)
-        for n in names
+    return [
+        (F.count_if(F.coalesce(rules[n], F.lit(False))) if n in rules else F.max(F.lit(0)).cast("long")).alias(n)
+        for n in OUTPUT_RULES
     ]
-    return _unpivot(df.agg(*aggs), names, "rule", "violations")
 
 
 def count_unparsed(df: DataFrame, columns: list[str] = TIMESTAMP_COLUMNS) -> DataFrame:
@@ -90,3 +97,27 @@ def extract_quality(extract: DataFrame) -> DataFrame:
         F.count_if(parse_timestamp("StartDate").isNull()).alias("unparsed_start"),
         F.count_if(negative_duration()).alias("negative_durations"),
     )
+
+
+RAW_RULES = {"unparsed_created": "CreatedDate", "unparsed_modified": "LastModifiedDate", "unparsed_start": "StartDate", "unparsed_end": "EndDate"}
+
+
+def run_quality(extract: DataFrame, services, catalog) -> DataFrame:
+    """Per run and rule, the problems among the run's rows: dates that do not parse,
+    negative durations, distinct statuses the done catalog lacks, and violations of
+    the output rules once the rows are cleaned and repeats are dropped."""
+    raw = extract.groupBy("extract_id").agg(
+        *[F.count_if(parse_timestamp(c).isNull()).alias(rule) for rule, c in RAW_RULES.items()],
+        F.count_if(negative_duration()).alias("negative_durations"),
+    )
+    statuses = extract.select("extract_id", normalize_status("ConfirmationStatus").alias("ConfirmationStatus"))
+    statuses = statuses.where(F.col("ConfirmationStatus").isNotNull()).distinct()
+    known = bounded(catalog).select("ConfirmationStatus")
+    unmapped = statuses.join(known, "ConfirmationStatus", "left_anti").groupBy("extract_id").agg(F.count(F.lit(1)).alias("unmapped_statuses"))
+    derived = ["Done", "Month", "Time", "WeekDate"]
+    cleaned = transform_all(extract, services, catalog, distinct=False).select("extract_id", *SOURCE_FIELDS, *derived).distinct()
+    broken = cleaned.groupBy("extract_id").agg(*count_violations(cleaned))
+    rules = [*RAW_RULES, "negative_durations", "unmapped_statuses", *OUTPUT_RULES]
+    counts = raw.join(unmapped, "extract_id", "left").join(broken, "extract_id", "left").fillna(0, rules)
+    pairs = ", ".join(f"'{r}', `{r}`" for r in rules)
+    return counts.selectExpr("extract_id", f"stack({len(rules)}, {pairs}) as (rule, violations)")

@@ -6,6 +6,8 @@ aggregates before it joins, so a join sees at most one row per key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +80,52 @@ def ledger_warehouse_drift(ledger_last: DataFrame, warehouse: DataFrame) -> Data
         .when(F.coalesce("ledger_status", F.lit("")) != F.coalesce("warehouse_status", F.lit("")), F.lit("status_differs"))
     )
     return j.select("ID", kind.alias("kind"), "ledger_status", "warehouse_status").where(F.col("kind").isNotNull())
+
+
+def provider_overbooking(warehouse: DataFrame) -> DataFrame:
+    """Per provider and start day: appointments, the most at one moment, and the minutes
+    with at least one and with two or more in progress.
+
+    Starts and ends are summed per moment before the running count, so a group holds
+    at most one row per distinct clock time.  An appointment past midnight counts for
+    the day it starts on.
+    """
+    booked = F.coalesce(~F.col("ConfirmationStatus").isin(*preset.FREED_STATUSES), F.lit(True))
+    rows = warehouse.where((F.col("Provider") != "") & (F.col("EndDate") > F.col("StartDate")) & booked)
+    edges = F.array(F.struct(F.col("StartDate").alias("at"), F.lit(1).alias("step")), F.struct(F.col("EndDate").alias("at"), F.lit(-1).alias("step")))
+    moments = rows.select("Provider", F.to_date("StartDate").alias("day"), F.inline(edges)).groupBy("Provider", "day", "at")
+    moments = moments.agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    in_order = Window.partitionBy("Provider", "day").orderBy("at")
+    running = moments.select(
+        "Provider",
+        "day",
+        "starts",
+        F.sum("step").over(in_order).alias("busy"),
+        F.timestamp_diff("MICROSECOND", F.col("at"), F.lead("at").over(in_order)).alias("micros"),
+    )
+
+    def minutes(least: int):
+        return F.coalesce(F.sum(F.when(F.col("busy") >= least, F.col("micros"))), F.lit(0)) / F.lit(6e7)
+
+    return running.groupBy("Provider", "day").agg(
+        F.sum("starts").alias("appointments"),
+        F.max("busy").alias("peak"),
+        minutes(1).alias("busy_minutes"),
+        minutes(2).alias("overbooked_minutes"),
+    )
+
+
+def patient_recall(warehouse: DataFrame, clock: dt.datetime | None) -> DataFrame:
+    """Patients with a completed visit up to ``clock`` and nothing booked after it:
+    visits, the latest one's start, and appointments they missed."""
+    status, past, ahead = F.col("ConfirmationStatus"), F.col("StartDate") <= F.lit(clock), F.col("StartDate") > F.lit(clock)
+    visit = past & (F.col("Done") == 1)
+    booking = ahead & F.coalesce(~status.isin(*preset.FREED_STATUSES, preset.NO_SHOW_STATUS), F.lit(True))
+    patients = warehouse.withColumn("PatientID", normalize_id("PatientID")).where(F.col("PatientID") != "").groupBy("PatientID")
+    found = patients.agg(
+        F.count_if(visit).alias("visits"),
+        F.max(F.when(visit, F.col("StartDate"))).alias("last_visit"),
+        F.count_if(past & (status == preset.NO_SHOW_STATUS)).alias("no_shows"),
+        F.count_if(booking).alias("bookings"),
+    )
+    return found.where("visits > 0 AND bookings = 0").drop("bookings")

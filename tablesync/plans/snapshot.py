@@ -30,9 +30,10 @@ from tablesync.operators.lookups import (
     load_service_lookup,
     lookup_case_id,
     lookup_done,
+    lookup_service,
 )
 from tablesync.operators.reconcile import coalesce_sides, mark_deleted
-from tablesync.plans.transform import transform_all
+from tablesync.plans.transform import derive_calendar, transform_all
 from tablesync.schema import EXPORT_COLUMNS, ID_COLUMNS, NON_KEY_COLUMNS, export_type
 from tablesync.sources.ledger import scan_ledger
 from tablesync.sources.runs import Run
@@ -120,6 +121,15 @@ def finalize_export(coalesced: DataFrame, lookups: Lookups) -> DataFrame:
     return df.select(*[F.col(c).cast(export_type(c)).alias(c) for c in EXPORT_COLUMNS], *extra)
 
 
+def restate_history(warehouse: DataFrame, lookups: Lookups) -> DataFrame:
+    """The whole warehouse with every derived column recomputed from its own rows and
+    today's lookups.  A reason without a service keeps the stored one."""
+    df = derive_calendar(lookup_done(lookup_service(warehouse, lookups.services), lookups.catalog))
+    df = fill_case_name(mark_deleted(df), lookups.patients, only_missing=True)
+    df = lookup_case_id(df, lookups.insurers)
+    return df.select(*[F.col(c).cast(export_type(c)).alias(c) for c in EXPORT_COLUMNS])
+
+
 def reconcile_snapshot(extract_run_rows: DataFrame, ledger: DataFrame, run: Run, lookups: Lookups) -> DataFrame:
     """Processed 24-column rows: extract rows coalesced with stored rows, and
     tombstones for window rows the extract lost.  Keeps ``in_extract``,

@@ -19,20 +19,25 @@ from pyspark.sql import functions as F
 
 from tablesync import preset
 from tablesync.config import shared_dir
+from tablesync.functions.dates import parse_timestamp
 from tablesync.functions.render import export_text
 from tablesync.operators import merge, reconcile
 from tablesync.plans import snapshot
-from tablesync.schema import EXPORT_COLUMNS, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
-from tablesync.sources.runs import Run, resolve_run
+from tablesync.schema import EXPORT_COLUMNS, EXTRACT_SCHEMA, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
+from tablesync.sources.api import extract_from_responses
+from tablesync.sources.runs import Run, date_slices, resolve_run
 
 
 @dataclass
 class SyncResult:
-    """Where a run left its outputs, and its row counts as ``(metric, value)``."""
+    """The tables after a run, where it wrote them, and its row counts as ``(metric,
+    value)``.  The path of a table that the run left as it was is null."""
 
     run: Run
-    ledger_path: str
-    warehouse_path: str
+    ledger: DataFrame
+    warehouse: DataFrame
+    ledger_path: str | None
+    warehouse_path: str | None
     delta_path: str
     metrics: DataFrame
 
@@ -104,13 +109,17 @@ def sync_run(
     stop_after_merge: bool = False,
     out_dir: str | None = None,
     warehouse_table: str | None = None,
+    number_appended: bool = True,
 ) -> SyncResult:
     """Reconcile the run's complete extract with the ledger, write the delta to
     staging, merge it into the warehouse, then upsert the ledger.
 
     ``ledger`` is the all-text ledger with ``_ord``; ``warehouse`` the typed target.
     Returns the new locations; with ``stop_after_merge`` the ledger is left as it
-    was, as after a crash between the two writes.  With ``warehouse_table`` (a
+    was, as after a crash between the two writes.  An empty delta writes neither table,
+    and one without recently modified rows leaves the warehouse alone.  Appended ledger
+    rows are numbered after the stored ones, or get a null ``_ord`` without
+    ``number_appended``.  With ``warehouse_table`` (a
     month-partitioned catalog table, see :func:`create_month_partitioned`) the
     warehouse is merged in place, rewriting only the start months the delta
     touches, instead of being written whole to a new folder; ``warehouse`` is
@@ -131,34 +140,46 @@ def sync_run(
 
     from tablesync.sinks.tables import create_namespace
 
-    namespace = f"sync_{uuid.uuid4().hex}"
-    create_namespace(spark, namespace, f"{out}/catalog")
-    merge_counts = Observation("merge")
-    if warehouse_table is not None:
+    merge_counts = {"warehouse_updates": 0, "warehouse_inserts": 0}
+    recent = reconcile.filter_recent(delta.select(*EXPORT_COLUMNS), run, days_back)
+    changed = not delta.isEmpty()
+    publish = changed and not recent.isEmpty()
+    warehouse_path = None
+    observation = Observation("merge")
+    if publish:
+        namespace = f"sync_{uuid.uuid4().hex}"
+        create_namespace(spark, namespace, f"{out}/catalog")
+    if publish and warehouse_table is not None:
         from tablesync.sinks.tables import write_table
 
-        recent = reconcile.filter_recent(delta.select(*EXPORT_COLUMNS), run, days_back)
         staged = write_table(to_warehouse_types(recent), f"{namespace}.staging", mode="replace")
-        merge_into_month_partitions(spark, staged, warehouse_table, f"{out}/merge_staging", merge_counts)
+        merge_into_month_partitions(spark, staged, warehouse_table, f"{out}/merge_staging", observation)
         warehouse_path = spark.sql(f"DESCRIBE TABLE EXTENDED {warehouse_table}").where("col_name = 'Location'").first().data_type
-    else:
+    elif publish:
         merged = publish_warehouse(delta, warehouse, run, f"{namespace}.staging", days_back)
         warehouse_path = f"{out}/warehouse"
         observed = merged.observe(
-            merge_counts,
+            observation,
             F.count_if(F.col("_action") == "update").alias("warehouse_updates"),
             F.count_if(F.col("_action") == "insert").alias("warehouse_inserts"),
         )
         to_warehouse_types(observed).write.mode("errorifexists").parquet(warehouse_path)
 
-    ledger_path = f"{out}/ledger"
-    if stop_after_merge:
-        ledger.write.mode("errorifexists").parquet(ledger_path)
-    else:
+    if publish:
+        merge_counts = observation.get
+        if warehouse_table is None:
+            warehouse = spark.read.schema(WAREHOUSE_SCHEMA).parquet(warehouse_path)
+    if warehouse_table is not None:
+        warehouse = spark.table(warehouse_table).drop(MONTH_PARTITION)
+
+    ledger_path = None
+    if changed and not stop_after_merge:
+        ledger_path = f"{out}/ledger"
         upserted = merge.upsert_rows(ledger, to_ledger_text(delta))
-        assign_new_ords(upserted, ledger).select(*[f.name for f in LEDGER_TEXT_SCHEMA.fields]).write.mode(
-            "errorifexists"
-        ).parquet(ledger_path)
+        if number_appended:
+            upserted = assign_new_ords(upserted, ledger)
+        upserted.select(*[f.name for f in LEDGER_TEXT_SCHEMA.fields]).write.mode("errorifexists").parquet(ledger_path)
+        ledger = spark.read.schema(LEDGER_TEXT_SCHEMA).parquet(ledger_path)
 
     metrics = reduce(
         DataFrame.unionByName,
@@ -173,10 +194,25 @@ def sync_run(
             _metric(delta, "delta_changed", F.col("change") == "changed"),
             _metric(delta, "delta_deleted", F.col("change") == "deleted"),
             _metric(reconcile.filter_recent(delta, run, days_back), "recent_rows"),
-            spark.createDataFrame(sorted(merge_counts.get.items()), "metric string, value long"),
+            spark.createDataFrame(sorted(merge_counts.items()), "metric string, value long"),
         ],
     ).withColumn("extract_id", F.lit(run.extract_id))
-    return SyncResult(run, ledger_path, warehouse_path, delta_path, metrics)
+    return SyncResult(run, ledger, warehouse, ledger_path, warehouse_path, delta_path, metrics)
+
+
+def land_responses(spark: SparkSession, responses: DataFrame, runs: DataFrame, run: Run) -> DataFrame:
+    """Land the API pages of a run as its extract and read it back.  A planned slice
+    without a page raises before anything is written, because its appointments would
+    look deleted."""
+    pages = responses.where(F.col("extract_id") == F.lit(run.extract_id))
+    planned = date_slices(runs.where(F.col("extract_id") == F.lit(run.extract_id))).select("slice_start")
+    fetched = pages.select(F.to_date(parse_timestamp("slice_start")).alias("slice_start")).distinct()
+    missing = planned.join(fetched, "slice_start", "left_anti").orderBy("slice_start").take(5)
+    if missing:
+        raise RunFailed(f"run {run.extract_id} has no page for slices from {', '.join(str(r.slice_start) for r in missing)}")
+    path = shared_dir(spark, f"extract-run{run.extract_id}")
+    extract_from_responses(pages).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:

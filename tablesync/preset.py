@@ -52,6 +52,9 @@ SELFPAY_SCENARIO_MARK = "Self"
 # The status counted as a no-show in utilisation reports.
 NO_SHOW_STATUS = "No-Show"
 
+# Statuses of appointments that take up no time any more.
+FREED_STATUSES = ["Cancelled", "Rescheduled", "Deleted"]
+
 # Columns left out of the warehouse merge fingerprint: a change only to these
 # never triggers an update.
 FINGERPRINT_EXCLUDED = ["ID", "PatientCaseID", "CaseNameID"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from tablesync.schema import API_FIELD_NAMES, SOURCE_FIELDS
+from tablesync.schema import API_FIELD_NAMES, EXTRACT_SCHEMA, SOURCE_FIELDS
 
 
 def flatten_response(responses: DataFrame) -> DataFrame:
@@ -24,11 +24,20 @@ def flatten_response(responses: DataFrame) -> DataFrame:
     A null container or an empty list gives no rows; ``ResourceName1`` becomes
     ``Provider``.  A page fetched twice yields its elements once per request.
     """
-    exploded = responses.select(
-        "request_id", "extract_id", F.explode("Appointments.AppointmentData").alias("a")
-    )
+    return _appointments(responses, ["request_id", "extract_id"])
+
+
+def _appointments(responses: DataFrame, page_columns: list[str]) -> DataFrame:
+    exploded = responses.select(*page_columns, F.explode("Appointments.AppointmentData").alias("a"))
     fields = [F.col(f"a.{api}").alias(name) for api, name in zip(API_FIELD_NAMES, SOURCE_FIELDS)]
-    return exploded.select("request_id", "extract_id", *fields)
+    return exploded.select(*page_columns, *fields)
+
+
+def extract_from_responses(responses: DataFrame) -> DataFrame:
+    """The pages' appointments in the extract's columns, landed when their page was
+    fetched."""
+    rows = _appointments(responses, ["extract_id", "slice_start", "fetched_at"])
+    return rows.withColumnRenamed("fetched_at", "landed_at").select(*EXTRACT_SCHEMA.fieldNames())
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:

@@ -80,25 +80,23 @@ def resolve_run(
 
     With ``extract_id`` that run is returned, whatever its status.  Otherwise the
     succeeded run with the greatest ``latest_by`` (``as_of`` or ``extract_id``)
-    that has rows in ``extract``.  Only
-    the chosen run's row reaches the driver; the extract contributes its distinct
-    run ids, which a run-partitioned table answers from its folder listing.
+    that has rows in ``extract``: runs are tried newest first, each with a filter on its
+    id that skips other runs' row groups or folders and stops at the first row.
     """
     chosen = with_window(runs)
     if extract_id is not None:
         chosen = chosen.where(F.col("extract_id") == F.lit(extract_id))
     else:
         chosen = chosen.where(F.col("status") == preset.SUCCEEDED)
-        if extract is not None:
-            landed = extract.select("extract_id").distinct()
-            chosen = chosen.join(landed, "extract_id", "left_semi")
         chosen = chosen.orderBy(F.col(latest_by).desc(), F.col("extract_id").desc())
     rows = chosen.select(
         "extract_id", "as_of", "months_back", "months_forward", "slice_days", "status", "window_start", "window_end"
-    ).take(1)
-    if not rows:
+    ).toLocalIterator()
+    if extract is not None and extract_id is None:
+        rows = (r for r in rows if not extract.where(F.col("extract_id") == F.lit(r.extract_id)).isEmpty())
+    r = next(iter(rows), None)
+    if r is None:
         raise ValueError("no matching run" if extract_id is None else f"run {extract_id} not found")
-    r = rows[0]
     return Run(
         extract_id=r.extract_id,
         as_of=r.as_of,

@@ -92,7 +92,12 @@ class StreamSync:
         if not done:
             return self.ledger0, self.warehouse0
         last = done[-1]
-        return self.spark.read.parquet(last.ledger_path), self.spark.read.parquet(last.warehouse_path)
+        return self._tables(last.ledger_path, last.warehouse_path)
+
+    def _tables(self, ledger_path: str | None, warehouse_path: str | None) -> tuple[DataFrame, DataFrame]:
+        """The tables at these paths, or the first ones where no run has written any."""
+        ledger = self.spark.read.parquet(ledger_path) if ledger_path else self.ledger0
+        return ledger, self.spark.read.parquet(warehouse_path) if warehouse_path else self.warehouse0
 
     def _generation(self) -> int:
         try:
@@ -121,11 +126,8 @@ class StreamSync:
         chain = chain[:keep]
         generation = self._generation()
         for extract_id in order[keep:]:
-            if chain:
-                ledger = self.spark.read.parquet(chain[-1][1])
-                warehouse = self.spark.read.parquet(chain[-1][2])
-            else:
-                ledger, warehouse = self.ledger0, self.warehouse0
+            before = chain[-1][1:] if chain else (None, None)
+            ledger, warehouse = self._tables(*before)
             run = resolve_run(self.runs, extract_id=extract_id)
             result = sync_run(
                 self.spark,
@@ -139,7 +141,7 @@ class StreamSync:
             )
             # A stream stopped later than this goes on from here; what a stopped run has
             # written lies in a folder of its own and is left unused.
-            chain.append((run.extract_id, result.ledger_path, result.warehouse_path))
+            chain.append((run.extract_id, result.ledger_path or before[0], result.warehouse_path or before[1]))
             self._save(chain, generation)
             generation += 1
         if not order[keep:]:

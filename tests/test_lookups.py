@@ -63,5 +63,5 @@ def test_small_lookups_are_broadcast(spark):
 
 
 def test_fixture_dimensions_load(spark):
-    assert lookups.load_patients(patients_df(spark)).count() == 2
+    assert lookups.load_patients(patients_df(spark)).count() == 3
     assert lookups.load_insurers(insurers_df(spark)).count() == 3

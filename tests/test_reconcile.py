@@ -8,26 +8,25 @@ from tablesync.plans import snapshot
 from tablesync.schema import EXPORT_COLUMNS
 
 EXTRACT_ROW = {
-    "ID": "1",
-    "ConfirmationStatus": "Confirmed",
-    "PatientID": "10",
-    "PatientCaseName": None,
-    "AppointmentReason1": "Consultation",
-    "StartDate": "2024-01-03T09:00:00",
-    "EndDate": "2024-01-03T10:00:00",
-    "CreatedDate": "2023-12-20T08:00:00",
-    "LastModifiedDate": "2024-01-02T08:00:00",
+    "ID": "70311",
+    "ConfirmationStatus": "roomed",
+    "PatientID": "4102",
+    "AppointmentReason1": "skin check",
+    "StartDate": "2025-10-14T13:20:00",
+    "EndDate": "2025-10-14T13:50:00",
+    "CreatedDate": "2025-09-29T16:41:00",
+    "LastModifiedDate": "2025-10-09T11:02:00",
 }
 
 
 def stored(**kw):
     row = {
-        "ID": "1",
-        "ConfirmationStatus": "Confirmed",
-        "PatientID": "10",
-        "StartDate": "01/03/2024 09:00:00",
-        "EndDate": "01/03/2024 10:00:00",
-        "AppointmentReason1": "Consultation",
+        "ID": "70311",
+        "ConfirmationStatus": "Roomed",
+        "PatientID": "4102",
+        "StartDate": "10/14/2025 13:20:00",
+        "EndDate": "10/14/2025 13:50:00",
+        "AppointmentReason1": "Skin Check",
     }
     row.update(kw)
     return row
@@ -47,50 +46,43 @@ def by_id(df):
     return {r.ID: r for r in df.collect()}
 
 
-def test_tombstone_inside_window(spark):
-    rows = by_id(snap(spark, [stored(), stored(ID="2", ConfirmationStatus="Completed", StartDate="01/06/2024 10:00:00", PatientCasePayerScenario="Self", Done="1", Time="1.0")]))
-    assert set(rows) == {"1", "2"}
-    assert (rows["1"].Service, rows["1"].PatientCaseName, rows["1"].CaseNameID) == ("Consult", "Aetna", "100")
-    two = rows["2"]
-    assert (two.ConfirmationStatus, two.Done, two.Time, two.PatientCaseName, two.CaseNameID) == ("Deleted", 0, 0.0, "Selfpay", "999")
-
-
-def test_outside_window_is_untouched(spark):
-    rows = by_id(snap(spark, [stored(), stored(ID="999", StartDate="06/06/2024 10:00:00")]))
-    assert set(rows) == {"1"}
-
-
-def test_new_key_and_tombstone(spark):
-    rows = by_id(snap(spark, [stored(ID="2", StartDate="01/10/2024 10:00:00"), stored(ID="999", StartDate="06/06/2024 10:00:00")]))
-    assert set(rows) == {"1", "2"}
-    assert rows["2"].ConfirmationStatus == "Deleted"
+def test_lost_rows_of_the_window_become_deleted(spark):
+    lost = stored(ID="70488", ConfirmationStatus="Discharged", StartDate="11/03/2025 08:00:00", EndDate="11/03/2025 09:30:00", Done="1", Time="1.5")
+    later = stored(ID="70512", StartDate="12/24/2025 08:00:00")
+    paid = stored(ID="70533", PatientID="4103", PatientCasePayerScenario="Self Pay Plan", StartDate="9/10/2025")
+    rows = by_id(snap(spark, [lost, later, paid]))
+    assert set(rows) == {"70311", "70488", "70533"}
+    seen = {k: (r.ConfirmationStatus, r.Done, r.Time, r.PatientCaseName, r.CaseNameID) for k, r in rows.items()}
+    assert seen["70311"] == ("Roomed", 0, 0.0, "Harbor Mutual", "3100") and rows["70311"].Service == "Dermatology"
+    assert seen["70488"] == ("Deleted", 0, 0.0, "Harbor Mutual", "3100")
+    assert seen["70533"] == ("Deleted", 0, 0.0, "Selfpay", "3900")
 
 
 def test_null_in_extract_keeps_stored_value(spark):
     ex = dict(EXTRACT_ROW, ServiceLocationName="", Provider=None)
-    rows = by_id(snap(spark, [stored(ServiceLocationName="Clinic A", Provider="Dr A")], [ex]))
-    assert (rows["1"].ServiceLocationName, rows["1"].Provider) == ("Clinic A", "Dr A")
+    rows = by_id(snap(spark, [stored(ServiceLocationName="Quay Street", Provider="Dr. Ilse Moor")], [ex]))
+    assert (rows["70311"].ServiceLocationName, rows["70311"].Provider) == ("Quay Street", "Dr. Ilse Moor")
 
 
 def test_rescheduled_into_window_matches_and_revives(spark):
-    rows = by_id(snap(spark, [stored(StartDate="06/06/2024 10:00:00", ConfirmationStatus="Deleted")]))
-    assert rows["1"].ConfirmationStatus == "Confirmed"
-    assert rows["1"].StartDate.month == 1
+    rows = by_id(snap(spark, [stored(StartDate="03/19/2026 10:00:00", ConfirmationStatus="Deleted")]))
+    assert rows["70311"].ConfirmationStatus == "Roomed"
+    assert rows["70311"].StartDate.month == 10
 
 
 def test_dirty_keys_match_after_normalization(spark):
-    ex = dict(EXTRACT_ROW, ID=" 1.0 ")
-    rows = by_id(snap(spark, [stored(ID="1.00")], [ex]))
-    assert set(rows) == {"1"} and rows["1"].ConfirmationStatus == "Confirmed"
+    ex = dict(EXTRACT_ROW, ID=" 70311.0 ")
+    rows = by_id(snap(spark, [stored(ID="70311.00")], [ex]))
+    assert set(rows) == {"70311"} and rows["70311"].ConfirmationStatus == "Roomed"
 
 
 def test_unparseable_stored_start_is_never_a_tombstone(spark):
     rows = by_id(snap(spark, [stored(), stored(ID="5", StartDate="TBD")]))
-    assert set(rows) == {"1"}
+    assert set(rows) == {"70311"}
 
 
 def test_window_bounds_are_inclusive(spark):
-    led = ledger_df(spark, [stored(ID="a", StartDate="01/01/2024"), stored(ID="b", StartDate="02/01/2024 00:00:00"), stored(ID="c", StartDate="02/01/2024 00:00:01")])
+    led = ledger_df(spark, [stored(ID="a", StartDate="09/10/2025"), stored(ID="b", StartDate="12/10/2025 00:00:00"), stored(ID="c", StartDate="12/10/2025 00:00:01")])
     got = sorted(r.ID for r in reconcile.filter_window(led, window_run()).collect())
     assert got == ["a", "b"]
 
@@ -98,7 +90,7 @@ def test_window_bounds_are_inclusive(spark):
 def test_delta_only_changed_keys_then_empty(spark):
     lk = lookups(spark)
     run = window_run()
-    ex = extract_df(spark, [EXTRACT_ROW, dict(EXTRACT_ROW, ID="2", ConfirmationStatus="Completed")])
+    ex = extract_df(spark, [EXTRACT_ROW, dict(EXTRACT_ROW, ID="2", ConfirmationStatus="Discharged")])
     first = snapshot.reconcile_snapshot(ex, ledger_df(spark, []), run, lk)
     from tablesync.plans.sync import to_ledger_text
 
@@ -123,16 +115,14 @@ def test_change_only_in_case_id_counts_for_the_ledger(spark):
     rows = [dict(r.asDict(), _ord=2) for r in to_ledger_text(first.select(*EXPORT_COLUMNS)).collect()]
     rows[0]["CaseNameID"] = "555"
     delta = snapshot.detect_delta(snapshot.reconcile_snapshot(ex, ledger_df(spark, rows), window_run(), lk))
-    assert [r.CaseNameID for r in delta.collect()] == ["100"]
+    assert [r.CaseNameID for r in delta.collect()] == ["3100"]
 
 
 def test_duplicate_ledger_keys_give_one_row(spark):
     rows = snap(spark, [stored(_ord=5, ConfirmationStatus="Old"), stored(_ord=9)])
-    assert rows.where(F.col("ID") == "1").count() == 1
+    assert rows.where(F.col("ID") == "70311").count() == 1
 
 
 def test_reconcile_plan_has_no_python(spark):
     plan = snap(spark, [stored()])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-
-

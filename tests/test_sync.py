@@ -33,7 +33,7 @@ def rows(df, cols):
 
 def test_second_run_has_empty_delta(spark, t, lk, first):
     assert spark.read.parquet(first.delta_path).count() > 0
-    ledger = spark.read.parquet(first.ledger_path)
+    ledger = first.ledger
     again = snapshot.detect_delta(snapshot.reconcile_snapshot(t.appointment_extract.where(F.col("extract_id") == first.run.extract_id), ledger, first.run, lk))
     assert again.count() == 0
 
@@ -46,12 +46,12 @@ def test_metrics_are_consistent(spark, first):
 
 def test_resume_after_stop_equals_one_run(spark, t, lk, first):
     stopped = sync.sync_run(spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, stop_after_merge=True)
-    assert rows(spark.read.parquet(stopped.ledger_path), ["_ord"]) == rows(t.appointment_ledger, ["_ord"])
+    assert rows(stopped.ledger, ["_ord"]) == rows(t.appointment_ledger, ["_ord"])
     rerun = sync.sync_run(
-        spark, t.appointment_extract, t.extract_runs, spark.read.parquet(stopped.ledger_path), spark.read.parquet(stopped.warehouse_path), lk
+        spark, t.appointment_extract, t.extract_runs, stopped.ledger, stopped.warehouse, lk
     )
-    assert rows(spark.read.parquet(rerun.warehouse_path), EXPORT_COLUMNS) == rows(spark.read.parquet(first.warehouse_path), EXPORT_COLUMNS)
-    assert rows(spark.read.parquet(rerun.ledger_path), EXPORT_COLUMNS) == rows(spark.read.parquet(first.ledger_path), EXPORT_COLUMNS)
+    assert rows(rerun.warehouse, EXPORT_COLUMNS) == rows(first.warehouse, EXPORT_COLUMNS)
+    assert rows(rerun.ledger, EXPORT_COLUMNS) == rows(first.ledger, EXPORT_COLUMNS)
 
 
 def test_failed_run_is_refused(spark, t, lk):
@@ -107,7 +107,7 @@ def test_stream_equals_batch_runs(spark, small, t, lk):
     ledger, warehouse = t.appointment_ledger, t.warehouse_target
     for r in ok:
         res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, ledger, warehouse, lk, run=resolve_run(t.extract_runs, extract_id=r.extract_id))
-        ledger, warehouse = spark.read.parquet(res.ledger_path), spark.read.parquet(res.warehouse_path)
+        ledger, warehouse = res.ledger, res.warehouse
     job = StreamSync(spark, table_path(small, "appointment_extract"), t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, "test-stream"))
     s_ledger, s_warehouse = job.run()
     assert rows(s_warehouse, EXPORT_COLUMNS) == rows(warehouse, EXPORT_COLUMNS)
@@ -154,7 +154,7 @@ def test_late_rows_replay_to_the_batch_result(spark, t, lk):
     ledger, warehouse = t.appointment_ledger, t.warehouse_target
     for r in ok:
         res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, ledger, warehouse, lk, run=resolve_run(t.extract_runs, extract_id=r.extract_id))
-        ledger, warehouse = spark.read.parquet(res.ledger_path), spark.read.parquet(res.warehouse_path)
+        ledger, warehouse = res.ledger, res.warehouse
 
     job = StreamSync(
         spark, landed, t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, "test-late"), max_files_per_trigger=1
@@ -171,9 +171,9 @@ def test_initial_load_marks_every_key_new_and_then_settles(spark, t, lk):
     result = sync.initial_load(spark, t.appointment_extract, t.extract_runs, lk)
     delta = spark.read.parquet(result.delta_path)
     assert {r.change for r in delta.select("change").distinct().collect()} == {"new"}
-    ledger = spark.read.parquet(result.ledger_path)
+    ledger = result.ledger
     assert ledger.count() == ledger.select("ID").distinct().count() == delta.count()
-    assert spark.read.parquet(result.warehouse_path).count() == delta.count()
+    assert result.warehouse.count() == delta.count()
     rows_of_run = t.appointment_extract.where(F.col("extract_id") == result.run.extract_id)
     again = snapshot.detect_delta(snapshot.reconcile_snapshot(rows_of_run, ledger, result.run, lk))
     assert again.count() == 0
@@ -190,7 +190,7 @@ def test_sync_into_month_partitioned_warehouse_matches_folder_sync(spark, t, lk,
     table = f"{ns}.warehouse"
     sync.create_month_partitioned(spark, t.warehouse_target, table)
     res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, t.appointment_ledger, None, lk, run=first.run, warehouse_table=table)
-    assert rows(spark.table(table), EXPORT_COLUMNS) == rows(spark.read.parquet(first.warehouse_path), EXPORT_COLUMNS)
+    assert rows(spark.table(table), EXPORT_COLUMNS) == rows(first.warehouse, EXPORT_COLUMNS)
     m = {r.metric: r.value for r in res.metrics.collect()}
     f = {r.metric: r.value for r in first.metrics.collect()}
     assert (m["warehouse_updates"], m["warehouse_inserts"]) == (f["warehouse_updates"], f["warehouse_inserts"])
