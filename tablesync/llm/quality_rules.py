@@ -108,10 +108,12 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, key: str, stratum: str
     ``labels`` (key, quality: 1 is good).
 
     With probability ``1 - error``, no rule rejects more than ``max_loss`` of the good
-    documents of a stratum.  All labelled documents together are a stratum as well, under
-    the name None; its cutoffs serve where a stratum has too few good documents to prove
-    any.  Without enough labels at all, nothing is rejected.  One row of counts for each
-    stratum reaches the driver.  A document is good if any of its labels says so.
+    documents of a stratum that has enough of them to prove it; a rule without a proven
+    cutoff is off there.  All labelled documents together are a stratum as well, under the
+    name None.  Its cutoffs serve where a stratum has too few good documents to prove any, up
+    to the strictest at which these few lose no more than ``max_loss``.  Without enough labels
+    at all, nothing is rejected.  One row of counts for each stratum reaches the driver.  A
+    document is good if any of its labels says so.
     """
     good = labels.where("quality = 1").select(F.col(quoted(key)).alias("_key")).distinct()
     held = counted.join(good, F.col(quoted(key)) == F.col("_key"), "left_semi").where(~base_failed(F.col("counts")))
@@ -121,19 +123,28 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, key: str, stratum: str
     found = {row["stratum"]: (row["n"], row["over"]) for row in held.groupBy(by).agg(F.count("*").alias("n"), F.array(*over).alias("over")).collect()}
     found[None] = (sum(n for n, _ in found.values()), [sum(x) for x in zip(*(x for _, x in found.values()), strict=True)] or [0] * len(names))
     chance = error / (len(RULES) * len(found))
-    chosen: dict = {}
-    for name, (n, lost) in found.items():
+    chosen: dict = {name: {} for name in found}
+    for name in sorted(found, key=lambda name: name is not None):
+        n, lost = found[name]
         counts = dict(zip(names, lost, strict=True))
+        too_few = name is not None and binomial_at_most(0, n, max_loss) > chance
         for rule, (_, cutoffs) in RULES.items():
             for cutoff in cutoffs:
-                if binomial_at_most(counts[rule, cutoff], n, max_loss) > chance:
+                if too_few:
+                    fails = cutoff < chosen[None].get(rule, math.inf) or counts[rule, cutoff] > max_loss * n
+                else:
+                    fails = binomial_at_most(counts[rule, cutoff], n, max_loss) > chance
+                if fails:
                     break
-                chosen.setdefault(name, {})[rule] = cutoff
+                chosen[name][rule] = cutoff
     return chosen
 
 
 def verdict(counts: Column, stratum: Column, cutoffs: dict) -> Column:
-    """True for documents that pass the fixed limits and the cutoffs of their stratum."""
+    """True for documents that pass the fixed limits and the cutoffs of their stratum.
+
+    Strata without cutoffs of their own, not even an empty set, are held to those of all documents.
+    """
 
     def passes(rules: dict) -> Column:
         return ~F.greatest(F.lit(False), F.lit(False), *(RULES[rule][0](counts) > cutoff for rule, cutoff in rules.items()))
@@ -141,7 +152,7 @@ def verdict(counts: Column, stratum: Column, cutoffs: dict) -> Column:
     kept = passes(cutoffs.get(None, {}))
     for name, rules in cutoffs.items():
         if name is not None:
-            kept = F.when(F.coalesce(stratum, F.lit("")) == name, passes(cutoffs.get(None, {}) | rules)).otherwise(kept)
+            kept = F.when(F.coalesce(stratum, F.lit("")) == name, passes(rules)).otherwise(kept)
     return F.when(base_failed(counts), False).otherwise(kept)
 
 
