@@ -46,6 +46,9 @@ SIDE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+SUBJECTS = ("The town council", "A group of students", "Our neighbour", "The museum", "An old sailor", "The new bakery")
+ACTIONS = ("opened the doors to visitors", "wrote a long letter about the harbour", "planted apple trees along the road", "repaired the wooden bridge", "told the story once more")
+TIMES = ("last spring", "before the first snow fell", "while the rain went on", "on a quiet morning in May")
 # Own kind and words, then those of the ancestors, then size, density and place.
 FEATURES = 17
 
@@ -169,15 +172,31 @@ def _examples(sources: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(labels)
 
 
+def _built_in_pages() -> list[str]:
+    """Plain pages with a marked article, for tables in which no page marks its own."""
+    choice = random.Random(11)
+    sentences = [f"{who} {what} {when}." for who in SUBJECTS for what in ACTIONS for when in TIMES]
+
+    def page() -> str:
+        body = "".join(f"<p>{' '.join(choice.sample(sentences, choice.randint(2, 7)))}</p>" for _ in range(choice.randint(2, 8)))
+        menu = "".join(f"<li><a href='/'>{name}</a></li>" for name in choice.sample(("Home", "News", "About", "Contact", "Archive", "Help"), 4))
+        return f"<html><body><nav><ul>{menu}</ul></nav><article><h1>{choice.choice(sentences)}</h1>{body}</article><footer>All rights reserved</footer></body></html>"
+
+    return [page() for _ in range(60)]
+
+
 def fit_classifier(pages: DataFrame, text: str = "html") -> BoostedTrees:
-    """Fit on at most 400 pages of up to 20,000 characters that mark their article."""
+    """Fit on at most 400 pages of up to 20,000 characters that mark their article.
+
+    Without any such page, built-in ones are used.
+    """
     source = F.col(quoted(text))
     marked = pages.where(source.rlike(r"(?s)<(article|main)\b.*</(article|main)>") & (F.length(source) <= SAMPLE_CHARS))
     # Only hashes are ordered, so tasks don't all send pages to the driver.
     order = F.xxhash64(source)
     last = marked.select(order.alias("order")).orderBy("order").limit(SAMPLE_PAGES).agg(F.max("order")).first()[0]
     sample = marked.where(order <= last).select(source.alias("html")).limit(SAMPLE_PAGES).collect()
-    return BoostedTrees(*_examples([row["html"] for row in sample]))
+    return BoostedTrees(*_examples([row["html"] for row in sample] or _built_in_pages()))
 
 
 def extract_text(pages: DataFrame, text: str = "html", classifier: BoostedTrees | None = None) -> DataFrame:
