@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import chat_format, contamination, main_text, near_duplicates, quality_rules, secret_scan, shards, token_files, web_archives
+from tablesync.llm import (
+    chat_format,
+    contamination,
+    main_text,
+    manifest,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    shards,
+    token_files,
+    web_archives,
+)
 from tablesync.llm.bpe import Codec
 from tablesync.llm.tables import read
 
@@ -108,3 +120,19 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text.extract_text(read(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier ones hold, as counts and a digest."""
+    cleaned = repeated_passages.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "cleaned.n_words", "cleaned.n_removed", F.sha2("cleaned.text", 256).alias("kept_sha256"))
+
+
+def check_manifest(docs: DataFrame) -> DataFrame:
+    """Build a manifest of documents and check against it the texts in ``text_now``."""
+    fields = ("doc_id", "source", "lang", "n_chars")
+    leaves = docs.select("doc_id", "lang", manifest.leaf_digest(*fields, "text").alias("leaf"), manifest.leaf_digest(*fields, "text_now").alias("leaf_now"))
+    found = manifest.build(leaves, "lang", "doc_id", "leaf", keep=["leaf_now"])
+    checked = found.withColumn("folded_root", manifest.fold(F.col("leaf_now"), F.col("path")))
+    proof = manifest.path_digest(F.col("path")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
