@@ -20,8 +20,9 @@ from tablesync.functions.dates import completed_hours, iso_week, month_label, pa
 from tablesync.functions.numbers import coerce_number
 from tablesync.functions.render import export_text, fingerprint, row_hash as hash_of_row
 from tablesync.functions.text import normalize_id, normalize_status, title_case, trim
-from tablesync.operators import approx, cleaning, dedupe, history, lookups, merge, quality, reconcile, reports
+from tablesync.operators import approx, audit, cleaning, dedupe, history, lookups, merge, quality, reconcile, reports
 from tablesync.plans import snapshot, sync
+from tablesync.plans.ledger_log import LedgerLog
 from tablesync.plans.transform import transform_all as transform_extract
 from tablesync.schema import EXPORT_COLUMNS, MERGE_FINGERPRINT_COLUMNS, NON_KEY_COLUMNS, SOURCE_FIELDS, TIMESTAMP_COLUMNS
 from tablesync.sinks import tables as sinks
@@ -623,6 +624,21 @@ def ledger_warehouse_drift(spark, tables_dir):
     return reports.ledger_warehouse_drift(last, t.warehouse_target)
 
 
+def audit_warehouse(spark, tables_dir):
+    """Every value in which ledger and warehouse differ.  Checksums of both are written, so
+    that the next audit only needs them updated; equal key ranges aren't compared by value."""
+    t = _t(spark, tables_dir)
+    typed = ledger_source.scan_ledger(t.appointment_ledger)
+    sides = dedupe.keep_greatest(typed, "ID", ["_ord"], NON_KEY_COLUMNS), _warehouse_ntz(t).select("ID", *NON_KEY_COLUMNS)
+    out = shared_dir(spark, "audit")
+    sums = []
+    for name, side in zip(("ledger", "warehouse"), sides, strict=True):
+        audit.checksums(side).write.mode("errorifexists").parquet(f"{out}/{name}")
+        sums.append(spark.read.parquet(f"{out}/{name}"))
+    found = audit.differences(*sides, ranges=audit.differing_ranges(*sums))
+    return found.select("ID", "column_name", F.col("one").alias("ledger_value"), F.col("other").alias("warehouse_value"))
+
+
 def weekly_service_hours(spark, tables_dir):
     return reports.weekly_service_hours(_t(spark, tables_dir).warehouse_target)
 
@@ -641,10 +657,14 @@ def provider_overbooking(spark, tables_dir):
 
 def patient_recall(spark, tables_dir):
     t = _t(spark, tables_dir)
-    clock = run_source.succeeded_runs(t.extract_runs).agg(F.max("as_of")).first()[0]
+    clock = run_source.succeeded_runs(t.extract_runs).agg(F.max("as_of").cast("timestamp_ntz")).first()[0]
     return reports.patient_recall(t.warehouse_target, clock)
 
 
+def missed_visits(spark, tables_dir):
+    return reports.missed_visits(_t(spark, tables_dir).warehouse_target)
+
+
 def approx_distinct_patients_by_week(spark, tables_dir):
     t = _t(spark, tables_dir)
     return approx.approx_distinct_patients_by_week(ingest.succeeded_rows(t.appointment_extract, t.extract_runs))
@@ -749,6 +769,42 @@ def sync_stream(spark, tables_dir):
     return warehouse
 
 
+def compact_ledger(spark, tables_dir):
+    """The ledger after every succeeded run, each of which wrote only its changes, compacted
+    into a new base."""
+    t = _t(spark, tables_dir)
+    lk = _lookups(t)
+    out = shared_dir(spark, "ledger-log")
+    log = LedgerLog(t.appointment_ledger)
+    for run in run_source.runs_with_rows(t.extract_runs, t.appointment_extract):
+        log = log.add(_run_rows(t, run), run, lk, f"{out}/changes-{run.extract_id}")
+    return log.compact(f"{out}/base").read().select("_ord", *EXPORT_COLUMNS)
+
+
+def _stream(spark, tables_dir, purpose: str, with_warehouse: bool):
+    """A continuous sync of extract rows and run states as they land."""
+    from tablesync.sources.tables import table_path
+    from tablesync.streaming.sync_stream import StreamSync
+
+    t = _t(spark, tables_dir)
+    paths = (table_path(tables_dir, name) for name in ("appointment_extract", "extract_runs"))
+    warehouse = t.warehouse_target if with_warehouse else None
+    job = StreamSync(spark, *paths, t.appointment_ledger, warehouse, _lookups(t), shared_dir(spark, purpose))
+    job.run()
+    return job
+
+
+def change_feed(spark, tables_dir):
+    """Every change that the continuous sync finds, run by run: new, changed and deleted
+    appointments with their new values, dates in the ledger's text forms."""
+    return _dates_as_text(_stream(spark, tables_dir, "change-feed", False).changes())
+
+
+def sync_history(spark, tables_dir):
+    """What each run of the continuous sync did: rows read, changes by kind, rows published."""
+    return _stream(spark, tables_dir, "sync-history", True).history()
+
+
 def status_stream_counts(spark, tables_dir):
     """Running rows per run and normalized status over the landed stream."""
     from tablesync.sources.tables import table_path

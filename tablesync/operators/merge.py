@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 from tablesync import preset
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
-from tablesync.operators.lookups import join_key
+from tablesync.operators.lookups import Checked, check_size, join_key
 from tablesync.schema import EXPORT_COLUMNS, KEY
 
 MERGE_COMPARE_COLUMNS = [c for c in EXPORT_COLUMNS if c not in preset.FINGERPRINT_EXCLUDED]
@@ -26,7 +26,7 @@ MERGE_COMPARE_COLUMNS = [c for c in EXPORT_COLUMNS if c not in preset.FINGERPRIN
 def match_key(c: str = KEY) -> Column:
     """Key used to match stored and incoming rows: trimmed, trailing dot-zeros
     removed; blank keys match nothing."""
-    return normalize_id(c)
+    return F.nullif(normalize_id(c), F.lit(""))
 
 
 def _require(df: DataFrame, column: str, what: str) -> None:
@@ -119,12 +119,14 @@ def upsert_rows(stored: DataFrame, source: DataFrame, key: str = KEY, columns: l
     """Replace every stored row whose key matches a source row, append the rest,
     keep all others.  A matched source row takes the smallest ``_ord`` it replaces
     (duplicate stored keys collapse to one row); unmatched source rows get a null
-    ``_ord``.  Columns are matched by name; an empty source changes nothing."""
+    ``_ord``.  Columns are matched by name; an empty source changes nothing.  While the source
+    has few enough keys to broadcast, stored rows are not shuffled."""
     _require(source, key, "upsert source")
     _require(stored, key, "upsert target")
-    src_keys = source.select(match_key(key).alias("_key")).distinct()
-    kept = _keyed(stored, key).join(_key_side(src_keys), ["_kf", "_kv"], "left_anti")
-    first = stored.select(match_key(key).alias("_key"), "_ord").groupBy("_key").agg(F.min("_ord").alias("_ord"))
+    src_keys = check_size(source.select(match_key(key).alias("_key")).where("_key is not null").distinct())
+    kept = _keyed(stored, key).join(Checked(_key_side(src_keys.df), src_keys.small).hinted(), ["_kf", "_kv"], "left_anti")
+    replaced = stored.select(match_key(key).alias("_key"), "_ord").join(src_keys.hinted(), "_key", "left_semi")
+    first = replaced.groupBy("_key").agg(F.min("_ord").alias("_ord"))
     incoming = _keyed(source, key).join(_key_side(first), ["_kf", "_kv"], "left")
 
     def shape(df: DataFrame) -> DataFrame:

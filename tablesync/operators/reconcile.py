@@ -20,7 +20,8 @@ from tablesync import preset
 from tablesync.functions.dates import parse_timestamp
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
-from tablesync.sources.runs import Run
+from tablesync.operators.lookups import bounded
+from tablesync.sources.runs import Run, wall_clock
 
 
 def filter_window(ledger: DataFrame, run: Run, column: str = "StartDate") -> DataFrame:
@@ -50,7 +51,7 @@ def filter_recent(df: DataFrame, run: Run, days_back: int | None = preset.RECENT
         return df
     lo, hi = recent_bounds(run, days_back)
     ts = F.col(column).cast("timestamp_ntz")
-    return df.where(ts.between(F.lit(lo), F.lit(hi)))
+    return df.where(ts.between(wall_clock(lo), wall_clock(hi)))
 
 
 def extract_keys(extract: DataFrame) -> DataFrame:
@@ -87,9 +88,19 @@ def impacted_keys(ledger: DataFrame, extract_run_rows: DataFrame, run: Run) -> D
 
 def filter_by_keys(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     """Ledger rows whose normalized key is among ``keys``, whatever their date."""
-    return ledger.withColumn("_key", normalize_id("ID")).join(
-        keys.select(F.col("ID").alias("_key")), "_key", "left_semi"
-    )
+    keyed = ledger.withColumn("_key", normalize_id("ID"))
+    return keyed.join(keys, F.col("_key") == keys["ID"], "left_semi").select("_key", *ledger.columns)
+
+
+def touched_rows(ledger: DataFrame, extract_run_rows: DataFrame, run: Run) -> DataFrame:
+    """The ledger rows that a run can change, untyped.
+
+    The touched keys come from two narrow columns.  They are as many as the run's window
+    holds, whatever the length of the history, and the ledger's full rows are only filtered
+    by them: without a shuffle as long as the keys are few enough to broadcast.
+    """
+    keys = extract_keys(extract_run_rows).union(filter_window(ledger.select("ID", "StartDate"), run).select(normalize_id("ID"))).distinct()
+    return filter_by_keys(ledger, bounded(keys.where(F.col("ID").isNotNull()))).drop("_key")
 
 
 def latest_extract_rows(extract_run_rows: DataFrame, payload: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablesync import preset
 from tablesync.functions.text import normalize_id
 from tablesync.operators.lookups import patient_value
+from tablesync.sources.runs import wall_clock
 
 
 def weekly_service_hours(warehouse: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def provider_overbooking(warehouse: DataFrame) -> DataFrame:
 def patient_recall(warehouse: DataFrame, clock: dt.datetime | None) -> DataFrame:
     """Patients with a completed visit up to ``clock`` and nothing booked after it:
     visits, the latest one's start, and appointments they missed."""
-    status, past, ahead = F.col("ConfirmationStatus"), F.col("StartDate") <= F.lit(clock), F.col("StartDate") > F.lit(clock)
+    now = wall_clock(clock) if clock else F.lit(None).cast("timestamp_ntz")
+    status, past, ahead = F.col("ConfirmationStatus"), F.col("StartDate") <= now, F.col("StartDate") > now
     visit = past & (F.col("Done") == 1)
     booking = ahead & F.coalesce(~status.isin(*preset.FREED_STATUSES, preset.NO_SHOW_STATUS), F.lit(True))
     patients = warehouse.withColumn("PatientID", normalize_id("PatientID")).where(F.col("PatientID") != "").groupBy("PatientID")
@@ -129,3 +131,28 @@ def patient_recall(warehouse: DataFrame, clock: dt.datetime | None) -> DataFrame
         F.count_if(booking).alias("bookings"),
     )
     return found.where("visits > 0 AND bookings = 0").drop("bookings")
+
+
+def missed_visits(warehouse: DataFrame) -> DataFrame:
+    """Missed or called-off appointments with the patient's next one, if there is any.
+
+    A next appointment starts later and wasn't called off or missed itself.  It is looked for
+    within the start's month first and then among the first ones of later months, so that the
+    record that many patients share is spread over its months.
+    """
+    month = F.trunc("StartDate", "month").alias("month")
+    rows = warehouse.select("ID", normalize_id("PatientID").alias("PatientID"), "ConfirmationStatus", "StartDate", month)
+    rows = rows.where("StartDate is not null and PatientID <> ''")
+    stands = ~F.coalesce(F.col("ConfirmationStatus").isin(*preset.CALLED_OFF, preset.DELETED_STATUS), F.lit(False))
+    visit = F.when(stands, F.struct("StartDate", "ID"))
+    backwards = -F.unix_micros(F.col("StartDate").cast("timestamp"))
+    later = Window.partitionBy("PatientID", "month").orderBy(backwards).rangeBetween(Window.unboundedPreceding, -1)
+    months = rows.groupBy("PatientID", "month").agg(F.min(visit).alias("first"))
+    after = Window.partitionBy("PatientID").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("PatientID", "month", F.min("first").over(after).alias("beyond"))
+    missed = rows.withColumn("near", F.min(visit).over(later)).where(F.col("ConfirmationStatus").isin(*preset.CALLED_OFF))
+    found = missed.join(months, ["PatientID", "month"]).withColumn("next", F.coalesce("near", "beyond"))
+    days = F.datediff(F.to_date("next.StartDate"), F.to_date("StartDate"))
+    return found.select(
+        "ID", "PatientID", "ConfirmationStatus", "StartDate", F.col("next.ID").alias("next_ID"), F.col("next.StartDate").alias("next_start"), days.alias("days_until")
+    )

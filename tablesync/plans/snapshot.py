@@ -1,6 +1,7 @@
 """Reconcile a complete extract with the ledger and find what must be written.
 
-The plan has one shuffle on ``ID`` for both sides: each side is reduced to one row
+The keys that a run touches are found first, from two columns of the ledger, so only
+their rows are typed and joined.  The plan then has one shuffle on ``ID`` for both sides: each side is reduced to one row
 per key with a map-side-combining ``max(struct)``, and the full outer join reuses
 that partitioning.  The stored row travels with the joined row, so the delta needs
 no second join with the ledger.  The patient lookup, the one join on a dimension
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.dates import completed_hours
-from tablesync.functions.text import normalize_id
+from tablesync.functions.text import normalize_id, title_case, trim
 from tablesync import preset
 from tablesync.operators.lookups import (
     BROADCAST_MAX_ROWS,
@@ -32,7 +33,7 @@ from tablesync.operators.lookups import (
     lookup_done,
     lookup_service,
 )
-from tablesync.operators.reconcile import coalesce_sides, mark_deleted
+from tablesync.operators.reconcile import coalesce_sides, mark_deleted, touched_rows
 from tablesync.plans.transform import derive_calendar, transform_all
 from tablesync.schema import EXPORT_COLUMNS, ID_COLUMNS, NON_KEY_COLUMNS, export_type
 from tablesync.sources.ledger import scan_ledger
@@ -98,7 +99,7 @@ def coalesced_rows(extract_run_rows: DataFrame, ledger: DataFrame, run: Run, loo
     """Touched keys with each column from the extract unless missing, plus the
     stored row as ``_stored`` for the delta."""
     ext = extract_side(extract_run_rows, lookups)
-    led = ledger_side(ledger, run).withColumn("_stored", F.struct(*[F.col(c) for c in NON_KEY_COLUMNS]))
+    led = ledger_side(touched_rows(ledger, extract_run_rows, run), run).withColumn("_stored", F.struct(*[F.col(c) for c in NON_KEY_COLUMNS]))
     joined = coalesce_sides(ext, led, NON_KEY_COLUMNS + ["_stored"], keep="touched")
     return joined
 
@@ -116,7 +117,8 @@ def finalize_export(coalesced: DataFrame, lookups: Lookups) -> DataFrame:
     df = mark_deleted(df, "_tomb").drop("_tomb")
     df = fill_case_name(df, lookups.patients, only_missing=True)
     df = lookup_case_id(df, lookups.insurers)
-    df = df.withColumns({c: normalize_id(c) for c in ID_COLUMNS})
+    # Empty text is the form that normalizing gives to white space; it stays as it is.
+    df = df.withColumns({c: F.when(F.col(c) == "", F.col(c)).otherwise(normalize_id(c)) for c in ID_COLUMNS})
     extra = [c for c in df.columns if c not in EXPORT_COLUMNS]
     return df.select(*[F.col(c).cast(export_type(c)).alias(c) for c in EXPORT_COLUMNS], *extra)
 
@@ -124,7 +126,10 @@ def finalize_export(coalesced: DataFrame, lookups: Lookups) -> DataFrame:
 def restate_history(warehouse: DataFrame, lookups: Lookups) -> DataFrame:
     """The whole warehouse with every derived column recomputed from its own rows and
     today's lookups.  A reason without a service keeps the stored one."""
-    df = derive_calendar(lookup_done(lookup_service(warehouse, lookups.services), lookups.catalog))
+    reason = title_case(trim(F.translate("AppointmentReason1", preset.STRIP_CHARACTERS, "")))
+    keyed = warehouse.withColumns({"_reason": F.col("AppointmentReason1"), "AppointmentReason1": reason})
+    found = lookup_service(keyed, lookups.services).withColumn("AppointmentReason1", F.col("_reason")).drop("_reason")
+    df = derive_calendar(lookup_done(found, lookups.catalog))
     df = fill_case_name(mark_deleted(df), lookups.patients, only_missing=True)
     df = lookup_case_id(df, lookups.insurers)
     return df.select(*[F.col(c).cast(export_type(c)).alias(c) for c in EXPORT_COLUMNS])

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tablesync import preset
 from tablesync.config import shared_dir
 from tablesync.functions.dates import parse_timestamp
-from tablesync.functions.render import export_text
 from tablesync.operators import merge, reconcile
 from tablesync.plans import snapshot
+from tablesync.plans.ledger_log import LedgerLog, to_ledger_text
 from tablesync.schema import EXPORT_COLUMNS, EXTRACT_SCHEMA, LEDGER_TEXT_SCHEMA, TIMESTAMP_COLUMNS, WAREHOUSE_SCHEMA
 from tablesync.sources.api import extract_from_responses
 from tablesync.sources.runs import Run, date_slices, resolve_run
@@ -31,15 +31,17 @@ from tablesync.sources.runs import Run, date_slices, resolve_run
 @dataclass
 class SyncResult:
     """The tables after a run, where it wrote them, and its row counts as ``(metric,
-    value)``.  The path of a table that the run left as it was is null."""
+    value)``.  The path of a table that the run left as it was is null.  ``merged`` counts the
+    warehouse rows updated and inserted."""
 
     run: Run
-    ledger: DataFrame
+    ledger: DataFrame | LedgerLog
     warehouse: DataFrame
     ledger_path: str | None
     warehouse_path: str | None
     delta_path: str
     metrics: DataFrame
+    merged: dict[str, int]
 
 
 class RunFailed(RuntimeError):
@@ -60,12 +62,6 @@ def to_warehouse_types(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(f.dataType).alias(c) for c, f in zip(EXPORT_COLUMNS, WAREHOUSE_SCHEMA.fields)])
 
 
-def to_ledger_text(df: DataFrame) -> DataFrame:
-    """Typed rows in the ledger's text forms."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[export_text(c, types[c]).alias(c) for c in EXPORT_COLUMNS])
-
-
 def assign_new_ords(ledger: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Give appended rows (null ``_ord``) row numbers after the greatest stored one.
 
@@ -100,8 +96,8 @@ def sync_run(
     spark: SparkSession,
     extract: DataFrame,
     runs: DataFrame,
-    ledger: DataFrame,
-    warehouse: DataFrame,
+    ledger: DataFrame | LedgerLog,
+    warehouse: DataFrame | None,
     lookups: snapshot.Lookups,
     run: Run | None = None,
     days_back: int | None = preset.RECENT_DAYS,
@@ -114,7 +110,9 @@ def sync_run(
     """Reconcile the run's complete extract with the ledger, write the delta to
     staging, merge it into the warehouse, then upsert the ledger.
 
-    ``ledger`` is the all-text ledger with ``_ord``; ``warehouse`` the typed target.
+    ``ledger`` is the all-text ledger with ``_ord``; ``warehouse`` the typed target, or null
+    to keep the ledger only.  A ledger given as a log isn't rewritten: the delta becomes its
+    next change set.
     Returns the new locations; with ``stop_after_merge`` the ledger is left as it
     was, as after a crash between the two writes.  An empty delta writes neither table,
     and one without recently modified rows leaves the warehouse alone.  Appended ledger
@@ -133,9 +131,9 @@ def sync_run(
     if not allow_empty_extract and rows.isEmpty():
         raise ValueError(f"run {run.extract_id} has no rows; an empty extract would tombstone the whole window")
 
-    snap = snapshot.reconcile_snapshot(rows, ledger, run, lookups)
     delta_path = f"{out}/delta"
-    snapshot.detect_delta(snap).write.mode("errorifexists").parquet(delta_path)
+    log = ledger if isinstance(ledger, LedgerLog) else LedgerLog(ledger)
+    added = log.add(rows, run, lookups, delta_path)
     delta = spark.read.parquet(delta_path)
 
     from tablesync.sinks.tables import create_namespace
@@ -143,7 +141,7 @@ def sync_run(
     merge_counts = {"warehouse_updates": 0, "warehouse_inserts": 0}
     recent = reconcile.filter_recent(delta.select(*EXPORT_COLUMNS), run, days_back)
     changed = not delta.isEmpty()
-    publish = changed and not recent.isEmpty()
+    publish = changed and (warehouse is not None or warehouse_table is not None) and not recent.isEmpty()
     warehouse_path = None
     observation = Observation("merge")
     if publish:
@@ -173,7 +171,9 @@ def sync_run(
         warehouse = spark.table(warehouse_table).drop(MONTH_PARTITION)
 
     ledger_path = None
-    if changed and not stop_after_merge:
+    if isinstance(ledger, LedgerLog):
+        ledger = added if changed and not stop_after_merge else ledger
+    elif changed and not stop_after_merge:
         ledger_path = f"{out}/ledger"
         upserted = merge.upsert_rows(ledger, to_ledger_text(delta))
         if number_appended:
@@ -197,7 +197,7 @@ def sync_run(
             spark.createDataFrame(sorted(merge_counts.items()), "metric string, value long"),
         ],
     ).withColumn("extract_id", F.lit(run.extract_id))
-    return SyncResult(run, ledger, warehouse, ledger_path, warehouse_path, delta_path, metrics)
+    return SyncResult(run, ledger, warehouse, ledger_path, warehouse_path, delta_path, metrics, merge_counts)
 
 
 def land_responses(spark: SparkSession, responses: DataFrame, runs: DataFrame, run: Run) -> DataFrame:

@@ -69,3 +69,6 @@ RECENT_DAYS = 10
 # Run status values.
 SUCCEEDED = "succeeded"
 FAILED = "failed"
+
+# Statuses of appointments that the patient missed or that were called off.
+CALLED_OFF = ["No-Show", "Cancelled", "Rescheduled"]

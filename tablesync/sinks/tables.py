@@ -1,16 +1,22 @@
 """Writing tables.
 
 Tables are written through Spark's writers only.  A catalog table lives in a
-namespace that must exist before anything is written.  Text exports replace their
-destination folder and write a header line.
+namespace that must exist before anything is written.  Text exports write a header line
+and replace the export that was there.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
+VERSIONS = "version long, folder string"  # of a text export
+
 # CSV options that keep every value exactly: no white-space trimming on write,
 # RFC 4180 quoting so long notes with quotes and line breaks survive, UTF-8.
 CSV_OPTIONS = {
@@ -65,28 +71,44 @@ def replace_table_data(df: DataFrame, table: str, new_location: str) -> DataFram
     return spark.table(table)
 
 
-# Export folders written by this process; only these may be replaced.
-_EXPORTED: set[str] = set()
-
+def export_text_files(df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None, replace: bool = False) -> None:
+    """Write every row as header-first CSV text to a new version under ``path``.
 
-def export_text_files(
-    df: DataFrame, path: str, header: bool = True, max_records_per_file: int | None = None, replace: bool = False
-) -> None:
-    """Write every row as header-first CSV text to ``path``.
-
-    A new ``path`` is created.  With ``replace`` a folder this process exported
-    earlier is replaced whole; an existing folder of any other origin is never
-    removed, and the write fails instead.
+    Readers see a version once it is complete.  With ``replace`` it takes the place of the one
+    that was there, whatever process wrote it; otherwise an existing export is an error.  Old
+    versions are no longer read, and are left for the storage's own expiry.
     """
-    mode = "overwrite" if replace and path in _EXPORTED else "errorifexists"
-    writer = df.write.mode(mode).options(**{**CSV_OPTIONS, "header": str(header).lower()})
+    spark = df.sparkSession
+    last = _versions(spark, path).agg(F.max("version")).first()[0]
+    if last is not None and not replace:
+        raise ValueError(f"{path} holds an export already")
+    folder = f"files-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists").options(**{**CSV_OPTIONS, "header": str(header).lower()})
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.csv(path)
-    _EXPORTED.add(path)
+    writer.csv(f"{path}/{folder}")
+    version = spark.createDataFrame([((last or 0) + 1, folder)], VERSIONS)
+    version.coalesce(1).write.mode("append").json(f"{path}/versions")
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSIONS).json(f"{path}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], VERSIONS)
+
+
+def exported_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the current files of an export."""
+    newest = _versions(spark, path).orderBy(F.desc("version"), F.desc("folder")).first()
+    if newest is None:
+        raise ValueError(f"{path} holds no export")
+    return f"{path}/{newest.folder}"
 
 
 def read_text_files(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an export back as all-text columns."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(exported_folder(spark, path))

@@ -24,10 +24,10 @@ def flatten_response(responses: DataFrame) -> DataFrame:
     A null container or an empty list gives no rows; ``ResourceName1`` becomes
     ``Provider``.  A page fetched twice yields its elements once per request.
     """
-    return _appointments(responses, ["request_id", "extract_id"])
+    return appointments(responses, ["request_id", "extract_id"])
 
 
-def _appointments(responses: DataFrame, page_columns: list[str]) -> DataFrame:
+def appointments(responses: DataFrame, page_columns: list[str]) -> DataFrame:
     exploded = responses.select(*page_columns, F.explode("Appointments.AppointmentData").alias("a"))
     fields = [F.col(f"a.{api}").alias(name) for api, name in zip(API_FIELD_NAMES, SOURCE_FIELDS)]
     return exploded.select(*page_columns, *fields)
@@ -36,7 +36,7 @@ def _appointments(responses: DataFrame, page_columns: list[str]) -> DataFrame:
 def extract_from_responses(responses: DataFrame) -> DataFrame:
     """The pages' appointments in the extract's columns, landed when their page was
     fetched."""
-    rows = _appointments(responses, ["extract_id", "slice_start", "fetched_at"])
+    rows = appointments(responses, ["extract_id", "slice_start", "fetched_at"])
     return rows.withColumnRenamed("fetched_at", "landed_at").select(*EXTRACT_SCHEMA.fieldNames())
 
 

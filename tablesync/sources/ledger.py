@@ -3,13 +3,15 @@ number ``_ord`` as the only row order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablesync.config import shared_dir
 from tablesync.functions.dates import parse_timestamp, parse_us_date
 from tablesync.functions.numbers import coerce_number, whole_number
 from tablesync.functions.text import blank_to_null, normalize_id
 from tablesync.schema import EXPORT_COLUMNS, ID_COLUMNS, INT_COLUMNS, TIMESTAMP_COLUMNS, export_type
+from tablesync.sinks.tables import CSV_OPTIONS
 
 def typed_ledger_columns(df: DataFrame) -> dict:
     """Expressions that type the 24 text cells of a ledger row."""
@@ -50,21 +52,22 @@ def ledger_keys(ledger: DataFrame) -> DataFrame:
     return ledger.select("_ord", normalize_id("ID").alias("ID"))
 
 
-def scan_records(spark, path: str, columns: list[str], first_row: int = 2, header: bool = True) -> DataFrame:
-    """Read a header-first text table as all-text rows numbered in file order.
+def scan_records(spark: SparkSession, path: str, columns: list[str], first_row: int = 2, header: bool = True) -> DataFrame:
+    """Read a text table of one or more files as all-text rows with ``_ord``, their row number.
 
-    Row numbers start at ``first_row`` (2 for a sheet whose row 1 is the header)
-    and become ``_ord``.  They are assigned with ``zipWithIndex``, which counts each
-    partition once and then numbers rows without moving them, so no single task
-    sees the whole table.
+    Files count in the order of their paths, each with its own header line, as if they were
+    one sheet with a single header: rows are numbered from ``first_row`` on, 2 for a sheet
+    whose row 1 is the header.  Null comes back as empty text.  A file with quoted line breaks
+    can't be split, so its rows have increasing ids; the rows are landed with these ids, and
+    only one row of counts for each file is summed up.
     """
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    from tablesync.sinks.tables import read_text_files
-
-    rows = read_text_files(spark, path, columns) if header else spark.read.schema(
-        ", ".join(f"`{c}` string" for c in columns)
-    ).csv(path)
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("_ord", LongType())])
-    numbered = rows.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + first_row))
-    return spark.createDataFrame(numbered, schema)
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    rows = spark.read.schema(schema).options(**{**CSV_OPTIONS, "header": str(header).lower()}).csv(path)
+    landed = shared_dir(spark, "sheet")
+    texts = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]
+    rows.select(*texts, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")).write.parquet(landed)
+    rows = spark.read.parquet(landed)
+    files = rows.groupBy("_file").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + first_row).alias("_shift"))
+    return rows.join(starts, "_file").select(*columns, (F.col("_row") + F.col("_shift")).alias("_ord"))

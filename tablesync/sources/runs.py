@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from tablesync import preset
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A naive time as a ``timestamp_ntz`` literal.  ``F.lit`` would read it in the time zone of
+    the machine that plans the query."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def window_start_date() -> Column:
     return F.add_months(F.to_date("as_of"), -F.col("months_back"))
 
@@ -70,7 +76,7 @@ class Run:
 
     def in_window(self, ts: Column) -> Column:
         """Both ends inclusive: exactly midnight of the end day is in."""
-        return ts.between(F.lit(self.window_start), F.lit(self.window_end))
+        return ts.between(wall_clock(self.window_start), wall_clock(self.window_end))
 
 
 def resolve_run(
@@ -90,7 +96,7 @@ def resolve_run(
         chosen = chosen.where(F.col("status") == preset.SUCCEEDED)
         chosen = chosen.orderBy(F.col(latest_by).desc(), F.col("extract_id").desc())
     rows = chosen.select(
-        "extract_id", "as_of", "months_back", "months_forward", "slice_days", "status", "window_start", "window_end"
+        "extract_id", F.col("as_of").cast("timestamp_ntz").alias("as_of"), "months_back", "months_forward", "slice_days", "status", "window_start", "window_end"
     ).toLocalIterator()
     if extract is not None and extract_id is None:
         rows = (r for r in rows if not extract.where(F.col("extract_id") == F.lit(r.extract_id)).isEmpty())
@@ -111,3 +117,10 @@ def resolve_run(
 
 def succeeded_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == preset.SUCCEEDED)
+
+
+def runs_with_rows(runs: DataFrame, extract: DataFrame) -> list[Run]:
+    """The succeeded runs that have landed rows, in the order of their clocks."""
+    landed = extract.select("extract_id").distinct()
+    found = succeeded_runs(runs).join(landed, "extract_id", "left_semi").orderBy("as_of", "extract_id").select("extract_id")
+    return [resolve_run(runs, extract_id=row.extract_id) for row in found.collect()]

@@ -28,7 +28,7 @@ def first(spark, t, lk):
 
 
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
 def test_second_run_has_empty_delta(spark, t, lk, first):
@@ -105,13 +105,21 @@ def test_stream_equals_batch_runs(spark, small, t, lk):
         .collect()
     )
     ledger, warehouse = t.appointment_ledger, t.warehouse_target
+    deltas, counts = [], {}
     for r in ok:
         res = sync.sync_run(spark, t.appointment_extract, t.extract_runs, ledger, warehouse, lk, run=resolve_run(t.extract_runs, extract_id=r.extract_id))
         ledger, warehouse = res.ledger, res.warehouse
-    job = StreamSync(spark, table_path(small, "appointment_extract"), t.extract_runs, t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, "test-stream"))
+        deltas += [(r.extract_id, *row) for row in rows(spark.read.parquet(res.delta_path), ["change", *EXPORT_COLUMNS])]
+        counts[r.extract_id] = {m.metric: m.value for m in res.metrics.collect()}
+    job = StreamSync(spark, table_path(small, "appointment_extract"), table_path(small, "extract_runs"), t.appointment_ledger, t.warehouse_target, lk, shared_dir(spark, "test-stream"))
     s_ledger, s_warehouse = job.run()
     assert rows(s_warehouse, EXPORT_COLUMNS) == rows(warehouse, EXPORT_COLUMNS)
     assert rows(s_ledger, EXPORT_COLUMNS) == rows(ledger, EXPORT_COLUMNS)
+    # Its feed has every run's changes, and its history the counts of each run.
+    assert rows(job.changes(), ["extract_id", "kind", *EXPORT_COLUMNS]) == sorted(deltas, key=str)
+    names = {"extracted": "rows_extracted", "new_rows": "delta_new", "changed_rows": "delta_changed", "deleted_rows": "delta_deleted", "recent_rows": "recent_rows", "warehouse_inserted": "warehouse_inserts", "warehouse_updated": "warehouse_updates"}
+    found = {h.extract_id: {names[c]: h[c] for c in names} for h in job.history().collect()}
+    assert found == {run: {name: c[name] for name in names.values()} for run, c in counts.items()}
     # A restart with nothing new applies nothing and keeps the state.
     again_ledger, _ = job.run()
     assert rows(again_ledger, EXPORT_COLUMNS) == rows(ledger, EXPORT_COLUMNS)

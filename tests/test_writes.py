@@ -108,7 +108,7 @@ def test_text_export_round_trip(spark):
     back = sinks.read_text_files(spark, out, df.columns)
     got = sorted((r.ID, r.a or "", r.b or "") for r in back.collect())
     assert got == [("1", ' say "hi"\nthen ', "José ´"), ("2", "", "")]
-    first_line = spark.read.text(out).where(F.col("value").startswith("ID")).count()
+    first_line = spark.read.text(sinks.exported_folder(spark, out)).where(F.col("value").startswith("ID")).count()
     assert first_line >= 1
 
 
@@ -119,23 +119,44 @@ def test_scan_records_numbers_rows_from_two(spark):
     df = spark.createDataFrame([(str(i), f"v{i}") for i in range(50)], "ID string, v string").coalesce(1)
     out = shared_dir(spark, "test-records")
     sinks.export_text_files(df, out)
-    back = scan_records(spark, out, ["ID", "v"])
+    back = scan_records(spark, sinks.exported_folder(spark, out), ["ID", "v"])
     got = sorted((r._ord, r.ID) for r in back.collect())
     assert [o for o, _ in got] == list(range(2, 52))
     assert [int(i) for _, i in got] == list(range(50))
 
 
-def test_export_never_removes_a_folder_it_did_not_write(spark):
+def test_files_of_different_sizes_count_as_one_sheet(spark):
+    from tablesync.sources.ledger import scan_records
+
+    # Made-up cells with line breaks, so that no file can be split.
+    out = shared_dir(spark, "test-sheets")
+    start = 0
+    for number, size in enumerate((3, 400, 20)):
+        rows = [(str(start + i), f'"{i}",\n {number} ') for i in range(size)]
+        spark.createDataFrame(rows, "ID string, v string").coalesce(1).write.options(**sinks.CSV_OPTIONS).csv(f"{out}/{number}")
+        start += size
+    back = sorted((r._ord, int(r.ID)) for r in scan_records(spark, f"{out}/*", ["ID", "v"]).collect())
+    assert back == [(i + 2, i) for i in range(start)]
+
+
+def test_any_process_can_replace_an_export(spark):
     df = spark.createDataFrame([("1", "a")], "ID string, v string")
-    other = shared_dir(spark, "test-foreign")
-    df.write.parquet(other)
-    with pytest.raises(Exception):
-        sinks.export_text_files(df, other, replace=True)
-    assert spark.read.parquet(other).count() == 1
-    mine = shared_dir(spark, "test-mine")
-    sinks.export_text_files(df, mine)
-    sinks.export_text_files(df.union(df), mine, replace=True)
-    assert sinks.read_text_files(spark, mine, df.columns).count() == 2
+    out = shared_dir(spark, "test-replaced")
+    sinks.export_text_files(df, out)
+    before = sinks.exported_folder(spark, out)
+    with pytest.raises(ValueError):
+        sinks.export_text_files(df, out)
+    # Only the path is known here, as in a process that didn't write the export.
+    sinks.export_text_files(df.union(df), out, replace=True)
+    assert sinks.read_text_files(spark, out, df.columns).count() == 2
+    assert spark.read.csv(before).count() == 2  # a header and one row, for readers under way
+
+
+def test_keys_of_white_space_match_nothing(spark):
+    stored = spark.createDataFrame([("  ", "kept", 2)], "ID string, ConfirmationStatus string, _ord long")
+    source = spark.createDataFrame([(" ", "new")], "ID string, ConfirmationStatus string")
+    found = merge.upsert_rows(stored, source, columns=["ID", "ConfirmationStatus"]).collect()
+    assert sorted(r.ConfirmationStatus for r in found) == ["kept", "new"]
 
 
 def test_month_partitioned_merge_equals_full_merge(spark, small):
