@@ -127,8 +127,8 @@ def restate_history(warehouse: DataFrame, lookups: Lookups) -> DataFrame:
     """The whole warehouse with every derived column recomputed from its own rows and
     today's lookups.  A reason without a service keeps the stored one."""
     reason = title_case(trim(F.translate("AppointmentReason1", preset.STRIP_CHARACTERS, "")))
-    keyed = warehouse.withColumns({"_reason": F.col("AppointmentReason1"), "AppointmentReason1": reason})
-    found = lookup_service(keyed, lookups.services).withColumn("AppointmentReason1", F.col("_reason")).drop("_reason")
+    keyed = warehouse.withColumns({"_stored_reason": F.col("AppointmentReason1"), "AppointmentReason1": reason})
+    found = lookup_service(keyed, lookups.services).withColumn("AppointmentReason1", F.col("_stored_reason")).drop("_stored_reason")
     df = derive_calendar(lookup_done(found, lookups.catalog))
     df = fill_case_name(mark_deleted(df), lookups.patients, only_missing=True)
     df = lookup_case_id(df, lookups.insurers)

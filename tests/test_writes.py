@@ -149,7 +149,7 @@ def test_any_process_can_replace_an_export(spark):
     # Only the path is known here, as in a process that didn't write the export.
     sinks.export_text_files(df.union(df), out, replace=True)
     assert sinks.read_text_files(spark, out, df.columns).count() == 2
-    assert spark.read.csv(before).count() == 2  # a header and one row, for readers under way
+    assert spark.read.option("header", "true").csv(before).count() == 1  # stays for readers under way
 
 
 def test_keys_of_white_space_match_nothing(spark):
