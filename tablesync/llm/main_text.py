@@ -140,6 +140,9 @@ class Page:
         return "\n\n".join(text for k, text in self.blocks if kept[k])
 
 
+MARKED = re.compile(r"(?s)(.*?)<(?:article|main)\b[^>]*>(.*)</(?:article|main)>(.*)")
+
+
 def _examples(sources: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Elements of changed pages with their labels: 1 in the article, 0 elsewhere."""
     choice = random.Random(7)
@@ -156,7 +159,7 @@ def _examples(sources: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     for source in sources:
         for _ in range(2):
-            start, inner, end = re.match(r"(?s)(.*?)<(?:article|main)\b[^>]*>(.*)</(?:article|main)>(.*)", source).groups()
+            start, inner, end = MARKED.match(source).groups()
             blocks = re.split(r"(?=<p>)", inner)
             for _ in range(choice.randint(0, 2)):
                 blocks.insert(choice.randint(1, len(blocks)), side_block())
@@ -188,7 +191,7 @@ def _built_in_pages() -> list[str]:
 def fit_classifier(pages: DataFrame, text: str = "html") -> BoostedTrees:
     """Fit on at most 400 pages of up to 20,000 characters that mark their article.
 
-    Without any such page, built-in ones are used.
+    Without any such page, built-in ones are used.  Pages with a broken article tag don't count.
     """
     source = F.col(quoted(text))
     marked = pages.where(source.rlike(r"(?s)<(article|main)\b.*</(article|main)>") & (F.length(source) <= SAMPLE_CHARS))
@@ -196,7 +199,7 @@ def fit_classifier(pages: DataFrame, text: str = "html") -> BoostedTrees:
     order = F.xxhash64(source)
     last = marked.select(order.alias("order")).orderBy("order").limit(SAMPLE_PAGES).agg(F.max("order")).first()[0]
     sample = marked.where(order <= last).select(source.alias("html")).limit(SAMPLE_PAGES).collect()
-    return BoostedTrees(*_examples([row["html"] for row in sample] or _built_in_pages()))
+    return BoostedTrees(*_examples([row["html"] for row in sample if MARKED.match(row["html"])] or _built_in_pages()))
 
 
 def extract_text(pages: DataFrame, text: str = "html", classifier: BoostedTrees | None = None) -> DataFrame:
