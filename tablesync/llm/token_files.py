@@ -13,10 +13,10 @@ import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ BLOCK = 1024
 PERCENTILE = 97
 END_ID = 1
 FILE_ROWS = 2_000  # documents in a file at most
-CACHED_WORDS = 400_000
+CACHED_PIECES = 1_000_000
 SIGNS = string.punctuation.replace("'", "")  # an apostrophe may begin a piece of letters
 
 
@@ -82,8 +82,9 @@ class WordEncoder:
     """Encodes texts with a tokenizer that splits them at white space and keeps none of it.
 
     The tokenizer drops case, and takes letters and signs apart.  So most words are a piece of
-    letters and perhaps one of signs; each distinct piece is encoded once and remembered, as is
-    each word's pair of pieces.  Other words, such as those with digits, are one piece here.
+    letters and perhaps one of signs; each distinct piece is encoded once and remembered.
+    Other words, such as those with digits, are one piece here.  Arrow splits the texts,
+    numbers the distinct words and cuts them into pieces; only new pieces go to the tokenizer.
     """
 
     def __init__(self, tokenizer: str):
@@ -94,7 +95,6 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[bytes, int] = {}  # codes of a word's two pieces, in 32 bits each
         self.pieces: dict[str, int] = {"": 0}
         self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(1, np.int64)
 
@@ -112,41 +112,43 @@ class WordEncoder:
         found = self._ids(words)
         return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
-        pieces, whole, odd = self.pieces, [], []
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip(SIGNS)
-            signs = text[len(letters) :]
-            lower = letters if "Σ" in letters else letters.lower()  # its lower case depends on its place
-            if letters.isalpha() and lower.isalpha():
-                for piece in (lower, signs):
-                    if piece not in pieces:
-                        pieces[piece] = len(pieces)
-                        whole.append(piece)
-                self.words[word] = pieces[lower] << 32 | pieces[signs]
-            else:
-                if text not in pieces:
-                    pieces[text] = len(pieces)
-                    odd.append(text)
-                self.words[word] = pieces[text] << 32
-        ids, sizes = (np.concatenate(x) for x in zip(self._ids_of_pieces(whole), self._ids_of_words(odd), strict=True))
-        at = np.fromiter(map(pieces.__getitem__, whole + odd), np.int64, len(sizes))
-        self.starts, self.sizes = (np.concatenate([x, np.zeros(len(at), np.int64)]) for x in (self.starts, self.sizes))
-        self.starts[at], self.sizes[at] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
-        self.ids = np.concatenate([self.ids, ids])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self, pieces: pa.StringArray, whole: bool) -> np.ndarray:
+        """Numbers of the pieces, new ones learnt; ``whole`` if the tokenizer doesn't split them."""
+        numbered = pieces.dictionary_encode()
+        distinct, known = numbered.dictionary.to_pylist(), self.pieces
+        new = [piece for piece in distinct if piece not in known]
+        if new:
+            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            ids, sizes = self._ids_of_pieces(new) if whole else self._ids_of_words(new)
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.append(self.sizes, sizes)
+            self.ids = np.append(self.ids, ids)
+        return np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[numbered.indices.to_numpy()]
+
+    def _cut(self, words: pa.StringArray) -> np.ndarray:
+        """Numbers of each word's two pieces; 0 is the empty one."""
+        letters = pc.utf8_rtrim(words, characters=SIGNS)
+        # In lower case, this letter becomes two signs, of which one is no letter.
+        plain = pc.and_not(pc.utf8_is_alpha(letters), pc.match_substring(letters, "\u0130"))
+        signed = pc.and_(plain, pc.less(pc.binary_length(letters), pc.binary_length(words)))
+        plain, signed = (x.to_numpy(zero_copy_only=False) for x in (plain, signed))
+        found = np.zeros((len(words), 2), np.int64)
+        found[plain, 0] = self._places(pc.ascii_lower(letters.filter(plain)), True)
+        found[~plain, 0] = self._places(words.filter(~plain), False)
+        lengths = pc.utf8_length(letters.filter(signed)).to_pylist()
+        signs = [word[n:] for word, n in zip(words.filter(signed).to_pylist(), lengths, strict=True)]
+        found[signed, 1] = self._places(pa.array(signs, pa.string()), True)
+        return found
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, an end id after each text, and the number of ids of each text."""
-        if len(self.words) > CACHED_WORDS:
+        if len(self.pieces) > CACHED_PIECES:
             self.forget()
-        words = [t.encode().split() for t in texts]
-        flat = list(chain.from_iterable(words))
-        self.learn(list(set(flat).difference(self.words)))
-        used = np.fromiter(map(self.words.__getitem__, flat), np.int64, len(flat))
-        used = np.stack([used >> 32, used & 0xFFFFFFFF], axis=1).ravel()
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        used = self._cut(numbered.dictionary)[numbered.indices.to_numpy()].ravel()
         sizes = self.sizes[used]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[2 * np.cumsum([0, *map(len, words)])]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[2 * np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]
         ids = self.ids[ragged(self.starts[used], sizes)]
         return np.insert(ids, ends[1:], END_ID), np.diff(ends) + 1
 
@@ -178,7 +180,7 @@ def write_files(docs: DataFrame, key: str = "doc_id", text: str = "text", tokeni
         for batch in batches:
             for start in range(0, len(batch), FILE_ROWS):
                 some = batch.slice(start, FILE_ROWS)
-                ids, sizes = _encoder(held.value).encode(some.column("text").to_pylist())
+                ids, sizes = _encoder(held.value).encode(some.column("text"))
                 columns = [[TaskContext.get().partitionId()], [part], [before], [len(ids)], [some.column("key")], [sizes], [pack(ids)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FILES, strict=True)], schema=FILES)
                 part, before = part + 1, before + len(ids)
