@@ -76,7 +76,7 @@ def _count(texts: Texts) -> np.ndarray:
         n_lines - np.bincount(lines[0].astype(np.int64), minlength=n),
         np.bincount(words.text[covered], minlength=n),
         n_lines,
-    ])
+    ])
 
 
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))

@@ -191,7 +191,7 @@ def _near_in_block(block: pa.Table) -> pa.Table:
                 "near": part["word"].take(pa.array(other[first])),
                 "near_n": part["n"].take(pa.array(other[first])),
             })
-        )
+        )
     return pa.concat_tables(parts)
 
 

@@ -1,13 +1,18 @@
-"""Repeated passages, manifests and spelling variants against plain Python; all texts are made up."""
+"""Repeated passages, manifests, spelling variants and token ids against plain Python or the
+tokenizer library; all texts are made up."""
 
 import hashlib
+import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tablesync.llm import manifest, repeated_passages, spelling
+from tablesync.llm import main_text, manifest, repeated_passages, spelling, token_files
 
 DOCS = "doc_id long, text string, lang string, cleaned string"
 
@@ -103,3 +108,16 @@ def test_near_words_match_all_pairs(spark, monkeypatch, block):
         while forms[root]:
             root = forms[root]
         assert (found[word].form, found[word].root, found[word].n) == (forms[word], root, counts[word])
+
+
+def test_token_ids_equal_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(open(path).read())
+    made = ["", "  ", " a  b ", "İstanbul ΣΟΦΟΣ. don't DON'T's it's!!! x'... ÉCOLE, école", "日本語、テスト。 １２３ ½ ª ǅ ŉ ﬁ é em\x85nel \x1c", "<|endoftext|>x </w> a</w>", "'a' rock'n'roll ''' '...", *filter(None, texts(5))]
+    ids, sizes = encoder.encode(pa.array(made))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(t, add_special_tokens=False).ids + [token_files.END_ID] for t in made]
+
+
+def test_pages_with_a_broken_article_tag(spark):
+    pages = spark.createDataFrame([(1, "<article class='a'</article>"), (2, None)], "page_id int, html string")
+    assert main_text.extract_text(pages).count() == 2
