@@ -384,6 +384,13 @@ def split_upsert(spark, tables_dir):
     return merge.split_upsert(exported, t.appointment_ledger)
 
 
+def planned_changes(spark, tables_dir):
+    """The exported warehouse rows, each with what it does to the ledger and at which row."""
+    t = _t(spark, tables_dir)
+    exported = _export_rows(t)
+    return exported.join(merge.split_upsert(exported, t.appointment_ledger), "ID").select("action", "target_ord", *EXPORT_COLUMNS)
+
+
 def _export_rows(t: Tables) -> DataFrame:
     wh = t.warehouse_target
     types = {f.name: f.dataType for f in wh.schema.fields}
