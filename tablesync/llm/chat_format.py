@@ -69,7 +69,7 @@ READ = StructType([
     StructField("turns", ArrayType(StructType([StructField("role", StringType()), StructField("text", StringType())]))),
     StructField("learned", ArrayType(StringType())),
     StructField("string", StringType()),
-])
+])
 
 
 def read_conversations(formatted: DataFrame, codec: Codec) -> DataFrame:

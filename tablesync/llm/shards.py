@@ -69,7 +69,7 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, u: Column) -> C
         "marked": marked, "drawn": drawn, "rest": total - marked, "u": u,
         "low": F.greatest(F.lit(0).cast("long"), drawn + marked - total), "high": F.least(marked, drawn),
         "near": F.floor((d + 1) * (k + 1) / (n + 2)), "reach": F.ceil(9 * spread) + 15,
-    }
+    }
 
     def bounded(s: Column) -> Column:
         mode = F.least(F.greatest(s["near"], s["low"]), s["high"])

@@ -79,7 +79,7 @@ def _records(content: bytes) -> Iterator[tuple]:
         yield (
             number(head["WARC-Record-ID"]), head["WARC-Target-URI"], head["WARC-Type"], head["WARC-Payload-Digest"].removeprefix("sha256:"),
             int(head["X-Payload-Length"]), number(head.get("WARC-Refers-To")), payload,
-        )
+        )
         at = end + 4 + size + 4
 
 
