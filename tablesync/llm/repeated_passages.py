@@ -27,6 +27,8 @@ from tablesync.llm.words import Words, find_words, mixed, slices, span_hashes
 
 WINDOW = 13
 GRAM = 5
+HOT_MARKS = 10_000  # at most so many marks are spread over several tasks
+SALTS = 64
 SPAN = "array<struct<start:int,count:int,windows:int>>"
 CLEANED = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
 
@@ -120,19 +122,31 @@ def _hash_windows(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     return held.mapInArrow(find, f"block long, place int, window long, doc {kind}")
 
 
+def _join_marks(blocks: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add to each block with a shared mark its ``first`` document and whether it is ``split``.
+
+    A run of common words may mark a good part of all blocks.  Marks with more than their
+    10,000th part of the shared blocks, so 10,000 at most, are dealt to several tasks.
+    """
+    least = (shared.agg(F.sum("n")).first()[0] or 0) // HOT_MARKS + 1
+    hot = F.broadcast(shared.where(F.col("n") >= least).select("mark", F.lit(True).alias("hot")))
+    salt = F.when(F.col("hot"), F.pmod(F.xxhash64("doc", "start"), F.lit(SALTS)).cast("int")).otherwise(F.lit(0))
+    salts = F.when(F.col("n") >= least, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = blocks.join(hot, "mark", "left").withColumn("salt", salt).drop("hot")
+    return dealt.join(shared.select("mark", "first", "split", F.explode(salts).alias("salt")), ["mark", "salt"]).drop("salt")
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """Windows whose words an earlier document also holds: (doc, start, count, windows).
 
     ``windows`` has a bit for each of the ``count`` windows from word ``start`` on.
     """
     blocks = _find_blocks(docs)
-    shared = (
-        blocks.groupBy("mark")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("block") != F.max("block")).alias("split"))
-        .where("first < last")
-        .select("mark", "first", "split")
+    marks = blocks.groupBy("mark").agg(
+        F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("block") != F.max("block")).alias("split"), F.count("*").alias("n")
     )
-    found = staged(blocks.join(shared, "mark").where("split or doc > first"), "shared-blocks")
+    shared = staged(marks.where("first < last").select("mark", "first", "split", "n"), "shared-marks")
+    found = staged(_join_marks(blocks, shared).where("split or doc > first"), "shared-blocks")
     every = F.expr("cast(shiftleft(1L, count) - 1 as int)")
     whole = found.where("not split").select("doc", "start", "count", every.alias("windows"))
 
