@@ -126,3 +126,26 @@ def test_duplicate_ledger_keys_give_one_row(spark):
 def test_reconcile_plan_has_no_python(spark):
     plan = snap(spark, [stored()])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_stored_rows_are_finished_for_export(spark):
+    kept = {"Service": "Stored Service", "WeekDate": "10/10-10/16/25", "Done": "0", "Time": "9", "CaseNameID": "77"}
+    ledger = [
+        stored(ID="1", ConfirmationStatus="Discharged", **kept),
+        stored(ID="2", ConfirmationStatus="check-out", PatientCaseName="-", **kept),
+        stored(ID="3", ConfirmationStatus="Check-Out", PatientCaseName="Unknown Plan", **kept),
+        stored(ID="4", ConfirmationStatus="Discharged", **kept),
+        stored(ID="4", ConfirmationStatus="Billed", PatientCasePayerScenario="Self pay", **{**kept, "EndDate": "10/14/2025 15:35:00"}),
+        stored(ID="5", ConfirmationStatus="Deleted", PatientID="4103", **kept),
+    ]
+    rows = snapshot.ledger_side(ledger_df(spark, ledger), None).withColumns({"in_extract": F.col("ID") != "3", "in_ledger": F.lit(True)})
+    found = snapshot.finalize_export(rows, lookups(spark)).collect()
+    assert {r["ID"]: (r["ConfirmationStatus"], r["Done"], r["Time"], r["PatientCaseName"], r["CaseNameID"]) for r in found} == {
+        "1": ("Discharged", 1, 0.5, "Harbor Mutual", "3100"),
+        "2": ("check-out", 0, 0.0, "Selfpay", "3900"),
+        "3": ("Deleted", 0, 0.0, "Unknown Plan", None),
+        "4": ("Billed", 1, 2.25, "Selfpay", "3900"),
+        "5": ("Deleted", 0, 0.0, "Pinecrest Health", "3200"),
+    }
+    assert len(found) == 5
+    assert {(r["Service"], r["WeekDate"]) for r in found} == {("Stored Service", "10/10-10/16/25")}
