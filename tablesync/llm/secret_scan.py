@@ -36,7 +36,6 @@ UPPER = LOWER.upper()
 ENCODINGS = [DIGITS, DIGITS + "abcdef", DIGITS + "ABCDEF", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER, UPPER + LOWER + DIGITS]
 BASE64 = UPPER + LOWER + DIGITS + "+/-_"
 CHANGE_RATE = 0.1  # of neighbours in ordinary names and paths, between kinds of characters
-LEARNED_FROM = 4000  # documents that show which letters follow each other
 UNSEEN = 0.1  # share of letters that follow no habit
 PRIOR = 200  # letters after each letter that are taken as seen in equal shares
 MAX_Z = 3.3  # of each randomness test
@@ -82,12 +81,11 @@ def letter_habits(docs: DataFrame, text: str = "text") -> list[float]:
     """Log-likelihood of each letter in random strings over that in ordinary text.
 
     Value 27 a + b is for letter b after letter a, both counted from 1 without case; a = 0
-    stands for anything else.  Counted in the words of about 4,000 documents chosen by hash,
-    without the long strings that are to be judged.
+    stands for anything else.  Counted in the words of all documents, without the long strings
+    that are to be judged.
     """
     body = F.coalesce(F.col(quoted(text)), F.lit(""))
-    chosen = docs.where(F.pmod(F.xxhash64(body), F.lit(max(docs.count(), 1))) < LEARNED_FROM)
-    words = chosen.select(F.explode(F.regexp_extract_all(F.lower(F.regexp_replace(body, CANDIDATE, " ")), F.lit("[a-z]+"), F.lit(0))).alias("word")).groupBy("word").count()
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.regexp_replace(body, CANDIDATE, " ")), F.lit("[a-z]+"), F.lit(0))).alias("word")).groupBy("word").count()
     pairs = words.select("count", F.explode(_pairs(F.col("word"))).alias("pair")).groupBy("pair").agg(F.sum("count").alias("n"))
     seen = {row["pair"]: row["n"] for row in pairs.collect()}
     habits = [0.0] * 27 * 27
