@@ -29,7 +29,8 @@ SIMILARITY = 0.8
 RELATED = 0.6  # two texts that are both 0.8 similar to a third are at least this similar
 BANDS, DRAWS = 14, 4  # two texts at 0.8 miss each other with probability 0.0006
 COMMON = 0.01  # share of the documents from which on a shingle weighs less
-COUNTED_FIRST = 4000  # texts that show which shingles may be common
+COUNTED_TOGETHER = 1000  # texts; half of ``COMMON`` of them must be well above one
+MOST_TOGETHER = 8_000_000  # shingles, in case of long texts
 FREQUENCY_SLICE = 3_000_000
 SAMPLED_SLICE = 200_000  # bytes; all draws work on the same shingles, which then stay in the processor's cache
 PAIRED = 16  # texts of a group, or outside its largest class, up to which they are compared in pairs
@@ -56,9 +57,39 @@ class Weights:
         return np.where(self.keys[at] == keys, self.idf[at], self.top)
 
 
-def _document_counts(docs: DataFrame, text: str, among: np.ndarray | None = None) -> DataFrame:
-    """In how many documents each shingle occurs, or each of the sorted keys ``among``: (key, docs)."""
-    held = None if among is None else docs.sparkSession.sparkContext.broadcast(among)
+def _maybe_common(docs: DataFrame, text: str, least: float, total: int) -> np.ndarray:
+    """Every shingle in more than ``least`` of all ``total`` documents, and some others, sorted.
+
+    Texts are counted in lots.  Of each count only what exceeds half of ``least`` of the lot's
+    texts is kept.  Over all lots that is more than half of ``least`` of the documents for a
+    shingle in more than ``least`` of them, so none is missed, and rare ones aren't shuffled.
+    At most 2 / ``least`` keys for each shingle of an average document reach the driver.
+    """
+
+    def counted(lot: list[np.ndarray], texts: int) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *lot]), return_counts=True)
+        above = counts - least / 2 * texts
+        kept = above > 0
+        return pa.RecordBatch.from_arrays([pa.array(keys[kept].astype(np.int64)), pa.array(above[kept])], names=["key", "above"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, texts, size = [], 0, 0
+        for batch in batches:
+            for part in slices(batch.column(0), FREQUENCY_SLICE):
+                lot.append(shingles(find_words(part), WORDS)[0])
+                texts, size = texts + len(part.bounds) - 1, size + len(lot[-1])
+                if texts >= COUNTED_TOGETHER or size >= MOST_TOGETHER:
+                    yield counted(lot, texts)
+                    lot, texts, size = [], 0, 0
+        yield counted(lot, texts)
+
+    found = docs.select(quoted(text)).mapInArrow(count, "key long, above double").groupBy("key").agg(F.sum("above").alias("above"))
+    return np.sort(found.where(F.col("above") > least / 2 * total).select("key").toArrow().column(0).to_numpy().astype(np.uint64))
+
+
+def _document_counts(docs: DataFrame, text: str, among: np.ndarray) -> DataFrame:
+    """In how many documents each of the sorted keys ``among`` occurs: (key, docs)."""
+    held = docs.sparkSession.sparkContext.broadcast(among)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,9 +97,8 @@ def _document_counts(docs: DataFrame, text: str, among: np.ndarray | None = None
                 words = find_words(part)
                 keys, first = shingles(words, WORDS)
                 owner = words.text[first].astype(np.uint64)
-                if held is not None:
-                    known = held.value[np.minimum(np.searchsorted(held.value, keys), len(held.value) - 1)] == keys
-                    keys, owner = keys[known], owner[known]
+                known = held.value[np.minimum(np.searchsorted(held.value, keys), len(held.value) - 1)] == keys
+                keys, owner = keys[known], owner[known]
                 _, once = np.unique(keys ^ mixed(owner + np.uint64(1)), return_index=True)
                 keys, counts = np.unique(keys[once], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["key", "docs"])
@@ -77,24 +107,13 @@ def _document_counts(docs: DataFrame, text: str, among: np.ndarray | None = None
 
 
 def common_shingles(docs: DataFrame, text: str) -> Weights:
-    """Weights from exact counts over all documents, however they are partitioned.
-
-    In a larger table, about 4,000 documents chosen by hash show which shingles may be common:
-    those in 10 or more of them.  One in ``COMMON`` of all documents is expected in 40, and
-    missed with a probability under 10^-8.  At most 400 keys for each shingle of an average
-    document reach the driver, however many documents there are.
-    """
+    """Weights from exact counts over all documents, however they are partitioned."""
     total = docs.count()
     least = max(COMMON, 1 / max(total, 1))
-    if total <= COUNTED_FIRST:
-        counted = _document_counts(docs, text)
-    else:
-        chosen = docs.where(F.pmod(F.xxhash64(quoted(text)), F.lit(total)) < COUNTED_FIRST)
-        likely = _document_counts(chosen, text).where(F.col("docs") >= COMMON / 4 * COUNTED_FIRST).select("key").toArrow()
-        keys = np.sort(likely.column(0).to_numpy().astype(np.uint64))
-        if not len(keys):
-            return Weights([], least)
-        counted = _document_counts(docs, text, keys)
+    keys = _maybe_common(docs, text, least, total)
+    if not len(keys):
+        return Weights([], least)
+    counted = _document_counts(docs, text, keys)
     return Weights([(row["key"], row["docs"] / total) for row in counted.where(F.col("docs") > least * total).collect()], least)
 
 
