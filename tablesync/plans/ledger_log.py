@@ -53,9 +53,23 @@ class LedgerLog:
         merged = merge.upsert_rows(self.base, to_ledger_text(newest))
         return merged.select(*LEDGER_TEXT_SCHEMA.fieldNames())
 
+    def versions(self) -> DataFrame:
+        """All rows of base and change sets as text; ``_age`` counts the change sets up to a row's own.
+
+        Unlike :meth:`read` this needs no shuffle: of each key, the rows with the greatest age hold.
+        """
+        base = self.base.select("_ord", *EXPORT_COLUMNS, F.lit(0).alias("_age"))
+        if not self.change_sets:
+            return base
+        changes = self.changes()
+        types = {f.name: f.dataType for f in changes.schema.fields}
+        age = F.array_position(F.array(*map(F.lit, self.change_sets)), F.col("change_set")).cast("int")
+        texts = [export_text(c, types[c]).alias(c) for c in EXPORT_COLUMNS]
+        return base.unionByName(changes.select(F.lit(None).cast("long").alias("_ord"), *texts, age.alias("_age")))
+
     def add(self, extract_run_rows: DataFrame, run: Run, lookups: snapshot.Lookups, path: str) -> LedgerLog:
         """Reconcile a run's complete extract with the ledger and write what changed to ``path``."""
-        delta = snapshot.detect_delta(snapshot.reconcile_snapshot(extract_run_rows, self.read(), run, lookups))
+        delta = snapshot.find_delta(extract_run_rows, self.versions(), run, lookups)
         delta.withColumn("change_set", F.lit(path)).write.mode("errorifexists").parquet(path)
         return replace(self, change_sets=(*self.change_sets, path))
 

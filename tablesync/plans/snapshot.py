@@ -1,7 +1,7 @@
 """Reconcile a complete extract with the ledger and find what must be written.
 
-The keys that a run touches are found first, from two columns of the ledger, so only
-their rows are typed and joined.  The plan then has one shuffle on ``ID`` for both sides: each side is reduced to one row
+Ledger rows that a run can't touch are left out first, as long as two columns of the ledger
+are enough to tell them.  The plan then has one shuffle on ``ID`` for both sides: each side is reduced to one row
 per key with a map-side-combining ``max(struct)``, and the full outer join reuses
 that partitioning.  The stored row travels with the joined row, so the delta needs
 no second join with the ledger.  The patient lookup, the one join on a dimension
@@ -12,7 +12,7 @@ pile up in one shuffle partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from tablesync.operators.lookups import (
     lookup_case_id,
     lookup_done,
     lookup_service,
+    patient_number,
 )
 from tablesync.operators.reconcile import coalesce_sides, mark_deleted, touched_rows
 from tablesync.plans.transform import derive_calendar, transform_all
@@ -46,7 +47,7 @@ class Lookups:
 
     services: Checked
     catalog: Checked
-    patients: DataFrame
+    patients: DataFrame | None
     insurers: Checked
 
     @classmethod
@@ -83,16 +84,18 @@ def extract_side(extract_run_rows: DataFrame, lookups: Lookups) -> DataFrame:
 
 def ledger_side(ledger: DataFrame, run: Run | None) -> DataFrame:
     """Typed stored rows, one per key (greatest ``_ord``), with ``in_window`` true
-    when any row of the key starts inside the run window."""
-    typed = scan_ledger(ledger)
+    when any row of the key starts inside the run window.
+
+    If the ledger has a column ``_age``, only the rows with a key's greatest age count.  Rows
+    whose key is white space never replace each other, so they count at any age.
+    """
+    aged = ledger if "_age" in ledger.columns else ledger.withColumn("_age", F.lit(0))
+    typed = scan_ledger(aged, keep=("_age",))
     in_window = F.coalesce(run.in_window(F.col("StartDate")), F.lit(False)) if run else F.lit(False)
-    best = F.max(F.struct(F.col("_ord"), *[F.col(c) for c in NON_KEY_COLUMNS])).alias("_w")
-    return (
-        typed.withColumn("_in", in_window)
-        .groupBy("ID")
-        .agg(best, F.max("_in").alias("in_window"))
-        .select("ID", "in_window", *[F.col(f"_w.{c}").alias(c) for c in NON_KEY_COLUMNS])
-    )
+    version = F.when(F.col("ID") == "", 0).otherwise(F.col("_age")).alias("_version")
+    best = F.max(F.struct(version, "_ord", "_age", *[F.col(c) for c in NON_KEY_COLUMNS])).alias("_w")
+    inside = F.max(F.struct(version, in_window.alias("_in"))).alias("_i")
+    return typed.groupBy("ID").agg(best, inside).select("ID", F.col("_i._in").alias("in_window"), *[F.col(f"_w.{c}").alias(c) for c in NON_KEY_COLUMNS])
 
 
 def coalesced_rows(extract_run_rows: DataFrame, ledger: DataFrame, run: Run, lookups: Lookups) -> DataFrame:
@@ -161,3 +164,15 @@ def detect_delta(snapshot: DataFrame) -> DataFrame:
         .otherwise(F.lit("changed"))
     )
     return snapshot.where(changed).select(*EXPORT_COLUMNS, kind.alias("change"))
+
+
+def find_delta(extract_run_rows: DataFrame, ledger: DataFrame, run: Run, lookups: Lookups) -> DataFrame:
+    """What :func:`detect_delta` finds in the run's snapshot, with less to shuffle.
+
+    Only a missing case name needs the patients, so rows are finished without them first, and
+    those that have a name and equal their stored row don't go into that join.
+    """
+    rows = finalize_export(coalesced_rows(extract_run_rows, ledger, run, lookups), replace(lookups, patients=None))
+    nameless = F.col("PatientCaseName").isNull() & patient_number("PatientID").isNotNull()
+    left = rows.where(nameless | ~F.col("in_ledger") | differs(NON_KEY_COLUMNS))
+    return detect_delta(lookup_case_id(fill_case_name(left, lookups.patients, only_missing=True), lookups.insurers))

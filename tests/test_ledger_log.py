@@ -9,7 +9,7 @@ from rows import extract_df, insurers_df, ledger_df, master_df, patients_df, win
 from tablesync.config import shared_dir
 from tablesync.operators import audit, reconcile
 from tablesync.plans.ledger_log import LedgerLog
-from tablesync.plans.snapshot import Lookups
+from tablesync.plans.snapshot import Lookups, detect_delta, find_delta, reconcile_snapshot
 from tablesync.schema import EXPORT_COLUMNS
 
 START = "10/15/2025 09:00:00"
@@ -43,6 +43,28 @@ def test_changes_read_like_a_rewritten_ledger(spark):
     assert found(again.compact(f"{out}/base-2").read(), ["_ord", *EXPORT_COLUMNS]) == found(compacted.read(), ["_ord", *EXPORT_COLUMNS])
 
 
+def test_a_sync_reads_base_and_changes_without_merging_them_first(spark):
+    far = "01/02/2020 09:00:00"
+    stored = [
+        {"ID": "1", "ConfirmationStatus": "Scheduled", "StartDate": START, "PatientID": "4102"},
+        {"ID": "1.0", "ConfirmationStatus": "Old", "StartDate": far},
+        {"ID": "2", "ConfirmationStatus": "Scheduled", "StartDate": far, "PatientID": "4103.0"},
+        {"ID": "3", "ConfirmationStatus": "Scheduled", "StartDate": START, "PatientCaseName": "-"},
+        {"ID": " ", "ConfirmationStatus": "Scheduled", "StartDate": START},
+        {"ID": "5", "ConfirmationStatus": "Scheduled", "StartDate": far},
+    ]
+    lk = Lookups.load(master_df(spark), patients_df(spark), insurers_df(spark))
+    run, log = window_run(), LedgerLog(ledger_df(spark, stored))
+    first = [{"ID": "2", "ConfirmationStatus": "confirmed", "StartDate": START}, {"ID": " ", "ConfirmationStatus": "confirmed", "StartDate": START}]
+    second = [{"ID": "2", "ConfirmationStatus": "confirmed", "StartDate": far}, {"ID": "1", "ConfirmationStatus": "confirmed", "StartDate": START, "PatientID": "4102"}]
+    log = log.add(extract_df(spark, first), run, lk, f"{shared_dir(spark, 'test-log')}/first")
+    assert "Exchange" not in log.versions()._jdf.queryExecution().executedPlan().toString()
+    extract = extract_df(spark, second)
+    plain = detect_delta(reconcile_snapshot(extract, log.read(), run, lk))
+    added = find_delta(extract, log.versions(), run, lk)
+    assert found(added, [*EXPORT_COLUMNS, "change"]) == found(plain, [*EXPORT_COLUMNS, "change"])
+
+
 def test_windows_do_not_depend_on_the_time_zone_of_the_machine(spark, monkeypatch):
     run = window_run()
     edge = ledger_df(spark, [{"ID": str(i), "StartDate": d} for i, d in enumerate(["09/09/2025 23:59:59", "09/10/2025 00:00:00", "12/10/2025 00:00:00", "12/10/2025 00:00:01"])])
