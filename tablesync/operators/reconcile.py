@@ -20,7 +20,7 @@ from tablesync import preset
 from tablesync.functions.dates import parse_timestamp
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
-from tablesync.operators.lookups import check_size
+from tablesync.operators.lookups import flag_likely
 from tablesync.sources.runs import Run, wall_clock
 
 
@@ -97,18 +97,14 @@ def touched_rows(ledger: DataFrame, extract_run_rows: DataFrame, run: Run) -> Da
 
     Rows inside the run's window always belong.  A row outside it belongs if its key is in the
     extract or has another row inside, which two narrow columns tell.  Such keys are those of
-    moved appointments.  As long as they are few enough to broadcast, no full row is
-    shuffled; otherwise all rows are returned, because looking for the right ones would
-    shuffle them once more than the join with the extract does.
+    moved appointments; a bitmap of them picks their rows, so no full row is shuffled for it.
     """
     inside = F.coalesce(run.in_window(parse_timestamp("StartDate")), F.lit(False))
     keyed = ledger.withColumns({"_key": normalize_id("ID"), "_inside": inside}).where(F.col("_key").isNotNull())
     state = keyed.groupBy("_key").agg(F.max("_inside").alias("_any"), F.min("_inside").alias("_all")).where(~F.col("_all"))
     listed = extract_keys(extract_run_rows).select(F.col("ID").alias("_key"), F.lit(True).alias("_listed"))
-    moved = check_size(state.join(listed, "_key", "left").where("_any or _listed").select("_key", F.lit(True).alias("_moved")))
-    if not moved.small:
-        return ledger
-    return keyed.join(moved.hinted(), "_key", "left").where("_inside or _moved").select(*ledger.columns)
+    moved = state.join(listed, "_key", "left").where("_any or _listed").select("_key")
+    return flag_likely(keyed, F.col("_key"), moved, "_moved").where("_inside or _moved").select(*ledger.columns)
 
 
 def latest_extract_rows(extract_run_rows: DataFrame, payload: list[str] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reconcile a complete extract with the ledger and find what must be written.
 
-Ledger rows that a run can't touch are left out first, as long as two columns of the ledger
-are enough to tell them.  The plan then has one shuffle on ``ID`` for both sides: each side is reduced to one row
+Ledger rows that a run can't touch are left out first; two columns of the ledger tell them.
+The plan then has one shuffle on ``ID`` for both sides: each side is reduced to one row
 per key with a map-side-combining ``max(struct)``, and the full outer join reuses
 that partitioning.  The stored row travels with the joined row, so the delta needs
 no second join with the ledger.  The patient lookup, the one join on a dimension

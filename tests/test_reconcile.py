@@ -149,3 +149,11 @@ def test_stored_rows_are_finished_for_export(spark):
     }
     assert len(found) == 5
     assert {(r["Service"], r["WeekDate"]) for r in found} == {("Stored Service", "10/10-10/16/25")}
+
+
+def test_untouched_rows_are_left_out_however_many_appointments_moved(spark):
+    moved = spark.range(200_001).select(F.col("id").cast("string").alias("ID"))
+    far = F.lit("01/02/2020 09:00:00").alias("StartDate")
+    others = spark.createDataFrame([("untouched", "01/02/2020 09:00:00"), ("inside", "10/15/2025 09:00:00"), (None, None)], "ID string, StartDate string")
+    found = {r.ID for r in reconcile.touched_rows(moved.select("ID", far).unionByName(others), moved, window_run()).select("ID").collect()}
+    assert found == {*map(str, range(200_001)), "inside"}
