@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 from tablesync import preset
 from tablesync.functions.text import normalize_id
 from tablesync.operators.dedupe import keep_greatest
-from tablesync.operators.lookups import Checked, check_size, join_key
+from tablesync.operators.lookups import Checked, check_size, flag_likely, join_key
 from tablesync.schema import EXPORT_COLUMNS, KEY
 
 MERGE_COMPARE_COLUMNS = [c for c in EXPORT_COLUMNS if c not in preset.FINGERPRINT_EXCLUDED]
@@ -84,6 +84,17 @@ def merge_changed(
     )
 
 
+def merge_stored(source: DataFrame, target: DataFrame) -> DataFrame:
+    """:func:`merge_changed` with ``_action``, for a source that is stored and so cheap to read twice.
+
+    Only target rows whose ID is likely in the source are joined; the others stay as they are
+    and aren't shuffled.
+    """
+    marked = flag_likely(target, F.col(KEY), source.select(KEY), "_likely")
+    merged = merge_changed(source, marked.where("_likely").drop("_likely"), with_action=True)
+    return merged.unionByName(marked.where("not _likely").drop("_likely").withColumn("_action", F.lit("keep")))
+
+
 def _keyed(df: DataFrame, key: str) -> DataFrame:
     """Add ``_key`` and the join-key pair ``(_kf, _kv)``; rows without a key get a
     spread-out pair that matches nothing."""

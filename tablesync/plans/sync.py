@@ -89,7 +89,7 @@ def publish_warehouse(delta: DataFrame, warehouse: DataFrame, run: Run, staging_
     staged = write_table(to_warehouse_types(recent), staging_table, mode="replace")
     source = staged.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
     target = warehouse.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
-    return merge.merge_changed(source, target, with_action=True)
+    return merge.merge_stored(source, target)
 
 
 def sync_run(
@@ -299,7 +299,7 @@ def merge_into_month_partitions(
     part = target.where(in_touched).drop(MONTH_PARTITION)
     part = part.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
     src = source.withColumns({c: F.col(c).cast("timestamp_ntz") for c in TIMESTAMP_COLUMNS})
-    merged = merge.merge_changed(src, part, with_action=True)
+    merged = merge.merge_stored(src, part)
     if observation is not None:
         merged = merged.observe(
             observation,

@@ -10,7 +10,7 @@ from tablesync.config import shared_dir
 from tablesync.operators import merge
 from tablesync.operators.reconcile import filter_recent
 from tablesync.sinks import tables as sinks
-from rows import window_run
+from rows import ledger_df, window_run
 
 
 def test_upsert_plan(spark):
@@ -184,3 +184,23 @@ def test_month_partitioned_merge_equals_full_merge(spark, small):
     got = sorted(map(tuple, spark.table(table).select(*EXPORT_COLUMNS).collect()), key=str)
     want = sorted(map(tuple, full.select(*EXPORT_COLUMNS).collect()), key=str)
     assert got == want
+
+
+def unmatched_together(df):
+    """IDs of the rows that the made-up source doesn't match, grouped by partition."""
+    groups = df.where("ID not in ('7', 'new')").groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("ID")).alias("ids"))
+    return sorted(r.ids for r in groups.collect())
+
+
+def spread_ledger(spark):
+    rows = [{"ID": str(i), "ConfirmationStatus": "Scheduled"} for i in range(60)]
+    return ledger_df(spark, rows).repartition(3, "_ord").localCheckpoint()
+
+
+def test_merge_does_not_shuffle_rows_that_no_source_row_matches(spark):
+    source = ledger_df(spark, [{"ID": i, "ConfirmationStatus": "Confirmed"} for i in ("7", "new")]).drop("_ord")
+    target = spread_ledger(spark).drop("_ord")
+    merged = merge.merge_stored(source, target)
+    plain = merge.merge_changed(source, target, with_action=True)
+    assert sorted(merged.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert unmatched_together(merged) == unmatched_together(target)
