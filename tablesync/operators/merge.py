@@ -131,10 +131,15 @@ def upsert_rows(stored: DataFrame, source: DataFrame, key: str = KEY, columns: l
     keep all others.  A matched source row takes the smallest ``_ord`` it replaces
     (duplicate stored keys collapse to one row); unmatched source rows get a null
     ``_ord``.  Columns are matched by name; an empty source changes nothing.  While the source
-    has few enough keys to broadcast, stored rows are not shuffled."""
+    has few enough keys to broadcast, stored rows are not shuffled; with more keys, only those
+    that likely match are."""
     _require(source, key, "upsert source")
     _require(stored, key, "upsert target")
     src_keys = check_size(source.select(match_key(key).alias("_key")).where("_key is not null").distinct())
+    others = None
+    if not src_keys.small:
+        marked = flag_likely(stored, match_key(key), src_keys.df, "_likely")
+        stored, others = (marked.where(part).drop("_likely") for part in ("_likely", "not _likely"))
     kept = _keyed(stored, key).join(Checked(_key_side(src_keys.df), src_keys.small).hinted(), ["_kf", "_kv"], "left_anti")
     replaced = stored.select(match_key(key).alias("_key"), "_ord").join(src_keys.hinted(), "_key", "left_semi")
     first = replaced.groupBy("_key").agg(F.min("_ord").alias("_ord"))
@@ -143,7 +148,8 @@ def upsert_rows(stored: DataFrame, source: DataFrame, key: str = KEY, columns: l
     def shape(df: DataFrame) -> DataFrame:
         return df.select("_ord", *[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in columns])
 
-    return shape(kept).unionByName(shape(incoming))
+    upserted = shape(kept).unionByName(shape(incoming))
+    return upserted if others is None else upserted.unionByName(shape(others))
 
 
 def update_columns(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesync.config import shared_dir
 from tablesync.operators import merge
+from tablesync.operators.lookups import Checked
 from tablesync.operators.reconcile import filter_recent
 from tablesync.sinks import tables as sinks
 from rows import ledger_df, window_run
@@ -204,3 +205,13 @@ def test_merge_does_not_shuffle_rows_that_no_source_row_matches(spark):
     plain = merge.merge_changed(source, target, with_action=True)
     assert sorted(merged.collect(), key=str) == sorted(plain.collect(), key=str)
     assert unmatched_together(merged) == unmatched_together(target)
+
+
+def test_upsert_of_many_keys_does_not_shuffle_rows_that_none_matches(spark, monkeypatch):
+    source = ledger_df(spark, [{"ID": i, "ConfirmationStatus": "Confirmed"} for i in ("7", "new")]).drop("_ord")
+    stored = spread_ledger(spark)
+    few = sorted(merge.upsert_rows(stored, source).collect(), key=str)
+    monkeypatch.setattr(merge, "check_size", lambda keys: Checked(keys, False))
+    many = merge.upsert_rows(stored, source)
+    assert sorted(many.collect(), key=str) == few
+    assert unmatched_together(many) == unmatched_together(stored)
