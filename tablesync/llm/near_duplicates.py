@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType
 from tablesync.llm.components import components
 from tablesync.llm.tables import quoted, replacing, staged
 from tablesync.llm.words import find_words, mixed, shingles, slices
+from tablesync.operators.lookups import flag_likely
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -226,7 +227,17 @@ def similarities(left: pa.Array, right: pa.Array, weights: Weights) -> np.ndarra
     return np.concatenate(out)
 
 
+def _parted(rows: DataFrame, by: str, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``by`` is in the only column of ``named``, with some others by chance, and the rest.
+
+    Neither is shuffled, so a join that follows moves few of the texts.
+    """
+    marked = flag_likely(rows, F.col(by), named, "_named")
+    return marked.where("_named").drop("_named"), marked.where("not _named").drop("_named")
+
+
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    texts, _ = _parted(texts, "digest", pairs.select("a").union(pairs.select("b")))
     left = texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b")
@@ -328,7 +339,9 @@ def _candidates(texts: DataFrame, weights: Weights) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["digest"], *sampler.bands(batch["text"])], names=["digest", "size", "bands"])
 
     drawn = staged(texts.select("digest", "text").mapInArrow(bands, "digest binary, size double, bands array<long>"), "bands")
-    return _led(drawn.select("digest", "size", F.col("digest").alias("root"), F.explode("bands").alias("part")))
+    parts = drawn.select("digest", "size", F.explode("bands").alias("part"))
+    shared, _ = _parted(parts, "part", parts.groupBy("part").count().where("count > 1").select("part"))
+    return _led(shared.withColumn("root", F.col("digest")))
 
 
 def _one_of_each_family(texts: DataFrame) -> DataFrame:
@@ -338,7 +351,9 @@ def _one_of_each_family(texts: DataFrame) -> DataFrame:
     one comparison each also finds copies that were edited in different places.
     """
     found = components(_similar(_with_leaders(_candidates(texts, Weights([]))), texts, Weights([]), RELATED))
-    return texts.join(found.where("node <> root").select(F.col("node").alias("digest")), "digest", "left_anti")
+    related = found.where("node <> root").select(F.col("node").alias("digest"))
+    likely, others = _parted(texts, "digest", related)
+    return others.unionByName(staged(likely.join(related, "digest", "left_anti"), "families"))
 
 
 def _linked(texts: DataFrame, weights: Weights) -> DataFrame:
@@ -351,7 +366,7 @@ def _linked(texts: DataFrame, weights: Weights) -> DataFrame:
     Every new leader is heavier than the last, so this ends.
     """
     members = _candidates(texts, weights)
-    texts_left = staged(texts.join(members.select("digest"), "digest", "left_semi"), "candidate-texts")
+    texts_left = staged(_parted(texts, "digest", members.select("digest"))[0], "candidate-texts")
     pairs, classes = _with_leaders(members), texts.select("digest", F.col("digest").alias("root"))
     while True:
         links = _similar(pairs, texts_left, weights)
@@ -381,7 +396,7 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     body = F.coalesce(F.col(quoted(text)), F.lit(""))
     docs = docs.select(F.col(quoted(key)).alias("key"), body.alias("text"), F.unhex(F.md5(body)).alias("digest"))
     texts = staged(docs.groupBy("digest").agg(F.first("text").alias("text")), "distinct-texts")
-    classes = _linked(texts, common_shingles(staged(_one_of_each_family(texts), "families"), "text"))
+    classes = _linked(texts, common_shingles(_one_of_each_family(texts), "text"))
     rows = docs.select("key", "digest").join(classes, "digest")
     return rows.join(rows.groupBy("class").agg(F.min("key").alias("class_id")), "class").select(F.col("key").alias(key), "digest", "class", "class_id")
 
