@@ -32,10 +32,10 @@ BANDS, DRAWS = 14, 4  # two texts at 0.8 miss each other with probability 0.0006
 COMMON = 0.01  # share of the documents from which on a shingle weighs less
 COUNTED_TOGETHER = 1000  # texts; half of ``COMMON`` of them must be well above one
 MOST_TOGETHER = 8_000_000  # shingles, in case of long texts
-FREQUENCY_SLICE = 3_000_000
+FREQUENCY_SLICE = 500_000
 SAMPLED_SLICE = 200_000  # bytes; all draws work on the same shingles, which then stay in the processor's cache
 PAIRED = 16  # texts of a group, or outside its largest class, up to which they are compared in pairs
-PAIR_SLICE = 3_000_000
+PAIR_SLICE = 500_000
 _TABLE = 1 << 16
 _LOW = np.uint64((1 << 48) - 1)
 

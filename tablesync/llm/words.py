@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000  # the arrays made from a slice take some 40 times as much
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
