@@ -9,6 +9,7 @@ of many walks are candidates, and their edit distance is then computed exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -123,22 +124,31 @@ class Items:
         length = row.argmin(axis=1)
         return row[np.arange(len(start)), length], length
 
-    def search(self, texts: Texts) -> list[tuple[np.ndarray, ...]]:
-        """Leaks as arrays of text, item, edits, first and last word's bytes."""
-        words = find_words(texts, NOT_LETTERS)
-        if not len(words.hash) or not self.groups:
-            return []
+    def likely_starts(self, words: Words) -> Iterator[np.ndarray]:
+        """For each group, the windows that may match: an edit changes at most ``size`` runs."""
         known = {size: self.known_runs(words, size) for size in RUNS}
-        text_end = np.searchsorted(words.text, np.arange(len(texts.bounds) - 1), "right")
-        walked = _with_ends(words.hash, text_end)
-        found = []
         for group in self.groups:
-            # An edit changes at most ``size`` runs; windows with too few known runs needn't walk.
             reach = np.minimum(np.arange(len(words.hash)) + int((1 + MAX_EDITS) * group.most), len(words.hash))
             likely = np.ones(len(reach), bool)
             for size, runs in known.items():
                 likely &= runs[reach] - runs[:-1] >= group.least - (size - 1) - size * int(MAX_EDITS * group.most)
-            start = np.flatnonzero(likely)
+            yield np.flatnonzero(likely)
+
+    def likely_texts(self, texts: Texts) -> np.ndarray:
+        """Texts with a window that may match."""
+        words = find_words(texts, NOT_LETTERS)
+        likely = np.zeros(len(texts.bounds) - 1, bool)
+        for start in self.likely_starts(words):
+            likely[words.text[start]] = True
+        return np.flatnonzero(likely)
+
+    def search(self, texts: Texts) -> list[tuple[np.ndarray, ...]]:
+        """Leaks as arrays of text, item, edits, first and last word's bytes."""
+        words = find_words(texts, NOT_LETTERS)
+        text_end = np.searchsorted(words.text, np.arange(len(texts.bounds) - 1), "right")
+        walked = _with_ends(words.hash, text_end)
+        found = []
+        for group, start in zip(self.groups, self.likely_starts(words), strict=True):
             end, pairs = text_end[words.text[start]], []
             for walk in range(WALKS if len(start) else 0):
                 key = _walk(walked, start + words.text[start], group.least, walk)
@@ -161,10 +171,15 @@ class Items:
 
 
 def _leaks(items: Items, texts: pa.Array) -> pa.Array:
-    """For each text, every item found in it once, where it has the fewest edits."""
+    """For each text, every item found in it once, where it has the fewest edits.
+
+    Few texts are likely to hold an item.  They are put together first, because a walk takes
+    many steps, which cost about the same for one window as for thousands.
+    """
     texts = pc.utf8_lower(texts)
     sizes, columns = np.zeros(len(texts), np.int64), [[], [], [], []]
-    for part in slices(texts):
+    likely = np.concatenate([np.zeros(0, np.int64), *(part.first + items.likely_texts(part) for part in slices(texts))])
+    for part in slices(texts.take(pa.array(likely))):
         found = items.search(part)
         if not found:
             continue
@@ -176,7 +191,7 @@ def _leaks(items: Items, texts: pa.Array) -> pa.Array:
             chars = np.cumsum((part.data[part.bounds[t] : stop] & 0xC0) != 0x80)
             for column, value in zip(columns, (items.ids[i], e, chars[s - part.bounds[t]] - 1, chars[-1]), strict=True):
                 column.append(int(value))
-            sizes[part.first + t] += 1
+            sizes[likely[part.first + t]] += 1
     values = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=LEAK.names)
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values)
 
