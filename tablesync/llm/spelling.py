@@ -28,6 +28,7 @@ from tablesync.llm.words import span_hashes
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLOCK_WORDS = 20_000
+WORDS_AT_ONCE = 2_000  # a word may have a hundred open ranges, which bounds what a task holds
 MIN_LENGTH = 7
 MIN_COUNT = 2
 FREQUENT = 10  # how many times as frequent a word's form must be
@@ -68,20 +69,26 @@ class SortedWords:
 
     def near(self) -> tuple[np.ndarray, ...]:
         """Pairs of words one edit apart that share the first (length - 1) // 2 code points of
-        the first of them: both words, and the length of their common prefix.
+        the first of them: both words, and the length of their common prefix."""
+        words = np.arange(len(self.length))
+        parts = [self._near_to(words[k : k + WORDS_AT_ONCE]) for k in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+        return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
-        All words go through the list at once.  An open range has a word, the bounds of the
+    def _near_to(self, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Those pairs whose first word is one of ``words``.
+
+        These words go through the list together.  An open range has a word, the bounds of the
         words that share ``depth`` code points, the distances of this prefix to the word's
         prefixes of depth - 1, depth and depth + 1, and where the two first differ.
         """
-        begin = (self.length - 1) // 2
+        begin = (self.length[words] - 1) // 2
         found = []
         word = low = high = differ = np.zeros(0, np.int64)
         cells = [np.zeros(0, np.int8)] * 3
-        depth = int(begin.min(initial=0))
         last = int(begin.max(initial=-1))
+        depth = int(begin.min(initial=max(last, 0)))
         while depth <= last or len(word):
-            new = np.flatnonzero(begin == depth) if depth <= last else np.zeros(0, np.int64)
+            new = words[begin == depth]
             if len(new):
                 edges = np.append(np.flatnonzero(self.shared < depth), len(self.length))
                 group = np.searchsorted(edges, new, "right")

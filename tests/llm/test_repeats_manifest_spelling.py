@@ -2,9 +2,11 @@
 tokenizer library; all texts are made up."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +112,19 @@ def test_near_words_match_all_pairs(spark, monkeypatch, block):
         assert (found[word].form, found[word].root, found[word].n) == (forms[word], root, counts[word])
 
 
+def test_memory_of_a_block_is_bounded_where_many_words_are_near(monkeypatch):
+    words = spelling.SortedWords(sorted("prefix" + "".join(w) for w in itertools.product("abcdefghijkl", repeat=4)))
+    tracemalloc.start()
+    try:
+        found = words.near()
+        assert tracemalloc.get_traced_memory()[1] < 250_000_000
+    finally:
+        tracemalloc.stop()
+    assert len(found[0]) == 12**4 * 4 * 11
+    monkeypatch.setattr(spelling, "WORDS_AT_ONCE", 12**4)
+    assert {*zip(*map(np.ndarray.tolist, found), strict=True)} == {*zip(*map(np.ndarray.tolist, words.near()), strict=True)}
+
+
 def test_token_ids_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, encoder = Tokenizer.from_file(path), token_files.WordEncoder(open(path).read())
